@@ -128,11 +128,12 @@ def current_run_counts(summary: DataFrame) -> DataFrame:
         F.max_by(F.struct(*values), "observed_at").alias("_v")).select("workspace_id", "_v.*")
 
 
-def in_flight(events: DataFrame, key: list[str], start_cols: list[str]) -> DataFrame:
+def in_flight(events: DataFrame, key: list[str], start_cols: list[str],
+              time_col: str = "event_time") -> DataFrame:
     """Entities with a start event and no complete event; columns from the start row."""
     g = events.groupBy(*key).agg(
         F.count_if(F.col("event") == "complete").alias("_done"),
-        F.min_by(F.struct(*start_cols), F.when(F.col("event") == "start", F.col("event_time")))
+        F.min_by(F.struct(*start_cols), F.when(F.col("event") == "start", F.col(time_col)))
         .alias("_s"),
         F.count_if(F.col("event") == "start").alias("_started"))
     return g.where((F.col("_started") > 0) & (F.col("_done") == 0)).select(*key, "_s.*")
