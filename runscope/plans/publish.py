@@ -47,7 +47,8 @@ def run_daily_cost_refresh(spark: SparkSession, tables_dir: str, out_dir: str, d
     which queries succeeded.
     """
     t = Tables(spark, tables_dir)
-    usage = cost.usage_for_day(t.billing_usage, day)
+    # The day's usage feeds every output below; it is read from the scan once.
+    usage = cost.usage_for_day(t.billing_usage, day).persist()
     checked = usage.withColumn("reject_reason", usage_reject_reason())
     rejects = checked.where(F.col("reject_reason").isNotNull())
     good = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
@@ -75,6 +76,7 @@ def run_daily_cost_refresh(spark: SparkSession, tables_dir: str, out_dir: str, d
         except Exception:
             log.exception("cost query %s failed for %s", query_id, day)
             status[query_id] = False
+    usage.unpersist()
     return status
 
 
