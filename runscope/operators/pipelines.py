@@ -287,9 +287,13 @@ def dataflow_summary(resources: DataFrame, events: DataFrame, hi=None) -> DataFr
 
 def dataflow_logs(events: DataFrame, lo=None, hi=None) -> DataFrame:
     """Every pipeline event as a flattened log record, one per event id, window [lo, hi)."""
+    return shape_dataflow_logs(events, lo, hi).dropDuplicates(["event_id"])
+
+
+def shape_dataflow_logs(events: DataFrame, lo=None, hi=None) -> DataFrame:
+    """Pipeline events with a valid time as log records, copies not removed."""
     t = pipeline_time("timestamp")
     e = events.withColumn("_t", t).where(in_window(F.col("_t"), lo, hi, closed="left"))
-    e = e.dropDuplicates(["id"])
     exceptions = F.coalesce(
         F.transform(F.col("error.exceptions"), lambda x, i: F.struct(
             (i + 1).cast("int").alias("n"), x["class_name"].alias("class_name"),
