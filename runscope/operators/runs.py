@@ -75,7 +75,7 @@ def task_run_events(runs: DataFrame, lo=None, hi=None) -> DataFrame:
     keep = ["workspace_id", "job_id", "run_id", F.col("t.run_id").alias("task_run_id"),
             F.col("t.task_key").alias("task_name"), "run_name",
             F.col("t.attempt_number").alias("attempt"),
-            (F.col("t.attempt_number") > 0).alias("is_retry"), state.alias("state"),
+            (F.coalesce(F.col("t.attempt_number"), F.lit(0)) > 0).alias("is_retry"), state.alias("state"),
             start_t.alias("start_time"), ms_time("t.end_time").alias("_end"),
             F.col("t.status.termination_details.code").alias("_code"),
             F.col("t.queue_duration").alias("_queue"),

@@ -3,7 +3,7 @@ WITH matched AS (
     SELECT u.record_id, u.workspace_id, u.usage_metadata.job_id AS job_id,
            u.usage_metadata.job_run_id AS run_id, u.usage_end_time, t.period_start_time,
            t.period_end_time, t.result_state, u.identity_metadata.run_as AS run_as,
-           u.usage_quantity * p.pricing['default'] AS cost
+           CAST(u.usage_quantity AS DECIMAL(19,6)) * p.pricing['default'] AS cost
     FROM billing_usage u
     JOIN job_run_timeline t
       ON u.workspace_id = t.workspace_id

@@ -11,7 +11,7 @@ WITH latest_jobs AS (
 ),
 priced AS (
     SELECT u.usage_date, u.workspace_id, u.usage_metadata.job_id AS job_id,
-           u.usage_metadata.job_run_id AS run_id, u.usage_quantity * p.pricing['default'] AS cost
+           u.usage_metadata.job_run_id AS run_id, CAST(u.usage_quantity AS DECIMAL(19,6)) * p.pricing['default'] AS cost
     FROM billing_usage u
     JOIN list_prices p
       ON u.cloud = p.cloud AND u.sku_name = p.sku_name

@@ -13,7 +13,7 @@ priced AS (
     SELECT u.workspace_id, u.usage_metadata.job_id AS job_id,
            u.usage_metadata.job_run_id AS run_id, u.identity_metadata.run_as AS run_as,
            u.usage_start_time, u.usage_end_time, u.record_id,
-           u.usage_quantity * p.pricing['default'] AS cost
+           CAST(u.usage_quantity AS DECIMAL(19,6)) * p.pricing['default'] AS cost
     FROM billing_usage u
     JOIN list_prices p
       ON u.cloud = p.cloud AND u.sku_name = p.sku_name

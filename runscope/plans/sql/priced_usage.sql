@@ -1,7 +1,7 @@
 -- Every billing record joined to every list price valid for it, with its exact list cost.
 SELECT u.record_id, u.workspace_id, u.sku_name, u.cloud, u.usage_start_time, u.usage_end_time,
        u.usage_date, u.usage_quantity, p.currency_code, p.pricing['default'] AS list_price,
-       u.usage_quantity * p.pricing['default'] AS list_cost
+       CAST(u.usage_quantity AS DECIMAL(19,6)) * p.pricing['default'] AS list_cost
 FROM billing_usage u
 JOIN list_prices p
       ON u.cloud = p.cloud AND u.sku_name = p.sku_name

@@ -11,7 +11,7 @@ WITH latest_jobs AS (
 ),
 usage AS (
     SELECT u.workspace_id, u.usage_metadata.job_id AS job_id, u.identity_metadata.run_as AS run_as,
-           coalesce(u.usage_quantity * p.pricing['default'], 0) AS cost
+           coalesce(CAST(u.usage_quantity AS DECIMAL(19,6)) * p.pricing['default'], 0) AS cost
     FROM billing_usage u
     LEFT JOIN list_prices p
       ON u.cloud = p.cloud AND u.sku_name = p.sku_name
