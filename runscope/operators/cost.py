@@ -109,21 +109,22 @@ def sku_priced_usage(usage: DataFrame, prices: DataFrame) -> DataFrame:
                     (F.col("usage_quantity") * F.col("list_price")).alias("list_cost")))
 
 
-def latest_job_versions(job_versions: DataFrame) -> DataFrame:
-    """Newest definition of each (workspace_id, job_id).
+def latest_job_versions(job_versions: DataFrame,
+                        columns=("name", "tags", "change_time", "delete_time")) -> DataFrame:
+    """Newest definition of each (workspace_id, job_id), with ``columns`` of it.
 
     Greatest ``change_time`` wins, then the greatest name (NULL lowest). This is
     a partial aggregate, so a job with very many versions is reduced on the map
-    side before the shuffle.
+    side before the shuffle; only the named columns are read.
     """
     order = F.struct("change_time", "name")
-    best = F.max_by(F.struct("name", "tags", "change_time", "delete_time"), order)
+    best = F.max_by(F.struct(*columns), order)
     return (job_versions.groupBy("workspace_id", "job_id").agg(best.alias("v"))
-            .select("workspace_id", "job_id", "v.name", "v.tags", "v.change_time", "v.delete_time"))
+            .select("workspace_id", "job_id", *[f"v.{c}" for c in columns]))
 
 
 def job_names(job_versions: DataFrame) -> DataFrame:
-    return latest_job_versions(job_versions).select(
+    return latest_job_versions(job_versions, ("name",)).select(
         "workspace_id", "job_id", F.col("name").alias("job_name"))
 
 
@@ -335,7 +336,7 @@ def usage_events(usage: DataFrame, job_versions: DataFrame, workspaces: DataFram
     workspace, cluster and warehouse names. ``day=None`` keeps all days."""
     u = usage if day is None else usage_for_day(usage, day)
     flat = flatten_usage(u)
-    jobs = latest_job_versions(job_versions).select(
+    jobs = latest_job_versions(job_versions, ("name", "tags")).select(
         "workspace_id", "job_id", F.col("name").alias("job_name"), F.col("tags").alias("job_tags"))
     clusters = resource_names(resources, "cluster", "cluster")
     warehouses = resource_names(resources, "warehouse", "warehouse")
@@ -354,7 +355,7 @@ def usage_events(usage: DataFrame, job_versions: DataFrame, workspaces: DataFram
 def merged_tags(usage: DataFrame, job_versions: DataFrame, day=None) -> DataFrame:
     """One tag map per usage record: custom tags with the latest job tags laid over them."""
     u = usage if day is None else usage_for_day(usage, day)
-    jobs = latest_job_versions(job_versions).select(
+    jobs = latest_job_versions(job_versions, ("tags",)).select(
         "workspace_id", "job_id", F.col("tags").alias("job_tags"))
     return (u.select("record_id", "workspace_id", "custom_tags",
                      F.col("usage_metadata.job_id").alias("job_id"))
