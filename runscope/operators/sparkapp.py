@@ -183,14 +183,24 @@ TASK_METRICS = (
 )
 
 
-def _stage_rows(polls: DataFrame) -> DataFrame:
-    return polls.select(*POLL_CONTEXT, F.explode("stages").alias("s"))
+def _stage_rows(polls: DataFrame, fields) -> DataFrame:
+    """One row ``s`` per stage element of each poll, carrying only ``fields``.
+
+    The fields are taken as parallel arrays (``stages.<field>``) and zipped, so
+    the scan reads just those nested columns and never the per-task arrays a
+    stage-level job does not need.
+    """
+    wanted = list(dict.fromkeys(fields))
+    zipped = F.arrays_zip(*[F.col(f"stages.{f}").alias(f) for f in wanted])
+    return polls.select(*POLL_CONTEXT, F.explode(zipped).alias("s"))
 
 
-def reported_stages(polls: DataFrame, lo=None) -> DataFrame:
+def reported_stages(polls: DataFrame, fields, lo=None) -> DataFrame:
     """Stage snapshots that report events: not skipped, with a valid first task
-    launch and a valid (or unset) completion, not completed at or before ``lo``."""
-    s = _stage_rows(polls).where(F.coalesce(F.lower("s.status") != "skipped", F.lit(True)))
+    launch and a valid (or unset) completion, not completed at or before ``lo``.
+    Each row carries the stage ``fields`` besides those the test reads."""
+    fields = ["status", "firstTaskLaunchedTime", "completionTime", *fields]
+    s = _stage_rows(polls, fields).where(F.coalesce(F.lower("s.status") != "skipped", F.lit(True)))
     s = s.where(spark_time("s.firstTaskLaunchedTime").isNotNull()
                 & ~spark_time_invalid("s.completionTime"))
     if lo is not None:
@@ -201,7 +211,8 @@ def reported_stages(polls: DataFrame, lo=None) -> DataFrame:
 
 def spark_stage_events(polls: DataFrame, lo=None, hi=None) -> DataFrame:
     """Stage start (first task launch) and complete events, each once, window (lo, hi]."""
-    s = reported_stages(polls, lo)
+    s = reported_stages(polls, ["stageId", "attemptId", "name", "description", "details",
+                                "submissionTime", *[src for _, src in STAGE_METRICS]], lo)
     launch = spark_time("s.firstTaskLaunchedTime")
     comp = spark_time("s.completionTime")
     keep = ["workspace_id", "app_id", "app_name", "observed_at",
@@ -231,7 +242,7 @@ TASK_EVENT_COLUMNS = (
 
 def spark_task_events_with_stage(polls: DataFrame, lo=None, hi=None) -> DataFrame:
     """Task events plus the stage's job description, for reports by description."""
-    s = reported_stages(polls, lo).select(
+    s = reported_stages(polls, ["stageId", "attemptId", "description", "tasks"], lo).select(
         "workspace_id", "app_id", "app_name", "observed_at",
         F.col("s.stageId").alias("stage_id"), F.col("s.attemptId").alias("stage_attempt_id"),
         F.lower("s.status").alias("stage_status"), F.col("s.description").alias("job_description"),
@@ -266,7 +277,8 @@ def skipped_stages(polls: DataFrame, job_events: DataFrame) -> DataFrame:
     ``job_events`` are the Spark job events of the same window. The event time is
     the earliest completion among the jobs listing the stage.
     """
-    s = _stage_rows(polls).where(F.lower("s.status") == "skipped").select(
+    s = _stage_rows(polls, ["status", "stageId", "attemptId", "name"]).where(
+        F.lower("s.status") == "skipped").select(
         "workspace_id", "app_id", "app_name", "observed_at", F.col("s.stageId").alias("stage_id"),
         F.col("s.attemptId").alias("attempt_id"), F.col("s.name").alias("stage_name"))
     s = first_sighting(s, ["app_id", "stage_id", "attempt_id"])
