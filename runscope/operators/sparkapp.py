@@ -183,6 +183,16 @@ TASK_METRICS = (
 )
 
 
+def _zipped(array_col: str, fields) -> Column:
+    """The array of structs ``array_col`` narrowed to ``fields``.
+
+    The fields are taken as parallel arrays (``array_col.<field>``), which
+    the scan can prune to, and zipped back into one struct per element.
+    """
+    wanted = list(dict.fromkeys(fields))
+    return F.arrays_zip(*[F.col(f"{array_col}.{f}").alias(f) for f in wanted])
+
+
 def _stage_rows(polls: DataFrame, fields) -> DataFrame:
     """One row ``s`` per stage element of each poll, carrying only ``fields``.
 
@@ -190,9 +200,7 @@ def _stage_rows(polls: DataFrame, fields) -> DataFrame:
     the scan reads just those nested columns and never the per-task arrays a
     stage-level job does not need.
     """
-    wanted = list(dict.fromkeys(fields))
-    zipped = F.arrays_zip(*[F.col(f"stages.{f}").alias(f) for f in wanted])
-    return polls.select(*POLL_CONTEXT, F.explode(zipped).alias("s"))
+    return polls.select(*POLL_CONTEXT, F.explode(_zipped("stages", fields)).alias("s"))
 
 
 def reported_stages(polls: DataFrame, fields, lo=None) -> DataFrame:
@@ -330,15 +338,48 @@ def executor_samples(polls: DataFrame) -> DataFrame:
           for out, src in EXECUTOR_PEAKS])
 
 
-def executor_counter_deltas(samples: DataFrame) -> DataFrame:
-    """Per-poll increments of cumulative executor counters; a fall is a restart."""
-    w = Window.partitionBy("app_id", "executor_id").orderBy("observed_at")
+def executor_counter_samples(polls: DataFrame) -> DataFrame:
+    """Executor samples with just the cumulative counters, reading only those fields."""
+    src = dict(EXECUTOR_FIELDS)
+    e = polls.select("app_id", "observed_at",
+                     F.explode(_zipped("executors", ["id", *[src[c] for c in COUNTERS]])).alias("e"))
+    return e.select("app_id", "observed_at", F.col("e.id").alias("executor_id"),
+                    *[_zero(f"e.{src[c]}").alias(c) for c in COUNTERS])
+
+
+# Width, in seconds, of the time chunks the counter deltas are computed in.
+COUNTER_CHUNK_SECONDS = 3600
+
+
+def executor_counter_deltas(samples: DataFrame, chunk_seconds: int = COUNTER_CHUNK_SECONDS) -> DataFrame:
+    """Per-poll increments of cumulative executor counters; a fall is a restart.
+
+    Each sample is compared with the executor's previous one (by poll time,
+    then counter values). So that one long-lived executor is not one window
+    in one task, the samples are cut into chunks of ``chunk_seconds``: within
+    a chunk the previous sample is a window lag, and the first sample of a
+    chunk takes the last sample of the executor's previous non-empty chunk,
+    found from a one-row-per-chunk summary.
+    """
+    key = ["app_id", "executor_id"]
+    order = ["observed_at", *COUNTERS]
+    s = samples.select(*key, *order).withColumn(
+        "_chunk", F.floor(F.unix_seconds("observed_at") / F.lit(chunk_seconds)))
+    last = s.groupBy(*key, "_chunk").agg(
+        F.max_by(F.struct(*COUNTERS), F.struct(*order)).alias("_last"))
+    carry = last.select(
+        *[F.col(k).alias(f"_{k}") for k in key], F.col("_chunk").alias("_c"),
+        F.lag("_last").over(Window.partitionBy(*key).orderBy("_chunk")).alias("_carry"))
+    same = [s[k].eqNullSafe(carry[f"_{k}"]) for k in key] + [s["_chunk"].eqNullSafe(carry["_c"])]
+    j = s.join(carry, same[0] & same[1] & same[2], "inner")
+    w = Window.partitionBy(*key, "_chunk").orderBy(*order)
+    first_in_chunk = F.row_number().over(w) == 1
     deltas = []
     for c in COUNTERS:
-        prev = F.lag(c).over(w)
+        prev = F.when(first_in_chunk, F.col(f"_carry.{c}")).otherwise(F.lag(c).over(w))
         deltas.append(F.when(prev.isNull() | (F.col(c) < prev), F.col(c))
                       .otherwise(F.col(c) - prev).alias(f"{c}_delta"))
-    return samples.select("app_id", "executor_id", "observed_at", *deltas)
+    return j.select(*key, "observed_at", *deltas)
 
 
 def rdd_rows(polls: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def executor_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def executor_counter_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sa.executor_counter_deltas(sa.executor_samples(_polls(spark, tables_dir)))
+    return sa.executor_counter_deltas(sa.executor_counter_samples(_polls(spark, tables_dir)))
 
 
 def rdd_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 
 from runscope.operators import sparkapp as sa
+from runscope.sources.tables import read_table
 from tests.rows import at, frame, spark_text
 
 APP = {"workspace_id": 1, "cluster_id": "c1", "app_id": "app-1", "app_name": "etl"}
@@ -111,6 +112,20 @@ def test_counter_deltas_treat_a_fall_as_restart(spark):
         for s, v in ((1, 500), (2, 5500), (3, 5500), (4, 20500), (5, 300))])
     d = sa.executor_counter_deltas(sa.executor_samples(polls)).orderBy("observed_at")
     assert [r.task_count_delta for r in d.collect()] == [500, 5000, 0, 15000, 300]
+    one_second = sa.executor_counter_deltas(sa.executor_samples(polls), chunk_seconds=1)
+    assert [r.task_count_delta for r in one_second.orderBy("observed_at").collect()] == [500, 5000, 0, 15000, 300]
+
+
+def test_counter_deltas_do_not_depend_on_the_chunk_width(spark, sf001):
+    polls = read_table(spark, sf001, "spark_app_polls")
+    samples = sa.executor_counter_samples(polls)
+    full = sa.executor_samples(polls).select(*samples.columns)
+    assert samples.exceptAll(full).count() == 0 and full.exceptAll(samples).count() == 0
+    whole = sa.executor_counter_deltas(samples, chunk_seconds=10**9)
+    assert whole.count() == samples.count()
+    for width in (1, 60, 3600):
+        cut = sa.executor_counter_deltas(samples, chunk_seconds=width)
+        assert cut.exceptAll(whole).count() == 0 and whole.exceptAll(cut).count() == 0
 
 
 def test_attribution_prefers_latest_submission(spark):
