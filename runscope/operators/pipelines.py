@@ -260,31 +260,61 @@ def flow_expectations(events: DataFrame, lo=None, hi=None) -> DataFrame:
                     F.coalesce(F.col("e.failed_records"), F.lit(0.0)).alias("failed_record_count"))
 
 
-def dataflow_summary(resources: DataFrame, events: DataFrame, hi=None) -> DataFrame:
-    """Per workspace: pipelines, updates and flows counted by current state.
+# Layout of the latest-state rows behind the pipeline summary.
+STATE_KEY = ["workspace_id", "kind", "pipeline_id", "update_id", "flow_name"]
+
 
-    The three kinds are stacked as (workspace, kind, state) rows and counted in
-    one aggregate; updates and flows take the state of their latest event.
+def latest_progress_states(v: DataFrame) -> DataFrame:
+    """Latest state of each update and flow among valid progress events ``v``.
+
+    Rows are ``STATE_KEY`` plus ``pos`` (the latest event's position) and
+    ``state``; one extra ``seen`` row per workspace records that it has
+    events. Two such tables merge with :func:`merge_progress_states`, which is
+    how the streaming summary carries states across micro-batches.
     """
-    pipes = resources.where(F.col("resource_type") == "pipeline").select(
-        "workspace_id", F.lit("pipeline").alias("kind"), F.lower("state").alias("state"))
-    v = progress_events(events, hi)
     upd = v.where(F.col("event_type") == "update_progress").groupBy(*UPDATE_KEY).agg(
-        F.max_by("update_state", _pos()).alias("state")).select(
-        "workspace_id", F.lit("update").alias("kind"), F.lower("state").alias("state"))
+        F.max(_pos()).alias("pos"), F.max_by("update_state", _pos()).alias("state")).select(
+        "workspace_id", F.lit("update").alias("kind"), "pipeline_id", "update_id",
+        F.lit(None).cast("string").alias("flow_name"), "pos", "state")
     flo = v.where(F.col("event_type") == "flow_progress").groupBy(*FLOW_KEY).agg(
-        F.max_by("flow_status", _pos()).alias("state")).select(
-        "workspace_id", F.lit("flow").alias("kind"), F.lower("state").alias("state"))
-    present = v.select("workspace_id", F.lit("seen").alias("kind"), F.lit(None).cast("string").alias("state"))
-    rows = pipes.unionByName(upd).unionByName(flo).unionByName(present)
+        F.max(_pos()).alias("pos"), F.max_by("flow_status", _pos()).alias("state")).select(
+        "workspace_id", F.lit("flow").alias("kind"), "pipeline_id", "update_id", "flow_name",
+        "pos", "state")
+    seen = v.groupBy("workspace_id").agg(F.max(_pos()).alias("pos")).select(
+        "workspace_id", F.lit("seen").alias("kind"), *[F.lit(None).cast("string").alias(c)
+                                                      for c in ("pipeline_id", "update_id", "flow_name")],
+        "pos", F.lit(None).cast("string").alias("state"))
+    return upd.unionByName(flo).unionByName(seen)
+
+
+def merge_progress_states(states: DataFrame) -> DataFrame:
+    """Reduce stacked latest-state tables to one row per key: the latest wins."""
+    return states.groupBy(*STATE_KEY).agg(
+        F.max("pos").alias("pos"), F.max_by("state", "pos").alias("state"))
+
+
+def summary_from_states(resources: DataFrame, states: DataFrame) -> DataFrame:
+    """Per workspace: pipelines (from ``resources``), updates and flows counted by state."""
+    pipes = resources.where(F.col("resource_type") == "pipeline").select(
+        "workspace_id", F.lit("pipeline").alias("kind"), F.lower("state").alias("state"))
+    rows = pipes.unionByName(states.select("workspace_id", "kind", F.lower("state").alias("state")))
     counts = []
-    for kind, states in (("pipeline", PIPELINE_STATES), ("update", UPDATE_STATES), ("flow", FLOW_STATES)):
-        for s in states:
-            counts.append(F.count_if((F.col("kind") == kind) & (F.col("state") == s))
-                          .alias(f"{s}_{kind}_count"))
+    for kind, names in (("pipeline", PIPELINE_STATES), ("update", UPDATE_STATES), ("flow", FLOW_STATES)):
+        for name in names:
+            counts.append(F.count_if((F.col("kind") == kind) & (F.col("state") == name))
+                          .alias(f"{name}_{kind}_count"))
     return rows.groupBy("workspace_id").agg(*counts)
 
 
+def dataflow_summary(resources: DataFrame, events: DataFrame, hi=None) -> DataFrame:
+    """Per workspace: pipelines, updates and flows counted by current state.
+
+    Updates and flows take the state of their latest valid event; all kinds
+    are stacked as (workspace, kind, state) rows and counted in one aggregate.
+    """
+    return summary_from_states(resources, latest_progress_states(progress_events(events, hi)))
+
+
 def dataflow_logs(events: DataFrame, lo=None, hi=None) -> DataFrame:
     """Every pipeline event as a flattened log record, one per event id, window [lo, hi)."""
     return shape_dataflow_logs(events, lo, hi).dropDuplicates(["event_id"])
