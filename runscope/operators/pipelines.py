@@ -306,6 +306,24 @@ def summary_from_states(resources: DataFrame, states: DataFrame) -> DataFrame:
     return rows.groupBy("workspace_id").agg(*counts)
 
 
+def pipeline_counts(resources: DataFrame) -> DataFrame:
+    """Per workspace with pipelines, the pipeline count of each state."""
+    pipes = resources.where(F.col("resource_type") == "pipeline").select(
+        "workspace_id", F.lower("state").alias("state"))
+    return pipes.groupBy("workspace_id").agg(
+        *[F.count_if(F.col("state") == name).alias(f"{name}_pipeline_count") for name in PIPELINE_STATES])
+
+
+def summary_from_counts(pipelines: DataFrame, counts: DataFrame) -> DataFrame:
+    """The summary from pipeline counts and update and flow counts per workspace."""
+    cols = [f"{name}_{kind}_count" for kind, names in
+            (("pipeline", PIPELINE_STATES), ("update", UPDATE_STATES), ("flow", FLOW_STATES))
+            for name in names]
+    both = pipelines.join(counts, "workspace_id", "full")
+    return both.select("workspace_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                         for c in cols])
+
+
 def dataflow_summary(resources: DataFrame, events: DataFrame, hi=None) -> DataFrame:
     """Per workspace: pipelines, updates and flows counted by current state.
 

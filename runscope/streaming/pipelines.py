@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from runscope.functions.times import bucket_seconds
 from runscope.operators import pipelines as pl
-from runscope.streaming.common import BatchFolderSink, read_stream, run_until_caught_up
+from runscope.streaming.common import BatchFolderSink, read_sink, read_stream, run_until_caught_up
 
 _POS = ("event_time", "sequence", "id")
 
@@ -287,3 +287,123 @@ def stream_update_flow_events(spark: SparkSession, source: str, schema, out_dir:
                         path=f"{out_dir}/update_events")
     ev = _stream_events(spark, source, schema, delay)
     run_until_caught_up(flow_stream(ev, delay, ttl), f"{checkpoint}/flows", sink=flow_outputs(out_dir))
+
+
+# The pipeline state summary as a stream. A fold keyed by update (or flow, or
+# workspace for the "seen" marker) keeps the latest (pos, state) and emits a
+# row only when the key first appears or its state changes; the sink turns
+# those transitions into per-workspace count deltas and adds them to the
+# previous batch's counts. Each batch costs what it lands, not the history.
+
+LATEST_STATE_SCHEMA = ("t long, s_flag int, s long, i_flag int, i string, state string")
+TRANSITION_SCHEMA = ("workspace_id bigint, kind string, old_state string, new_state string, "
+                     "first boolean")
+_MIN_LONG = -(2 ** 63)
+
+
+def state_rows(events: DataFrame) -> DataFrame:
+    """Valid progress events as (key, pos, state) rows for the latest-state fold.
+
+    ``pos`` is spelled out as flags and values so nulls order first, as they do
+    in Spark's struct ordering; a workspace with any event gets a ``seen`` row.
+    """
+    kind = F.when(F.col("event_type") == "update_progress", F.lit("update")) \
+        .when(F.col("event_type") == "flow_progress", F.lit("flow"))
+    pos = [(F.unix_micros("event_time")).alias("t"),
+           F.col("sequence").isNotNull().cast("int").alias("s_flag"),
+           F.coalesce(F.col("sequence").cast("long"), F.lit(_MIN_LONG)).alias("s"),
+           F.col("id").isNotNull().cast("int").alias("i_flag"),
+           F.coalesce(F.col("id").cast("string"), F.lit("")).alias("i")]
+    null = F.lit(None).cast("string")
+    progress = events.where(kind.isNotNull()).select(
+        "workspace_id", kind.alias("kind"), "pipeline_id", "update_id",
+        F.when(kind == "flow", F.col("flow_name")).alias("flow_name"), *pos,
+        F.when(kind == "update", F.col("update_state")).otherwise(F.col("flow_status")).alias("state"))
+    seen = events.select("workspace_id", F.lit("seen").alias("kind"), null.alias("pipeline_id"),
+                         null.alias("update_id"), null.alias("flow_name"), *pos, null.alias("state"))
+    return progress.unionByName(seen)
+
+
+def latest_state_fold(key, pdfs, state):
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    last = pdf.sort_values(["t", "s_flag", "s", "i_flag", "i"], kind="mergesort").iloc[-1]
+    pos = (int(last["t"]), int(last["s_flag"]), int(last["s"]), int(last["i_flag"]), str(last["i"]))
+    new = None if pd.isna(last["state"]) else str(last["state"])
+    if state.exists:
+        t, s_flag, s, i_flag, i, old = state.get
+        if pos <= (t, s_flag, s, i_flag, i):
+            return
+        first = False
+    else:
+        old, first = None, True
+    state.update((*pos, new))
+    lower = (lambda v: None if v is None else v.lower())
+    if first or lower(old) != lower(new):
+        yield pd.DataFrame([{"workspace_id": key[0], "kind": key[1], "old_state": lower(old),
+                             "new_state": lower(new), "first": first}],
+                           columns=[c.split()[0] for c in TRANSITION_SCHEMA.split(", ")])
+
+
+def state_transitions(events: DataFrame) -> DataFrame:
+    """Streaming: each key's latest-state changes; state is kept per update and flow."""
+    return state_rows(events).groupBy(*pl.STATE_KEY).applyInPandasWithState(
+        latest_state_fold, TRANSITION_SCHEMA, LATEST_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+
+
+def count_deltas(transitions: DataFrame) -> DataFrame:
+    """Per workspace, the change in each update and flow state count."""
+    cols = []
+    for kind, names in (("update", pl.UPDATE_STATES), ("flow", pl.FLOW_STATES)):
+        for name in names:
+            is_kind = F.col("kind") == kind
+            gained = F.count_if(is_kind & (F.col("new_state") == name))
+            lost = F.count_if(is_kind & ~F.col("first") & (F.col("old_state") == name))
+            cols.append((gained - lost).alias(f"{name}_{kind}_count"))
+    return transitions.groupBy("workspace_id").agg(*cols)
+
+
+class SummarySink:
+    """foreachBatch sink keeping the per-workspace update and flow counts.
+
+    Batch N adds its deltas to the counts stored by the latest earlier batch and
+    writes them as version N, with the summary joined to the pipeline counts of
+    ``resources``. A re-run batch reads the same earlier version and overwrites
+    its own, so no delta is counted twice.
+    """
+
+    def __init__(self, out_dir: str, resources: DataFrame):
+        self.counts = f"{out_dir.rstrip('/')}/_state_counts"
+        self.summary = f"{out_dir.rstrip('/')}/dataflow_summary"
+        self.resources = resources
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        deltas = count_deltas(batch)
+        stored = read_sink(spark, self.counts)
+        if stored is not None:
+            prev_id = stored.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+            if prev_id is not None:
+                prev = stored.where(F.col("batch") == prev_id).drop("batch")
+                deltas = prev.unionByName(deltas).groupBy("workspace_id").agg(
+                    *[F.sum(c).alias(c) for c in deltas.columns if c != "workspace_id"])
+        counts_path = f"{self.counts}/batch={batch_id}"
+        deltas.write.mode("overwrite").parquet(counts_path)
+        counts = spark.read.parquet(counts_path)
+        summary = pl.summary_from_counts(pl.pipeline_counts(self.resources), counts)
+        summary.write.mode("overwrite").parquet(f"{self.summary}/batch={batch_id}")
+
+
+def stream_dataflow_summary(spark: SparkSession, source: str, schema, resources: DataFrame,
+                            out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None):
+    """Pipeline, update and flow state counts per workspace, one version per
+    micro-batch of events landing at ``source``."""
+    events = pl.progress_events(read_stream(spark, source, schema, max_files_per_trigger))
+    run_until_caught_up(state_transitions(events), checkpoint, sink=SummarySink(out_dir, resources),
+                        output_mode="update")
+
+
+def latest_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The summary written by the latest micro-batch."""
+    versions = spark.read.parquet(f"{out_dir.rstrip('/')}/dataflow_summary")
+    last = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == last).drop("batch")

@@ -71,3 +71,29 @@ def test_pipeline_fold_survives_restarts(spark, out):
     same(spark.read.parquet(f"{out}/update_events").select(*batch_updates.columns), batch_updates)
     batch_flows = pl.flow_events(src)
     same(spark.read.parquet(f"{out}/flow_events").select(*batch_flows.columns), batch_flows)
+
+
+def test_pipeline_summary_stream_matches_batch_at_each_landing(spark, out):
+    folder, schema, src, land = land_in_parts(spark, "pipeline_events", "timestamp", parts=3)
+    res = spark.read.parquet(str(data_root() / "sf0.001" / "resources.parquet"))
+    landed = spark.read.schema(schema).parquet
+    for i in range(3):
+        land(i)
+        pipelines.stream_dataflow_summary(spark, folder, schema, res, out, f"{out}/cp", max_files_per_trigger=1)
+        same(pipelines.latest_summary(spark, out), pl.dataflow_summary(res, landed(folder)))
+    versions = spark.read.parquet(f"{out}/dataflow_summary").select("batch").distinct().count()
+    pipelines.stream_dataflow_summary(spark, folder, schema, res, out, f"{out}/cp")
+    assert spark.read.parquet(f"{out}/dataflow_summary").select("batch").distinct().count() == versions
+    same(pipelines.latest_summary(spark, out), pl.dataflow_summary(res, src))
+
+
+def test_pipeline_summary_stream_on_odd_rows(spark, out):
+    odd = data_root() / "odd"
+    if not odd.exists():
+        pytest.skip("no odd tables")
+    events = spark.read.parquet(str(odd / "pipeline_events.parquet"))
+    res = spark.read.parquet(str(odd / "resources.parquet"))
+    folder = tempfile.mkdtemp(prefix="run-landing-")
+    events.write.mode("overwrite").parquet(folder)
+    pipelines.stream_dataflow_summary(spark, folder, events.schema, res, out, f"{out}/cp")
+    same(pipelines.latest_summary(spark, out), pl.dataflow_summary(res, events))
