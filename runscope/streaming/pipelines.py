@@ -305,7 +305,9 @@ def state_rows(events: DataFrame) -> DataFrame:
     """Valid progress events as (key, pos, state) rows for the latest-state fold.
 
     ``pos`` is spelled out as flags and values so nulls order first, as they do
-    in Spark's struct ordering; a workspace with any event gets a ``seen`` row.
+    in Spark's struct ordering. An update or flow's first change already names
+    its workspace; other valid events (update creations) get a ``seen`` row
+    keyed by their update, so no key gathers a whole workspace's events.
     """
     kind = F.when(F.col("event_type") == "update_progress", F.lit("update")) \
         .when(F.col("event_type") == "flow_progress", F.lit("flow"))
@@ -319,8 +321,9 @@ def state_rows(events: DataFrame) -> DataFrame:
         "workspace_id", kind.alias("kind"), "pipeline_id", "update_id",
         F.when(kind == "flow", F.col("flow_name")).alias("flow_name"), *pos,
         F.when(kind == "update", F.col("update_state")).otherwise(F.col("flow_status")).alias("state"))
-    seen = events.select("workspace_id", F.lit("seen").alias("kind"), null.alias("pipeline_id"),
-                         null.alias("update_id"), null.alias("flow_name"), *pos, null.alias("state"))
+    seen = events.where(kind.isNull()).select(
+        "workspace_id", F.lit("seen").alias("kind"), "pipeline_id", "update_id", null.alias("flow_name"),
+        *pos, null.alias("state"))
     return progress.unionByName(seen)
 
 
