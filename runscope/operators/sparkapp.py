@@ -351,15 +351,15 @@ def executor_counter_samples(polls: DataFrame) -> DataFrame:
 COUNTER_CHUNK_SECONDS = 3600
 
 
-def executor_counter_deltas(samples: DataFrame, chunk_seconds: int = COUNTER_CHUNK_SECONDS) -> DataFrame:
-    """Per-poll increments of cumulative executor counters; a fall is a restart.
-
-    Each sample is compared with the executor's previous one (by poll time,
-    then counter values). So that one long-lived executor is not one window
-    in one task, the samples are cut into chunks of ``chunk_seconds``: within
-    a chunk the previous sample is a window lag, and the first sample of a
-    chunk takes the last sample of the executor's previous non-empty chunk,
-    found from a one-row-per-chunk summary.
+def counter_steps(samples: DataFrame, chunk_seconds: int = COUNTER_CHUNK_SECONDS) -> DataFrame:
+    """Each executor sample with the executor's previous counters (``_prev_<counter>``).
+
+    The previous sample is the one before by poll time, then counter values.
+    So that one long-lived executor is not one window in one task, the
+    samples are cut into chunks of ``chunk_seconds``: within a chunk the
+    previous sample is a window lag, and the first sample of a chunk takes the
+    last sample of the executor's previous non-empty chunk, found from a
+    one-row-per-chunk summary.
     """
     key = ["app_id", "executor_id"]
     order = ["observed_at", *COUNTERS]
@@ -374,12 +374,34 @@ def executor_counter_deltas(samples: DataFrame, chunk_seconds: int = COUNTER_CHU
     j = s.join(carry, same[0] & same[1] & same[2], "inner")
     w = Window.partitionBy(*key, "_chunk").orderBy(*order)
     first_in_chunk = F.row_number().over(w) == 1
+    prev = [F.when(first_in_chunk, F.col(f"_carry.{c}")).otherwise(F.lag(c).over(w)).alias(f"_prev_{c}")
+            for c in COUNTERS]
+    return j.select(*key, "observed_at", *COUNTERS, *prev)
+
+
+def executor_counter_deltas(samples: DataFrame, chunk_seconds: int = COUNTER_CHUNK_SECONDS) -> DataFrame:
+    """Per-poll increments of cumulative executor counters; a fall is a restart,
+    and the increment after a restart is the new value itself."""
+    steps = counter_steps(samples, chunk_seconds)
     deltas = []
     for c in COUNTERS:
-        prev = F.when(first_in_chunk, F.col(f"_carry.{c}")).otherwise(F.lag(c).over(w))
+        prev = F.col(f"_prev_{c}")
         deltas.append(F.when(prev.isNull() | (F.col(c) < prev), F.col(c))
                       .otherwise(F.col(c) - prev).alias(f"{c}_delta"))
-    return j.select(*key, "observed_at", *deltas)
+    return steps.select("app_id", "executor_id", "observed_at", *deltas)
+
+
+def executor_restarts(samples: DataFrame, chunk_seconds: int = COUNTER_CHUNK_SECONDS) -> DataFrame:
+    """Per application and executor: samples, restarts (polls at which any
+    cumulative counter fell below its previous value) and the last restart."""
+    steps = counter_steps(samples, chunk_seconds)
+    fell = None
+    for c in COUNTERS:
+        f = F.coalesce(F.col(c) < F.col(f"_prev_{c}"), F.lit(False))
+        fell = f if fell is None else fell | f
+    return steps.withColumn("_fell", fell).groupBy("app_id", "executor_id").agg(
+        F.count(F.lit(1)).alias("sample_count"), F.count_if("_fell").alias("restart_count"),
+        F.max(F.when(F.col("_fell"), F.col("observed_at"))).alias("last_restart_at"))
 
 
 def rdd_rows(polls: DataFrame) -> DataFrame:

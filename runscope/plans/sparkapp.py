@@ -46,6 +46,11 @@ def executor_counter_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sa.executor_counter_deltas(sa.executor_counter_samples(_polls(spark, tables_dir)))
 
 
+def executor_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each executor's cumulative counters restarted from a lower value."""
+    return sa.executor_restarts(sa.executor_counter_samples(_polls(spark, tables_dir)))
+
+
 def rdd_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sa.rdd_samples(_polls(spark, tables_dir)).drop("app_name")
 

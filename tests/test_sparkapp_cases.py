@@ -151,3 +151,44 @@ def test_rdd_partitions_join_executors(spark):
     assert dist == [(0, 5), (1, 0)]
     counts = sa.active_resource_counts(polls).first()
     assert (counts.active_executors, counts.rdd_partitions) == (0, 3)
+
+
+def brute_force_restarts(rows):
+    """Restarts counted one executor at a time in plain Python."""
+    by_key = {}
+    for r in rows:
+        by_key.setdefault((r[0], r[1]), []).append(r)
+    out = {}
+    for key, samples in by_key.items():
+        samples.sort(key=lambda r: (r[2], *r[3:]))
+        falls = [b[2] for a, b in zip(samples, samples[1:]) if any(y < x for x, y in zip(a[3:], b[3:]))]
+        out[key] = (len(samples), len(falls), max(falls) if falls else None)
+    return out
+
+
+def test_executor_restarts_match_brute_force(spark):
+    from datetime import datetime, timedelta
+    base = datetime(2024, 5, 1, 12, 0, 0)
+    n = len(sa.COUNTERS)
+
+    def row(app, ex, seconds, *values):
+        vals = list(values) + [0] * (n - len(values))
+        return (app, ex, base + timedelta(seconds=seconds), *vals)
+
+    rows = [
+        row("app-1", "1", 0, 5, 1), row("app-1", "1", 30, 9, 1), row("app-1", "1", 60, 2, 0),
+        row("app-1", "1", 60, 2, 0), row("app-1", "1", 90, 4, 3), row("app-1", "1", 3700, 1, 3),
+        row("app-1", "1", 7300, 1, 3), row("app-1", "1", 7330, 0, 0, 0, 0, 0, 0, 0, 5),
+        row("app-1", "2", 10, 3), row("app-1", "2", 10, 7),
+        row("app-2", "1", 20, 4),
+        row("app-2", "driver", 0, 0, 0, 9), row("app-2", "driver", 4000, 0, 0, 8),
+    ]
+    schema = ", ".join(["app_id string", "executor_id string", "observed_at timestamp"]
+                       + [f"{c} bigint" for c in sa.COUNTERS])
+    samples = spark.createDataFrame(rows, schema)
+    want = brute_force_restarts(rows)
+    for width in (1, 3600, 10**9):
+        got = {(r.app_id, r.executor_id): (r.sample_count, r.restart_count, r.last_restart_at)
+               for r in sa.executor_restarts(samples, chunk_seconds=width).collect()}
+        assert got == want
+    assert want[("app-1", "1")][1] == 3
