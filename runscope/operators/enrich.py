@@ -178,3 +178,19 @@ def typed_row_rejects(raw: DataFrame, spec, values: str = "values") -> DataFrame
                      F.format_string("%d values for %d columns", F.size(values), F.lit(len(spec))))
               .when(F.size(invalid) > 0, F.concat(F.lit("invalid "), F.array_join(invalid, ", "))))
     return raw.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
+
+
+# Text result rows of a usage query: one value per column, in this order.
+USAGE_ROW_SPEC = (
+    ("record_id", "string"), ("account_id", "string"), ("workspace_id", "long"), ("sku_name", "string"),
+    ("cloud", "string"), ("usage_start_time", "time"), ("usage_end_time", "time"),
+    ("usage_unit", "string"), ("usage_quantity", "double"), ("custom_tags", "tags"),
+    ("job_id", "string"), ("job_run_id", "string"), ("cluster_id", "string"), ("warehouse_id", "string"),
+    ("run_as", "id"),
+)
+
+
+def typed_usage_rows(raw: DataFrame, include_identity: bool = False, keep_invalid: bool = False) -> DataFrame:
+    """Usage result rows given as text (``values``), decoded by ``USAGE_ROW_SPEC``:
+    times as epoch milliseconds, the quantity as a double, tags as a map."""
+    return typed_rows(raw, USAGE_ROW_SPEC, keep_invalid=keep_invalid, include_identity=include_identity)
