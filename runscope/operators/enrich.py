@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runscope.functions.maps import empty_tags, overlay_tags, static_tags_column
-from runscope.operators.cost import resource_names, workspace_lookup
+from runscope.operators.cost import latest_job_versions, resource_names, workspace_lookup
 from runscope.operators.joins import bounded_broadcast
 
 # ---------------------------------------------------------------- tags
@@ -69,6 +69,29 @@ def flatten_tags_rejects(df: DataFrame, *tag_cols: str) -> DataFrame:
     return df.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
 
 
+def usage_tags_from_text(usage: DataFrame, job_versions: DataFrame) -> DataFrame:
+    """One tag map per usage record from JSON tag text: the record's custom tags
+    with its job's latest tags laid over them.
+
+    ``usage`` has ``record_id``, ``workspace_id``, ``job_id`` and JSON text
+    ``custom_tags``; ``job_versions`` has JSON text ``tags``. Records whose
+    tag text is not a JSON object are left out (see :func:`usage_tag_rejects`).
+    """
+    return flatten_tags(_with_job_tag_text(usage, job_versions), "custom_tags", "job_tags")
+
+
+def usage_tag_rejects(usage: DataFrame, job_versions: DataFrame) -> DataFrame:
+    """The usage records :func:`usage_tags_from_text` leaves out, with the reason."""
+    return flatten_tags_rejects(_with_job_tag_text(usage, job_versions), "custom_tags", "job_tags")
+
+
+def _with_job_tag_text(usage: DataFrame, job_versions: DataFrame) -> DataFrame:
+    jobs = latest_job_versions(job_versions, ("tags",)).select(
+        "workspace_id", "job_id", F.col("tags").alias("job_tags"))
+    return usage.select("record_id", "workspace_id", "job_id", "custom_tags").join(
+        jobs, ["workspace_id", "job_id"], "left")
+
+
 def with_static_tags(df: DataFrame, tags: dict[str, str] | None, col: str = "tags") -> DataFrame:
     """Lay the row's own tags in ``col`` over configured static tags.
 
