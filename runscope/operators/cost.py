@@ -212,32 +212,84 @@ def usage_on_timeline(usage: DataFrame, timeline: DataFrame, day) -> DataFrame:
                     "period_end_time", "result_state")
 
 
-def attempt_costs(usage: DataFrame, prices: DataFrame, timeline: DataFrame, day) -> DataFrame:
+# Width, in seconds, of the usage-end-time chunks the attempt costs are summed in.
+ATTEMPT_CHUNK_SECONDS = 3600
+_ATTEMPT_ORDER = ("usage_end_time", "period_end_time", "period_start_time", "result_state", "record_id")
+# Rows equal in the order above (repeated records) are further ordered by
+# their other values, so which of them takes which cost never varies.
+_ATTEMPT_TIES = ("usage_start_time", "usage_quantity", "list_price", "sku_name", "cloud", "run_as")
+
+
+def terminal_attempt_costs(m: DataFrame, run_key: list[str],
+                           chunk_seconds: int = ATTEMPT_CHUNK_SECONDS) -> DataFrame:
+    """Terminal rows of priced run rows ``m``, each with ``attempt_cost``: the
+    cost of the run's rows after its previous terminal row, up to and including it.
+
+    Rows are ordered by usage end, period end, period start, result state and
+    record id (NULLs first), ties broken by the rows' other values; a row is
+    terminal when it has a result state.
+    So that one big run is not one window in one task, the rows are cut into
+    chunks of usage end time. Within a chunk, costs are summed cumulatively.
+    A chunk's first terminal row also takes the cost left open before the
+    chunk: a one-row-per-chunk summary gives each chunk's cost after its last
+    terminal row (or all of it, without one), and those add up from the last
+    chunk with a terminal row.
+    """
+    order = [F.col(c).asc_nulls_first() for c in (*_ATTEMPT_ORDER, *_ATTEMPT_TIES)]
+    chunk = F.coalesce(F.floor(F.unix_seconds("usage_end_time") / F.lit(chunk_seconds)),
+                       F.lit(-(2 ** 62)).cast("long"))
+    in_chunk = Window.partitionBy(*run_key, "_chunk").orderBy(*order)
+    terminal = F.col("result_state").isNotNull()
+    rows = m.withColumn("_chunk", chunk).withColumn(
+        "_running", F.sum("list_cost").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("_n", F.row_number().over(in_chunk))
+    summary = rows.groupBy(*run_key, "_chunk").agg(
+        F.sum("list_cost").alias("_total"),
+        F.count_if(terminal).alias("_terminals"),
+        F.max_by(F.when(terminal, F.col("_running")), F.when(terminal, F.col("_n"))).alias("_at_last_terminal"))
+    by_chunk = Window.partitionBy(*run_key).orderBy("_chunk")
+    summary = summary.withColumn(
+        "_open", F.when(F.col("_terminals") > 0, _exact("_total") - _exact("_at_last_terminal"))
+        .otherwise(F.col("_total"))).withColumn(
+        "_segment", F.sum((F.col("_terminals") > 0).cast("int")).over(
+            by_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    open_after = F.sum("_open").over(
+        Window.partitionBy(*run_key, "_segment").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0))
+    carry = summary.withColumn("_open_after", open_after).select(
+        *run_key, "_chunk",
+        F.coalesce(F.lag("_open_after").over(by_chunk), F.lit(0).cast("decimal(38,12)")).alias("_carry"))
+    # Run keys come from an inner equi-join and the chunk is never NULL, so a
+    # plain equi-join on the window's own keys keeps its partitioning.
+    ends = rows.where(terminal).join(carry, [*run_key, "_chunk"], "inner")
+    prev = F.lag("_running").over(in_chunk)
+    return ends.withColumn("attempt_cost", F.when(prev.isNull(), _exact("_running") + _exact("_carry"))
+                           .otherwise(_exact("_running") - prev.cast("decimal(37,12)")))
+
+
+def _exact(name: str) -> Column:
+    """A cost narrowed to DECIMAL(37,12), so that a sum or difference of two
+    stays exact at twelve decimals instead of losing a digit of scale."""
+    return F.col(name).cast("decimal(37,12)")
+
+
+def attempt_costs(usage: DataFrame, prices: DataFrame, timeline: DataFrame, day,
+                  chunk_seconds: int = ATTEMPT_CHUNK_SECONDS) -> DataFrame:
     """Cost of each terminal attempt of a run, exact DECIMAL in ``attempt_cost``.
 
-    The run's matched and priced rows are ordered (usage end, period end,
-    period start, result state, record id; NULLs first) and summed cumulatively;
-    each terminal row takes its running sum minus that of the run's previous
-    terminal row. The window is partitioned by run, so runs never mix.
+    Each terminal row of the run's matched and priced rows takes the cost of
+    the run's rows since its previous terminal row (see
+    :func:`terminal_attempt_costs`); runs never mix.
     """
     m = price_usage(_timeline_match(_day_job_usage(usage, day), timeline), prices)
-    run = Window.partitionBy("workspace_id", "job_id", "run_id").orderBy(
-        F.col("usage_end_time").asc_nulls_first(), F.col("period_end_time").asc_nulls_first(),
-        F.col("period_start_time").asc_nulls_first(), F.col("result_state").asc_nulls_first(),
-        F.col("record_id").asc_nulls_first())
-    running = m.withColumn(
-        "_running", F.sum("list_cost").over(run.rowsBetween(Window.unboundedPreceding, 0)))
-    terminal = running.where(F.col("result_state").isNotNull())
-    return terminal.withColumn(
-        "attempt_cost",
-        F.col("_running") - F.coalesce(F.lag("_running").over(run), F.lit(0).cast("decimal(38,12)")),
-    ).select("workspace_id", "job_id", "run_id", "record_id", "result_state",
-             "usage_end_time", "period_end_time", "run_as", "attempt_cost")
-
-
-def attempt_cost(usage: DataFrame, prices: DataFrame, timeline: DataFrame, day) -> DataFrame:
+    return terminal_attempt_costs(m, ["workspace_id", "job_id", "run_id"], chunk_seconds).select(
+        "workspace_id", "job_id", "run_id", "record_id", "result_state",
+        "usage_end_time", "period_end_time", "run_as", "attempt_cost")
+
+
+def attempt_cost(usage: DataFrame, prices: DataFrame, timeline: DataFrame, day,
+                 chunk_seconds: int = ATTEMPT_CHUNK_SECONDS) -> DataFrame:
     """Per terminal timeline row of a run: the cost of that attempt, as a double."""
-    return attempt_costs(usage, prices, timeline, day).withColumn(
+    return attempt_costs(usage, prices, timeline, day, chunk_seconds).withColumn(
         "attempt_cost", F.col("attempt_cost").cast("double"))
 
 

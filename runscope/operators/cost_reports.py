@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from runscope.functions.times import day_start, whole_seconds_between
 from runscope.operators.cost import (
-    FAILED_STATES, _earliest, _timeline_match, is_job_sku, job_names, price_usage,
+    ATTEMPT_CHUNK_SECONDS, FAILED_STATES, _earliest, _timeline_match, is_job_sku, job_names, price_usage, terminal_attempt_costs,
     prices_for_join, resource_names, usage_in_period, workspace_names,
 )
 
@@ -162,7 +162,8 @@ def cost_per_job_run_daily(usage: DataFrame, prices: DataFrame, job_versions: Da
         F.col("list_cost").cast("double").alias("list_cost"), "last_seen_date")
 
 
-def attempt_costs_daily(usage: DataFrame, prices: DataFrame, timeline: DataFrame, lo, hi) -> DataFrame:
+def attempt_costs_daily(usage: DataFrame, prices: DataFrame, timeline: DataFrame, lo, hi,
+                        chunk_seconds: int = ATTEMPT_CHUNK_SECONDS) -> DataFrame:
     """attempt_cost for every usage day in [lo, hi); each day's running sums are separate."""
     u = usage_in_period(usage, lo, hi).where(is_job_sku(F.col("sku_name"))).select(
         "record_id", "workspace_id", "sku_name", "cloud", "usage_start_time", "usage_end_time",
@@ -170,18 +171,9 @@ def attempt_costs_daily(usage: DataFrame, prices: DataFrame, timeline: DataFrame
         F.col("usage_metadata.job_run_id").alias("run_id"),
         F.col("identity_metadata.run_as").alias("run_as"))
     m = price_usage(_timeline_match(u, timeline), prices)
-    run = Window.partitionBy("usage_date", "workspace_id", "job_id", "run_id").orderBy(
-        F.col("usage_end_time").asc_nulls_first(), F.col("period_end_time").asc_nulls_first(),
-        F.col("period_start_time").asc_nulls_first(), F.col("result_state").asc_nulls_first(),
-        F.col("record_id").asc_nulls_first())
-    running = m.withColumn("_running",
-                           F.sum("list_cost").over(run.rowsBetween(Window.unboundedPreceding, 0)))
-    terminal = running.where(F.col("result_state").isNotNull())
-    return terminal.withColumn(
-        "attempt_cost",
-        F.col("_running") - F.coalesce(F.lag("_running").over(run), F.lit(0).cast("decimal(38,12)")),
-    ).select(F.col("usage_date").alias("day"), "workspace_id", "job_id", "run_id", "record_id",
-             "result_state", "usage_end_time", "period_end_time", "run_as", "attempt_cost")
+    return terminal_attempt_costs(m, ["usage_date", "workspace_id", "job_id", "run_id"], chunk_seconds).select(
+        F.col("usage_date").alias("day"), "workspace_id", "job_id", "run_id", "record_id",
+        "result_state", "usage_end_time", "period_end_time", "run_as", "attempt_cost")
 
 
 def failure_cost_daily(usage: DataFrame, prices: DataFrame, timeline: DataFrame,

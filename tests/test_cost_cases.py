@@ -1,5 +1,6 @@
 """Cost attribution cases: price validity, timelines, attempts and repairs."""
 
+import pytest
 import datetime as dt
 from decimal import Decimal
 
@@ -105,3 +106,49 @@ def test_workspace_host_is_normalised(spark):
     got = {r.workspace_id: (r.instance_name, r.workspace_url) for r in cost.workspace_lookup(ws).collect()}
     assert got == {1: ("ws-1.example.com", "https://ws-1.example.com"),
                    2: ("ws-2.example.com", "https://ws-2.example.com")}
+
+
+def nulls_first_order(r):
+    """The attempt order of a matched row, NULLs first, for plain Python sorting."""
+    return tuple((v is not None, v) for v in (
+        r.usage_end_time, r.period_end_time, r.period_start_time, r.result_state, r.record_id))
+
+
+def test_attempt_cost_carries_open_cost_across_chunks(spark):
+    u = frame(spark, "billing_usage", [
+        usage("a", t(1), t(2), "2"), usage("b", t(2), t(3), "3"), usage("c", t(3), t(4), "4"),
+        usage("d", t(4), t(5), "5"), usage("e", t(5), t(6), "6"), usage("f", t(6), t(7), "7"),
+        usage("g", t(7), t(8), "8")])
+    one_price = frame(spark, "list_prices", [price(t(0), None, "1")])
+    tl = timeline(spark, [("j1", "r1", t(1), t(1, 30), "FAILED"), ("j1", "r1", t(2), t(4, 30), None),
+                          ("j1", "r1", t(5), t(5, 30), "FAILED"), ("j1", "r1", t(6), t(6, 30), "FAILED"),
+                          ("j1", "r1", t(6, 40), t(6, 50), "SUCCEEDED")])
+    matched = cost.price_usage(cost._timeline_match(cost._day_job_usage(u, D), tl), one_price).collect()
+    assert sum(1 for r in matched if r.result_state) >= 4
+    want, open_cost = [], 0
+    for r in sorted(matched, key=nulls_first_order):
+        open_cost += r.list_cost
+        if r.result_state is not None:
+            want.append((r.record_id, r.period_end_time, float(open_cost)))
+            open_cost = 0
+    for width in (1, 3600, 7200, 10**9):
+        got = [(r.record_id, r.period_end_time, r.attempt_cost)
+               for r in cost.attempt_cost(u, one_price, tl, D, chunk_seconds=width).collect()]
+        assert sorted(got) == sorted(want), width
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_attempt_costs_do_not_depend_on_chunk_width(spark, sf):
+    from runscope.operators import cost_reports
+    from runscope.plans.cost import DEFAULT_DAY
+    from tests.conftest import data_root
+    tables = {n: spark.read.parquet(str(data_root() / sf / f"{n}.parquet"))
+              for n in ("billing_usage", "list_prices", "job_run_timeline")}
+    args = (tables["billing_usage"], tables["list_prices"], tables["job_run_timeline"])
+    runs = [cost.attempt_costs(*args, DEFAULT_DAY, chunk_seconds=w) for w in (1, 3600, 10**9)]
+    lo, hi = DEFAULT_DAY - dt.timedelta(days=3), DEFAULT_DAY + dt.timedelta(days=1)
+    daily = [cost_reports.attempt_costs_daily(*args, lo, hi, chunk_seconds=w) for w in (1, 3600, 10**9)]
+    for group in (runs, daily):
+        first = group[0]
+        for other in group[1:]:
+            assert first.exceptAll(other).count() == 0 and other.exceptAll(first).count() == 0
