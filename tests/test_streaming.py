@@ -97,3 +97,24 @@ def test_pipeline_summary_stream_on_odd_rows(spark, out):
     events.write.mode("overwrite").parquet(folder)
     pipelines.stream_dataflow_summary(spark, folder, events.schema, res, out, f"{out}/cp")
     same(pipelines.latest_summary(spark, out), pl.dataflow_summary(res, events))
+
+
+def test_summary_sink_rerun_batch_counts_once(spark, out):
+    # Made-up state transitions, as the latest-state fold would emit them.
+    schema = pipelines.TRANSITION_SCHEMA
+    first = spark.createDataFrame([(1, "update", None, "running", True), (1, "flow", None, "queued", True),
+                                   (2, "seen", None, None, True)], schema)
+    second = spark.createDataFrame([(1, "update", "running", "completed", False),
+                                    (1, "flow", "queued", "running", False)], schema)
+    res = spark.createDataFrame([(1, "pipeline", "RUNNING")], "workspace_id bigint, resource_type string, state string")
+    sink = pipelines.SummarySink(out, res)
+    sink(first, 0)
+    sink(second, 1)
+    once = pipelines.latest_summary(spark, out).collect()
+    sink(second, 1)
+    again = pipelines.latest_summary(spark, out).collect()
+    assert sorted(map(tuple, once)) == sorted(map(tuple, again))
+    rows = {r.workspace_id: r for r in again}
+    assert rows[1].running_pipeline_count == 1 and rows[1].running_update_count == 0
+    assert rows[1].running_flow_count == 1 and rows[1].queued_flow_count == 0
+    assert rows[2].running_flow_count == 0
