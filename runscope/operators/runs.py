@@ -121,11 +121,17 @@ def job_run_summary(runs: DataFrame) -> DataFrame:
     return out.select("workspace_id", "observed_at", *names)
 
 
+# Column order of the current counts: the states as they are usually read, busiest first.
+CURRENT_COUNT_STATES = ("RUNNING", "PENDING", "QUEUED", "BLOCKED", "WAITING", "TERMINATING")
+
+
 def current_run_counts(summary: DataFrame) -> DataFrame:
-    """The latest poll's counts of each workspace."""
+    """The latest poll's counts of each workspace, runs then task runs."""
     values = [c for c in summary.columns if c != "workspace_id"]
+    names = [f"{s.lower()}_{label}_count" for label in ("job_run", "task_run") for s in CURRENT_COUNT_STATES]
     return summary.groupBy("workspace_id").agg(
-        F.max_by(F.struct(*values), "observed_at").alias("_v")).select("workspace_id", "_v.*")
+        F.max_by(F.struct(*values), "observed_at").alias("_v")).select(
+        "workspace_id", "_v.observed_at", *[f"_v.{n}" for n in names])
 
 
 def in_flight(events: DataFrame, key: list[str], start_cols: list[str],

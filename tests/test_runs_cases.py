@@ -69,3 +69,18 @@ def test_summary_counts_distinct_runs_and_keeps_idle_polls(spark):
     rows = {r.observed_at: r for r in runs.job_run_summary(snaps).collect()}
     assert rows[at(1)].running_job_run_count == 1 and rows[at(1)].blocked_task_run_count == 1
     assert sum(v for k, v in rows[at(2)].asDict().items() if k.endswith("_count")) == 0
+
+
+def test_current_counts_take_each_workspace_latest_poll(spark):
+    snaps = frame(spark, "job_runs", [
+        run(10, "RUNNING", ms(0), tasks=[{"run_id": 1, "status": {"state": "RUNNING"}}]),
+        run(20, "PENDING", ms(0), tasks=[{"run_id": 1, "status": {"state": "BLOCKED"}}]),
+        {**run(15, "QUEUED", ms(0)), "workspace_id": 2, "run_id": 60}])
+    current = runs.current_run_counts(runs.job_run_summary(snaps))
+    assert current.columns[:4] == ["workspace_id", "observed_at", "running_job_run_count",
+                                   "pending_job_run_count"]
+    assert current.columns[8:10] == ["running_task_run_count", "pending_task_run_count"]
+    rows = {r.workspace_id: r for r in current.collect()}
+    assert (rows[1].observed_at, rows[1].pending_job_run_count, rows[1].running_job_run_count,
+            rows[1].blocked_task_run_count, rows[1].running_task_run_count) == (at(20), 1, 0, 1, 0)
+    assert (rows[2].queued_job_run_count, rows[2].running_job_run_count) == (1, 0)
