@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +53,32 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Only the stateful stream folds run Python on executors. An installed
+    package (or one passed with ``--py-files``) is already there; a source
+    checkout is zipped into a new folder below the shared folder and added
+    with ``addPyFile``. A remote shared folder is left to the deployment.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    _SHIPPED.add(sc.applicationId)
+    package = Path(__file__).resolve().parent
+    if "site-packages" in package.parts or "dist-packages" in package.parts:
+        return
+    out = fresh_output_dir(spark, "python")
+    if "://" in out and not out.startswith("file:"):
+        return
+    archive = os.path.join(out.replace("file:", ""), f"{package.name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in sorted(package.rglob("*")):
+            if f.suffix in (".py", ".sql"):
+                z.write(f, f.relative_to(package.parent).as_posix())
+    sc.addPyFile(archive)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from runscope.functions.times import bucket_seconds
 from runscope.operators import pipelines as pl
+from runscope.session import ship_package
 from runscope.streaming.common import BatchFolderSink, read_sink, read_stream, run_until_caught_up
 
 _POS = ("event_time", "sequence", "id")
@@ -242,6 +243,7 @@ def update_stream(events: DataFrame, delay="7 days", ttl=86_400) -> DataFrame:
     u = events.where(F.col("event_type").isin("create_update", "update_progress")).select(
         "workspace_id", "pipeline_id", "update_id", "id", "event_type", "event_time", "sequence",
         "pipeline_name", "update_state")
+    ship_package(events.sparkSession)
     return u.groupBy(*pl.UPDATE_KEY).applyInPandasWithState(
         update_fold(bucket_seconds(delay) * 1000, bucket_seconds(ttl) * 1000), UPDATE_OUT_SCHEMA,
         UPDATE_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
@@ -256,6 +258,7 @@ def flow_stream(events: DataFrame, delay="7 days", ttl=86_400) -> DataFrame:
         F.col("_dq.dropped_records").alias("_dropped_records"),
         F.col("_dq").isNotNull().alias("_has_dq"),
         F.to_json(F.col("_dq.expectations")).alias("_expectations"))
+    ship_package(events.sparkSession)
     return f.groupBy(*pl.FLOW_KEY).applyInPandasWithState(
         flow_fold(bucket_seconds(delay) * 1000, bucket_seconds(ttl) * 1000), FLOW_OUT_SCHEMA,
         FLOW_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
@@ -349,6 +352,7 @@ def latest_state_fold(key, pdfs, state):
 
 def state_transitions(events: DataFrame) -> DataFrame:
     """Streaming: each key's latest-state changes; state is kept per update and flow."""
+    ship_package(events.sparkSession)
     return state_rows(events).groupBy(*pl.STATE_KEY).applyInPandasWithState(
         latest_state_fold, TRANSITION_SCHEMA, LATEST_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
