@@ -7,13 +7,16 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# Streams whose replay of the landed tables ends equal to a batch query.
+SAME_RESULT_AS = {"stream_dataflow_summary": "dataflow_summary"}
+
 
 def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return (SQL_DIR / f"{SAME_RESULT_AS.get(name, name)}.sql").read_text()
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted([p.stem for p in SQL_DIR.glob("*.sql")] + list(SAME_RESULT_AS))
 
 
 def all_reference_sql() -> dict[str, str]:
