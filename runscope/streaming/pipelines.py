@@ -292,13 +292,13 @@ def stream_update_flow_events(spark: SparkSession, source: str, schema, out_dir:
     run_until_caught_up(flow_stream(ev, delay, ttl), f"{checkpoint}/flows", sink=flow_outputs(out_dir))
 
 
-# The pipeline state summary as a stream. A fold keyed by update (or flow, or
-# workspace for the "seen" marker) keeps the latest (pos, state) and emits a
+# The pipeline state summary as a stream. A fold keyed by update or flow (and
+# by update for the "seen" marker) keeps the latest (pos, state) and emits a
 # row only when the key first appears or its state changes; the sink turns
 # those transitions into per-workspace count deltas and adds them to the
 # previous batch's counts. Each batch costs what it lands, not the history.
 
-LATEST_STATE_SCHEMA = ("t long, s_flag int, s long, i_flag int, i string, state string")
+LATEST_STATE_SCHEMA = "t long, s_flag int, s long, i_flag int, i string, state string"
 TRANSITION_SCHEMA = ("workspace_id bigint, kind string, old_state string, new_state string, "
                      "first boolean")
 _MIN_LONG = -(2 ** 63)
@@ -330,7 +330,12 @@ def state_rows(events: DataFrame) -> DataFrame:
     return progress.unionByName(seen)
 
 
+def _lower(value):
+    return None if value is None else value.lower()
+
+
 def latest_state_fold(key, pdfs, state):
+    """Keep a key's latest (pos, state); emit its first appearance and state changes."""
     pdf = pd.concat(list(pdfs), ignore_index=True)
     last = pdf.sort_values(["t", "s_flag", "s", "i_flag", "i"], kind="mergesort").iloc[-1]
     pos = (int(last["t"]), int(last["s_flag"]), int(last["s"]), int(last["i_flag"]), str(last["i"]))
@@ -343,10 +348,9 @@ def latest_state_fold(key, pdfs, state):
     else:
         old, first = None, True
     state.update((*pos, new))
-    lower = (lambda v: None if v is None else v.lower())
-    if first or lower(old) != lower(new):
-        yield pd.DataFrame([{"workspace_id": key[0], "kind": key[1], "old_state": lower(old),
-                             "new_state": lower(new), "first": first}],
+    if first or _lower(old) != _lower(new):
+        yield pd.DataFrame([{"workspace_id": key[0], "kind": key[1], "old_state": _lower(old),
+                             "new_state": _lower(new), "first": first}],
                            columns=[c.split()[0] for c in TRANSITION_SCHEMA.split(", ")])
 
 
