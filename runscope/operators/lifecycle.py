@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def in_window(t: Column, lo=None, hi=None, closed: str = "left") -> Column:
@@ -38,8 +39,32 @@ def transitions(df: DataFrame, events: list[tuple[str, Column]], keep) -> DataFr
     return exploded.select(*names, "_t.event", "_t.event_time")
 
 
+def orderable(dt: T.DataType) -> bool:
+    """Whether Spark can compare values of this type (maps and variants it cannot)."""
+    if isinstance(dt, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(dt, T.ArrayType):
+        return orderable(dt.elementType)
+    if isinstance(dt, T.StructType):
+        return all(orderable(f.dataType) for f in dt.fields)
+    return True
+
+
 def first_sighting(df: DataFrame, key: list[str], order: str = "observed_at") -> DataFrame:
-    """One row per ``key``: the values of the row with the smallest ``order``."""
+    """One row per ``key``: the values of the row with the smallest ``order``.
+
+    Rows of one poll that disagree (a repeated snapshot with other values) are
+    ordered by their comparable values, so the row kept does not depend on
+    the input's order or partitioning. A row without an order value is never
+    chosen.
+    """
     values = [c for c in df.columns if c not in key]
-    best = F.min_by(F.struct(*values), F.col(order)).alias("_v")
-    return df.groupBy(*key).agg(best).select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
+    ties = [c for c in values if c != order and orderable(df.schema[c].dataType)]
+    rest = [c for c in values if c != order and c not in ties]
+    ranking = F.when(F.col(order).isNotNull(), F.struct(F.col(order), *ties))
+    if rest:
+        best = F.min_by(F.struct(*values), ranking)
+    else:
+        # The ranking holds every value already, so the smallest one is the row.
+        best = F.min(ranking)
+    return df.groupBy(*key).agg(best.alias("_v")).select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
\ No newline at end of file
