@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from runscope.operators import cost, logs as lg, pipelines as pl, runs, sparkapp as sa
+from runscope.operators import cost, logs as lg, pipelines as pl, runs, sparkapp as sa, sql_history as qh
 from runscope.plans import cost as cost_plans, logs, pipelines, reporting, runs as run_plans, \
     sparkapp, sql_history
 from runscope.sources.tables import Tables
@@ -60,15 +60,23 @@ def spread(df):
     return df.coalesce(1), df.repartition(13)
 
 
-def test_results_do_not_depend_on_row_order_or_partitions(spark, sf001):
-    t = Tables(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_results_do_not_depend_on_row_order_or_partitions(spark, folder):
+    from tests.conftest import data_root
+    tables_dir = str(data_root() / folder)
+    t = Tables(spark, tables_dir)
     day = cost_plans.DEFAULT_DAY
     jobs = [
         (lambda u: cost.cost_per_job_run(u, t.list_prices, t.job_versions, day, True), t.billing_usage),
         (runs.job_run_events, t.job_runs),
         (pl.update_events, t.pipeline_events),
         (lambda p: sa.executor_counter_deltas(sa.executor_counter_samples(p)), t.spark_app_polls),
-        (lg.multiline_records, logs.classify_logs(spark, sf001)),
+        (lg.multiline_records, logs.classify_logs(spark, tables_dir)),
+        (sa.spark_stage_events, t.spark_app_polls),
+        (sa.spark_task_events, t.spark_app_polls),
+        (pl.flow_events, t.pipeline_events),
+        (lambda e: pl.dataflow_summary(t.resources, e), t.pipeline_events),
+        (lambda h: qh.query_events(h, t.resources, t.workspaces), t.query_history),
     ]
     for job, source in jobs:
         one, many = spread(source)
