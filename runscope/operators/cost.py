@@ -261,9 +261,10 @@ def terminal_attempt_costs(m: DataFrame, run_key: list[str],
     # Run keys come from an inner equi-join and the chunk is never NULL, so a
     # plain equi-join on the window's own keys keeps its partitioning.
     ends = rows.where(terminal).join(carry, [*run_key, "_chunk"], "inner")
-    prev = F.lag("_running").over(in_chunk)
-    return ends.withColumn("attempt_cost", F.when(prev.isNull(), _exact("_running") + _exact("_carry"))
-                           .otherwise(_exact("_running") - prev.cast("decimal(37,12)")))
+    first_in_chunk = F.row_number().over(in_chunk) == 1
+    prev = F.coalesce(F.lag("_running").over(in_chunk), F.lit(0)).cast("decimal(37,12)")
+    return ends.withColumn("attempt_cost", F.when(first_in_chunk, _exact("_running") + _exact("_carry"))
+                           .otherwise(_exact("_running") - prev))
 
 
 def _exact(name: str) -> Column:
