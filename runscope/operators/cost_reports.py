@@ -150,8 +150,12 @@ def cost_per_job_daily(usage: DataFrame, prices: DataFrame, job_versions: DataFr
 
 
 def cost_per_job_run_daily(usage: DataFrame, prices: DataFrame, job_versions: DataFrame,
-                           lo, hi) -> DataFrame:
-    """cost_per_job_run for every usage day in [lo, hi), stacked, with a ``day`` column."""
+                           lo, hi, exact: bool = False) -> DataFrame:
+    """cost_per_job_run for every usage day in [lo, hi), stacked, with a ``day`` column.
+
+    ``exact`` keeps ``list_cost`` as the exact DECIMAL sum, for callers that
+    aggregate it further and cast to double last.
+    """
     priced = _priced_job_usage(usage, prices, lo, hi, need_run=True)
     agg = priced.groupBy(F.col("usage_date").alias("day"), "workspace_id", "job_id", "run_id").agg(
         F.sum("list_cost").alias("list_cost"),
@@ -159,7 +163,8 @@ def cost_per_job_run_daily(usage: DataFrame, prices: DataFrame, job_versions: Da
         F.max("usage_end_time").alias("last_seen_date"))
     return agg.join(job_names(job_versions), ["workspace_id", "job_id"], "left").select(
         "day", "workspace_id", "job_id", "run_id", "job_name", "run_as",
-        F.col("list_cost").cast("double").alias("list_cost"), "last_seen_date")
+        F.col("list_cost") if exact else F.col("list_cost").cast("double").alias("list_cost"),
+        "last_seen_date")
 
 
 def attempt_costs_daily(usage: DataFrame, prices: DataFrame, timeline: DataFrame, lo, hi,
@@ -272,16 +277,19 @@ def cost_deviation(usage: DataFrame, prices: DataFrame, job_versions: DataFrame,
 
     The exact percentile interpolates between closest ranks. ``approximate``
     uses ``percentile_approx`` instead, whose rank error is at most
-    ``runs / accuracy`` and whose memory per job is bounded.
+    ``runs / accuracy`` and whose memory per job is bounded. Totals and means
+    are taken over exact decimals and cast to double last, so they do not
+    depend on the order rows are summed in.
     """
     lo, hi = period(as_of, 31, 0)
-    rows = cost_per_job_run_daily(usage, prices, job_versions, lo, hi)
+    rows = cost_per_job_run_daily(usage, prices, job_versions, lo, hi, exact=True)
     p90 = (F.percentile_approx("list_cost", 0.9, accuracy) if approximate
            else F.percentile("list_cost", F.lit(0.9)))
     key = ["workspace_id", "job_id", "job_name"]
     g = rows.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("runs"), F.sum("list_cost").alias("total_cost"),
-        F.avg("list_cost").alias("mean_cost"), F.max("list_cost").alias("max_cost"),
+        F.count(F.lit(1)).alias("runs"), F.sum("list_cost").cast("double").alias("total_cost"),
+        F.avg("list_cost").cast("double").alias("mean_cost"),
+        F.max("list_cost").cast("double").alias("max_cost"),
         p90.cast("double").alias("p90_cost"))
     g = g.withColumn("max_minus_p90", F.col("max_cost") - F.col("p90_cost"))
     return top_k(g, k, F.col("runs").desc(), *[F.col(c).asc_nulls_first() for c in key])

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from runscope.operators import cost, logs as lg, pipelines as pl, runs, sparkapp as sa, sql_history as qh
+from runscope.operators import cost, cost_reports as cr, logs as lg, pipelines as pl, runs, sparkapp as sa, sql_history as qh
 from runscope.plans import cost as cost_plans, logs, pipelines, reporting, runs as run_plans, \
     sparkapp, sql_history
 from runscope.sources.tables import Tables
@@ -77,6 +77,8 @@ def test_results_do_not_depend_on_row_order_or_partitions(spark, folder):
         (pl.flow_events, t.pipeline_events),
         (lambda e: pl.dataflow_summary(t.resources, e), t.pipeline_events),
         (lambda h: qh.query_events(h, t.resources, t.workspaces), t.query_history),
+        (lambda u: cr.cost_deviation(u, t.list_prices, t.job_versions), t.billing_usage),
+        (lambda u: cr.failure_leaders(u, t.list_prices, t.job_run_timeline, t.job_versions), t.billing_usage),
     ]
     for job, source in jobs:
         one, many = spread(source)
