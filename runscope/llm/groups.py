@@ -1,13 +1,22 @@
-"""Joining rows to the one row of their group when a few groups hold most rows."""
+"""Groups of rows: stored steps, joins to large groups, and connected components."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runscope.session import fresh_output_dir
+
 HOT_SHARE = 1000
 
 
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it from there, whatever executor is lost later."""
+    path = fresh_output_dir(spark, name) + "/rows"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def join_group(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Inner join of ``rows`` with ``groups`` (one row for each ``key``, ``size`` its row count).
 
@@ -20,3 +29,33 @@ def join_group(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataF
     large = F.broadcast(groups.where(hot))
     small = rows.join(F.broadcast(groups.where(hot).select(key)), key, "left_anti")
     return rows.join(large, key).unionByName(small.join(groups.where(~hot), key))
+
+
+def _to_smallest(spark: SparkSession, pairs: DataFrame) -> DataFrame:
+    """For pairs (u, v): attach m, the smallest of u and all its partners."""
+    low = stored(spark, pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count("*").alias("n")), "smallest")
+    return join_group(pairs, low, "u", "n").select("u", "v", "m")
+
+
+def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """(node, component): the smallest node reachable over ``edges`` (a, b), for every node on an edge.
+
+    Alternates between hanging larger neighbours and smaller ones on a node's
+    smallest neighbour until only stars are left, in a logarithmic number of turns.
+    """
+    edges = stored(spark, edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                   .where("u > v").distinct(), "edges")
+    state = None
+    while True:
+        both = edges.union(edges.select("v", "u"))
+        large = stored(spark, _to_smallest(spark, both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                       .where("u > v").distinct(), "edges")
+        small = _to_smallest(spark, large)
+        edges = stored(spark, small.select(F.col("v").alias("u"), F.col("m").alias("v"))
+                       .union(small.select("u", F.col("m").alias("v"))).where("u > v").distinct(), "edges")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        edges.select("v", "v").distinct())

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.llm import byte_bpe, digest_index, packing, token_counts
+from runscope.llm import byte_bpe, digest_index, ngram_join, packing, token_counts, vector_join
 from runscope.session import fresh_output_dir
 
 
@@ -51,3 +51,13 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = digest_index.DigestIndex(spark, fresh_output_dir(spark, "digest-index"))
     return index.add(documents(spark, tables_dir)).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document: its group of near copies, its number of links and whether it stays."""
+    return ngram_join.near_duplicates(spark, documents(spark, tables_dir))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every embedding: its links to others of its label, its group and whether it stays."""
+    return vector_join.near_vectors(spark, spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
