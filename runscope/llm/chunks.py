@@ -78,3 +78,17 @@ class BoundedCache(dict):
                 self.clear()
             self[key] = value
         return value
+
+
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes sorted by significance, compressed: small, sorted and repeated ones shrink most."""
+    raw = np.ascontiguousarray(numbers)
+    planes = np.ascontiguousarray(raw.view(np.uint8).reshape(-1, raw.dtype.itemsize).T)
+    return len(raw).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def expand(data: bytes, dtype) -> np.ndarray:
+    """The numbers that ``squeeze`` was given."""
+    n, width = int.from_bytes(data[:8], "little"), np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], n * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(dtype).ravel()

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.llm import byte_bpe, digest_index, ngram_join, packing, token_counts, vector_join
+from runscope.llm import backoff_model, byte_bpe, digest_index, ngram_join, packing, token_counts, vector_join
 from runscope.session import fresh_output_dir
 
 
@@ -61,3 +61,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every embedding: its links to others of its label, its group and whether it stays."""
     return vector_join.near_vectors(spark, spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Rows kept from training: a stable share of all ids."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a word model that has not seen a seventh of them."""
+    return backoff_model.scored(spark, documents(spark, tables_dir), _held_out(7, 2))

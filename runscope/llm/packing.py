@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runscope.llm.chunks import BoundedCache, slices
+from runscope.llm.chunks import BoundedCache, expand, slices, squeeze
 from runscope.session import fresh_output_dir, ship_package
 
 ROWS_PER_BUCKET = 50_000
@@ -68,17 +68,6 @@ class WordIds:
         return out
 
 
-def _squeeze(ids: np.ndarray) -> bytes:
-    """Ids as bytes sorted by significance, compressed; most high bytes are zero."""
-    planes = np.ascontiguousarray(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
-def _expand(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, n * 4, codec="zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel()
-
-
 def tokenized(spark: SparkSession, docs: DataFrame, vocabulary_path: str, end_id: int,
               id_col: str, text_col: str, source_col: str) -> DataFrame:
     """Store the ids of every document once, with a number for each row."""
@@ -91,7 +80,7 @@ def tokenized(spark: SparkSession, docs: DataFrame, vocabulary_path: str, end_id
     def encode(texts: pa.Array) -> pa.Array:
         ids = words.value.encode_all(texts)
         return pa.StructArray.from_arrays(
-            [pa.array(map(len, ids), pa.int64(), size=len(ids)), pa.array(map(_squeeze, ids), pa.binary(), size=len(ids))],
+            [pa.array(map(len, ids), pa.int64(), size=len(ids)), pa.array(map(squeeze, ids), pa.binary(), size=len(ids))],
             ["n", "data"])
 
     out = fresh_output_dir(spark, "token-ids") + "/rows"
@@ -178,15 +167,15 @@ def packed(spark: SparkSession, docs: DataFrame, vocabulary_path: str, end_id: i
               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "length", "sequence_id", "offset"))).alias("pieces")))
 
     @F.arrow_udf(T.ArrayType(T.BinaryType()))
-    def cut(data: pa.Array, n: pa.Array, lengths: pa.Array) -> pa.Array:
+    def cut(data: pa.Array, lengths: pa.Array) -> pa.Array:
         out = []
-        for d, size, parts in zip(data, n.to_pylist(), lengths.to_pylist()):
-            ids, ends = memoryview(_expand(d.as_py(), size).tobytes()), np.cumsum([0, *parts]) * 4
+        for d, parts in zip(data, lengths.to_pylist()):
+            ids, ends = memoryview(expand(d.as_py(), "<u4").tobytes()), np.cumsum([0, *parts]) * 4
             out.append([bytes(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])])
         return pa.array(out, pa.list_(pa.binary()))
 
     return (tokens.join(pieces, "row")
-            .select("id", "source", "n", "pieces", cut("data", "n", "pieces.length").alias("ids"))
+            .select("id", "source", "n", "pieces", cut("data", "pieces.length").alias("ids"))
             .select("id", "source", "n", F.explode(F.arrays_zip("pieces", "ids")).alias("p"))
             .select(F.col("id").alias(id_col), "source", F.col("n").alias("doc_tokens"), "p.pieces.start", "p.pieces.length",
                     "p.pieces.sequence_id", "p.pieces.offset", "p.ids"))
