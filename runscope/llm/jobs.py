@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.llm import backoff_model, byte_bpe, digest_index, ngram_join, packing, token_counts, vector_join
+from runscope.llm import backoff_model, byte_bpe, digest_index, ngram_join, packing, quality_rules, secret_findings, token_counts, vector_join
 from runscope.session import fresh_output_dir
 
 
@@ -71,3 +71,25 @@ def _held_out(folds: int, fold: int) -> Column:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a word model that has not seen a seventh of them."""
     return backoff_model.scored(spark, documents(spark, tables_dir), _held_out(7, 2))
+
+
+GOOD_QUALITY = 0.3
+
+
+def fitted_quality_rules(spark: SparkSession, tables_dir: str) -> quality_rules.QualityRules:
+    """Rules learned from the labelled documents, a fifth of all ids held out."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "quality")
+    return quality_rules.fit(spark, documents(spark, tables_dir).select("doc_id", "text").where(~_held_out(5, 0)).join(labels, "doc_id"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, and whether it is good enough to keep."""
+    scored = quality_rules.with_score(documents(spark, tables_dir).select("doc_id", "text"), fitted_quality_rules(spark, tables_dir))
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every secret found in the documents, by document and place, as a digest and its length."""
+    found = secret_findings.secrets(spark, documents(spark, tables_dir))
+    return found.select("doc_id", "word", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score")
