@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.llm import backoff_model, byte_bpe, digest_index, ngram_join, packing, quality_rules, secret_findings, token_counts, vector_join
+from runscope.llm import backoff_model, byte_bpe, digest_index, ngram_join, packing, personal_data, quality_rules, secret_findings, token_counts, vector_join
 from runscope.session import fresh_output_dir
 
 
@@ -93,3 +93,19 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every secret found in the documents, by document and place, as a digest and its length."""
     found = secret_findings.secrets(spark, documents(spark, tables_dir))
     return found.select("doc_id", "word", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score")
+
+
+def _joined(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and places of standard forms, and all spans."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    model = personal_data.fit(spark, docs)
+    found = docs.select("doc_id", personal_data.personal_spans(spark, F.col("text"), model).alias("found"))
+    standard = F.filter("found", lambda s: s["score"] == 1.0)
+    count = lambda kind: F.size(F.filter(standard, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS),
+                        F.sha2(_joined(standard).cast("binary"), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"))
