@@ -158,23 +158,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
         .select("digest", F.struct("first.id", "first.row").alias("node"), "first.bands", "size"), "classes")
 
     # Buckets with two classes or more; of buckets with the same classes the first band's is enough.
-    member = classes.select("node", "size", "bands", F.posexplode("bands").alias("band", "key"))
-    same = [F.sum(F.xxhash64("node", F.lit(k)).cast("decimal(38,0)")) for k in (0, 1)]
-    buckets = (member.groupBy("band", "key").agg(F.count("*").alias("n"), same[0].alias("h0"), same[1].alias("h1"))
-               .where("n > 1").groupBy("n", "h0", "h1").agg(F.min(F.struct("band", "key")).alias("b"))
-               .select("b.band", "b.key", "n"))
-    buckets = stored(spark, buckets.withColumn("bucket", F.concat_ws(":", "band", "key")), "buckets")
-    members = join_group(member.withColumn("bucket", F.concat_ws(":", "band", "key")).drop("band", "key"),
-                         buckets.select("bucket", "band", "n"), "bucket", "n")
+    member = classes.select("node", "size", F.posexplode("bands").alias("band", "bucket"))
+    same = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"h{k}") for k in (0, 1)]
+    buckets = (member.groupBy("bucket").agg(F.min("band").alias("band"), F.count("*").alias("n"), *same)
+               .where("n > 1").groupBy("n", "h0", "h1").agg(F.min(F.struct("band", "bucket")).alias("b"))
+               .select("b.band", "b.bucket", "n"))
+    members = join_group(member.drop("band"), stored(spark, buckets, "buckets"), "bucket", "n")
     # A large bucket is cut into blocks, and each pair of blocks is a task of its own.
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     members = (members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("node", "size", "bands", "band", "block",
+               .select("node", "size", "band", "block",
                        F.concat_ws(":", "bucket", F.least("block", "other"), F.greatest("block", "other")).alias("task")))
-    wanted = members.groupBy("node").agg(F.first("size").alias("size"), F.first("bands").alias("bands"),
-                                         F.collect_list(F.struct("task", "band", "block")).alias("tasks"))
-    tasks = (signed.select("row", "text").join(wanted.withColumn("row", F.col("node.row")), "row")
+    wanted = members.groupBy("node", "size").agg(F.collect_list(F.struct("task", "band", "block")).alias("tasks"))
+    tasks = (signed.select("row", "text", "bands").join(wanted.withColumn("row", F.col("node.row")), "row")
              .select("node", "size", "text", "bands", F.explode("tasks").alias("t"))
              .select("t.task", "t.band", "t.block", "node", "size", "text", "bands"))
 
