@@ -1,6 +1,6 @@
 """A Katz back-off language model over words, trained and evaluated block by block.
 
-A block holds some tens of megabytes of text as word numbers. It asks tables that are
+A block holds some megabytes of text as word numbers. It asks tables that are
 partitioned by key for the totals of its distinct n-grams and contexts, each key once,
 and gets numbers back in the order of its questions. What crosses the network is thus one
 short key for each distinct n-gram of a block, and no frequent word gathers in one task.
@@ -27,12 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runscope.llm.chunks import expand, slices, squeeze
-from runscope.llm.groups import stored
+from runscope.llm.groups import bucketed, stored
 from runscope.session import ship_package
 
 MAX_DISCOUNTED = 5
-BLOCK_BYTES = 32 << 20
-TOKENS_PER_PART = 2_000_000
+BLOCK_BYTES = 12 << 20
+BUCKET_BYTES = 24 << 20
+BYTES_PER_PART = 12 << 20
 END, BEGIN = np.uint64(1), np.uint64(2)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,8 +70,8 @@ class Block:
         return self.contexts[k - 1]
 
 
-def blocks(spark: SparkSession, docs: DataFrame, held_out: Column, id_col: str, text_col: str) -> DataFrame:
-    """Store the texts as blocks of word numbers."""
+def blocks(spark: SparkSession, docs: DataFrame, held_out: Column, id_col: str, text_col: str, buckets: int) -> DataFrame:
+    """Store the texts as blocks of word numbers, which then stay where they are."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
         made, waiting, size = 0, [], 0
@@ -108,8 +109,8 @@ def blocks(spark: SparkSession, docs: DataFrame, held_out: Column, id_col: str,
 
     wanted = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     kind = dict(wanted.dtypes)["id"]
-    return stored(spark, wanted.mapInArrow(
-        cut, f"block long, ids array<{kind}>, held_out binary, sizes binary, words binary, codes binary"), "word-blocks")
+    return bucketed(spark, wanted.mapInArrow(
+        cut, f"block long, ids array<{kind}>, held_out binary, sizes binary, words binary, codes binary"), "word-blocks", "block", buckets)
 
 
 def _asked(block: int, keys: np.ndarray, values: list[np.ndarray], parts: int) -> pa.RecordBatch:
@@ -234,9 +235,9 @@ def scored(spark: SparkSession, docs: DataFrame, held_out: Column, order: int =
     under the model). With no training rows every token is the unknown outcome.
     """
     ship_package(spark)
-    texts = blocks(spark, docs, held_out, id_col, text_col)
-    tokens = docs.select(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0] // 6
-    parts, model = max(64, tokens // TOKENS_PER_PART), Model()
+    size = docs.select(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
+    texts = blocks(spark, docs, held_out, id_col, text_col, size // BUCKET_BYTES + 16)
+    parts, model = size // BYTES_PER_PART + 64, Model()
 
     def ask_counts(k: int):
         def ask(batches):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def bucketed(spark: SparkSession, df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Like ``stored``, but laid out by ``key``, so that later joins on it need not move these rows."""
+    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    (df.write.bucketBy(buckets, key).option("path", fresh_output_dir(spark, name) + "/rows").saveAsTable(table))
+    return spark.table(table)
+
+
 def join_group(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Inner join of ``rows`` with ``groups`` (one row for each ``key``, ``size`` its row count).
 
