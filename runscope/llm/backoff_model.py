@@ -31,7 +31,7 @@ from runscope.llm.groups import bucketed, stored
 from runscope.session import ship_package
 
 MAX_DISCOUNTED = 5
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 BUCKET_BYTES = 24 << 20
 BYTES_PER_PART = 12 << 20
 END, BEGIN = np.uint64(1), np.uint64(2)
@@ -214,6 +214,12 @@ def _probabilities(block: Block, order: int, model: Model, answers: dict[int, li
                     weight * _probabilities(block, order - 1, model, answers))
 
 
+def _released(table: pa.Table) -> pa.Table:
+    """Give unused memory back: a Python worker lives on for the next block."""
+    pa.default_memory_pool().release_unused()
+    return table
+
+
 def _answers(table: pa.Table) -> dict[int, list[np.ndarray]]:
     """Answers by kind (order of an n-gram; of a context, negative), joined over the parts."""
     out: dict[int, list[np.ndarray]] = {}
@@ -257,7 +263,7 @@ def scored(spark: SparkSession, docs: DataFrame, held_out: Column, order: int =
             below = _probabilities(block, k - 1, model, answers)[at[mine]]
             contexts, where = np.unique(block.context(k), return_inverse=True)
             sums = [np.bincount(where[at[mine]], v, len(contexts)) for v in (counts[mine], model.kept(k, counts[mine]), below)]
-            return pa.Table.from_batches([_asked(row["block"], contexts, sums, parts)])
+            return _released(pa.Table.from_batches([_asked(row["block"], contexts, sums, parts)]))
         return ask
 
     known = None
@@ -276,13 +282,13 @@ def scored(spark: SparkSession, docs: DataFrame, held_out: Column, order: int =
         counts = answers[1][0][place]
         per_text = lambda values: np.add.reduceat(values, block.first)
         n = len(row["ids"])
-        return pa.Table.from_arrays([
+        return _released(pa.Table.from_arrays([
             pa.array(row["ids"], left.schema.field("ids").type.value_type), pa.array(expand(row["held_out"], np.bool_)),
             pa.array(block.sizes), pa.array(per_text((counts > 0).astype(np.int64))),
             pa.array(np.full(n, model.tokens)), pa.array(np.full(n, model.words)),
             pa.array(per_text(np.log10((counts + 1) / (model.tokens + model.words + 1)))),
             pa.array(per_text(np.log10(_probabilities(block, order, model, answers))))],
-            ["id", "held_out", "n_tokens", "n_known", "train_tokens", "train_words", "base_score", "score"])
+            ["id", "held_out", "n_tokens", "n_known", "train_tokens", "train_words", "base_score", "score"]))
 
     kind = dict(docs.dtypes)[id_col]
     return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(

@@ -36,9 +36,10 @@ _STRICT = {
 }
 # Other written forms, found generously.
 _WIDE = {
-    "email": re.compile(r"(?i)(?<![\w.+-])[\w.+-]{1,64} ?(?:@|[\[(] ?at ?[\])]| at ) ?[\w-]{1,63}(?: ?(?:\.|[\[(] ?dot ?[\])]| dot ) ?[\w-]{2,63}){1,4}"),
+    "email": re.compile(r"(?i)(?<![\w.+-])[\w.+-]{1,64}(?:@| ?[\[(] ?at ?[\])] ?| at )[\w-]{1,63}"
+                        r"(?:(?:\.| ?[\[(] ?dot ?[\])] ?| dot )[\w-]{2,63}){1,4}"),
     "ip": re.compile(r"(?<![\w.])[0-9]{1,3}(?: ?(?:\[\.\]|\(\.\)|\[dot\]|\(dot\)) ?[0-9]{1,3}){3}(?![\w.])"),
-    "card": re.compile(r"(?<![\w.])[0-9]{4}(?:[./_ -]{1,2}[0-9]{2,6}){2,4}(?![\w.])"),
+    "card": re.compile(r"(?<![\w.])(?=(?:[^0-9]{0,2}[0-9]){13,19}(?![\w.]))[0-9]{4}(?:[./_ -]{1,2}[0-9]{3,6}){2,4}(?![\w.])"),
     "phone": re.compile(r"(?<![\w.+])(?:00 ?[0-9]{1,3}[ ./-]?)?\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,4}){1,4}(?![\w])"),
 }
 _WORTH_A_LOOK = r"[0-9@]|(?i:[\[(] ?at ?[\])]|\bdot\b)"
@@ -173,8 +174,10 @@ def fit(spark: SparkSession, texts: DataFrame, text_col: str = "text", id_col: s
             for kind, start, end, _ in strict_spans(part):
                 for form, label in zip(other_forms(kind, part[start:end], pick), (1.0, 0.0)):
                     changed = part[:start] + form + part[end:]
-                    examples += [(label, kind, features(kind, changed, *m.span())) for m in _WIDE[kind].finditer(changed)
-                                 if m.start() <= start and m.end() >= start + len(form)]
+                    stop = start + len(form)
+                    # What another kind's generator makes of this form is wrong, whatever the form is.
+                    examples += [(label * (k == kind and m.start() <= start and m.end() >= stop), k, features(k, changed, *m.span()))
+                                 for k, wide in _WIDE.items() for m in wide.finditer(changed) if m.start() < stop and m.end() > start]
     never = dict.fromkeys(KINDS, 2.0)
     pick.shuffle(examples)
     kept, held = examples[len(examples) // 4:], examples[:len(examples) // 4]
