@@ -227,7 +227,7 @@ def terminal_attempt_costs(m: DataFrame, run_key: list[str],
 
     Rows are ordered by usage end, period end, period start, result state and
     record id (NULLs first), ties broken by the rows' other values; a row is
-    terminal when it has a result state.
+    terminal when it has a result state. A row without a price costs nothing.
     So that one big run is not one window in one task, the rows are cut into
     chunks of usage end time. Within a chunk, costs are summed cumulatively.
     A chunk's first terminal row also takes the cost left open before the
@@ -241,10 +241,10 @@ def terminal_attempt_costs(m: DataFrame, run_key: list[str],
     in_chunk = Window.partitionBy(*run_key, "_chunk").orderBy(*order)
     terminal = F.col("result_state").isNotNull()
     rows = m.withColumn("_chunk", chunk).withColumn(
-        "_running", F.sum("list_cost").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+        "_running", _or_zero(F.sum("list_cost").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
     ).withColumn("_n", F.row_number().over(in_chunk))
     summary = rows.groupBy(*run_key, "_chunk").agg(
-        F.sum("list_cost").alias("_total"),
+        _or_zero(F.sum("list_cost")).alias("_total"),
         F.count_if(terminal).alias("_terminals"),
         F.max_by(F.when(terminal, F.col("_running")), F.when(terminal, F.col("_n"))).alias("_at_last_terminal"))
     by_chunk = Window.partitionBy(*run_key).orderBy("_chunk")
@@ -267,6 +267,11 @@ def terminal_attempt_costs(m: DataFrame, run_key: list[str],
                            .otherwise(_exact("_running") - prev))
 
 
+def _or_zero(total: Column) -> Column:
+    """A sum of costs, 0 while none of its rows has a price."""
+    return F.coalesce(total, F.lit(0).cast("decimal(38,12)"))
+
+
 def _exact(name: str) -> Column:
     """A cost narrowed to DECIMAL(37,12), so that a sum or difference of two
     stays exact at twelve decimals instead of losing a digit of scale."""

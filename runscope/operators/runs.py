@@ -25,7 +25,7 @@ def read_job_runs(runs: DataFrame, since=None) -> DataFrame:
 def _terminated_before(state, end_ms, lo) -> F.Column:
     if lo is None:
         return F.lit(False)
-    return (state == "TERMINATED") & (ms_time(end_ms) < F.lit(lo).cast("timestamp"))
+    return F.coalesce((state == "TERMINATED") & (ms_time(end_ms) < F.lit(lo).cast("timestamp")), F.lit(False))
 
 
 def job_run_events(runs: DataFrame, lo=None, hi=None) -> DataFrame:
@@ -64,7 +64,7 @@ def job_run_events(runs: DataFrame, lo=None, hi=None) -> DataFrame:
         "cluster_id", "observed_at")
 
 
-def task_run_events(runs: DataFrame, lo=None, hi=None) -> DataFrame:
+def task_run_events(runs: DataFrame, lo=None, hi=None, with_observed_at: bool = False) -> DataFrame:
     """Task-run start and complete events, each transition once, window [lo, hi)."""
     r = runs.where(~_terminated_before(F.col("status.state"), F.col("end_time"), lo)).select(
         "workspace_id", "job_id", "run_id", "run_name", "observed_at",
@@ -93,7 +93,7 @@ def task_run_events(runs: DataFrame, lo=None, hi=None) -> DataFrame:
         F.when(done, F.col("_end")).alias("end_time"),
         F.when(done, F.col("_code")).alias("termination_code"),
         F.when(done, F.col("_queue")).alias("queue_duration"),
-        F.when(done, F.col("_duration")).alias("duration"), "cluster_id")
+        F.when(done, F.col("_duration")).alias("duration"), "cluster_id", *(["observed_at"] if with_observed_at else []))
 
 
 def job_run_summary(runs: DataFrame) -> DataFrame:

@@ -52,10 +52,10 @@ def run_daily_cost_refresh(spark: SparkSession, tables_dir: str, out_dir: str, d
     checked = usage.withColumn("reject_reason", usage_reject_reason())
     rejects = checked.where(F.col("reject_reason").isNotNull())
     good = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    sinks.overwrite_partitions(rejects, f"{out_dir}/rejects/usage", "usage_date")
-    sinks.overwrite_partitions(
+    sinks.replace_partition(rejects, f"{out_dir}/rejects/usage", usage_date=day)
+    sinks.replace_partition(
         cost.usage_events(good, t.job_versions, t.workspaces, t.resources, None, include_identity),
-        f"{out_dir}/usage_events", "usage_date")
+        f"{out_dir}/usage_events", usage_date=day)
     sinks.replace_table(cost.price_lookup(t.list_prices), f"{out_dir}/price_lookup")
     builders = {
         "jobs_cost_list_cost_per_job_run": lambda: cost.cost_per_job_run(
@@ -71,7 +71,7 @@ def run_daily_cost_refresh(spark: SparkSession, tables_dir: str, out_dir: str, d
     for query_id in (enabled or list(builders)):
         try:
             result = cost.tag_cost_result(builders[query_id](), query_id, day)
-            sinks.overwrite_partitions(result, f"{out_dir}/job_cost", "day", "query_id")
+            sinks.replace_partition(result, f"{out_dir}/job_cost", day=day, query_id=query_id)
             status[query_id] = True
         except Exception:
             log.exception("cost query %s failed for %s", query_id, day)
@@ -82,9 +82,14 @@ def run_daily_cost_refresh(spark: SparkSession, tables_dir: str, out_dir: str, d
 
 def daily_cost_refresh(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY,
                        out_dir: str | None = None, include_identity: bool = True) -> DataFrame:
-    """Run the daily refresh and return the day's stored job-cost rows."""
+    """Run the daily refresh and return the day's stored job-cost rows.
+
+    Raises after all queries have run if one of them failed.
+    """
     out = out_dir or fresh_output_dir(spark, "daily_cost_refresh")
-    run_daily_cost_refresh(spark, tables_dir, out, day, include_identity)
+    status = run_daily_cost_refresh(spark, tables_dir, out, day, include_identity)
+    if failed := [query_id for query_id, done in status.items() if not done]:
+        raise RuntimeError(f"cost queries failed for {day}: {', '.join(failed)}")
     stored = spark.read.parquet(f"{out}/job_cost")
     names = [n for n, _ in cost.JOB_COST_COLUMNS]
     return stored.where(F.col("day") == F.lit(str(day)).cast("date")).select(

@@ -56,6 +56,12 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def replace_partition(df: DataFrame, path: str, **values) -> None:
+    """Replace one partition of the table at ``path``; an empty ``df`` leaves it empty."""
+    folder = "/".join(f"{k}={v}" for k, v in values.items())
+    df.drop(*values).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace only the partitions present in ``df``; other partitions stay."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \

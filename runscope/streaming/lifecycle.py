@@ -1,39 +1,35 @@
 """Continuous lifecycle events of workflow runs and Spark applications.
 
 Each micro-batch of snapshots goes through the batch operator, which keeps
-the earliest snapshot of each transition within the batch; the sink then
-appends only transitions it has not stored yet. A transition shown only by
-snapshots observed more than ``delay`` after it happened is forgotten.
+the earliest snapshot of each transition within the batch; the sink appends
+transitions it has not stored yet, or has stored only from a later snapshot.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runscope.functions.times import bucket_seconds
 from runscope.operators import runs, sparkapp
-from runscope.streaming.common import BatchFolderSink, EmitOnceSink, read_stream, run_until_caught_up
+from runscope.streaming.common import BatchFolderSink, SettlingSink, read_stream, run_until_caught_up
 
 RUN_STREAM_COLUMNS = ("workspace_id", "run_id", "event", "event_time", "job_id", "state", "duration",
                       "observed_at")
-
-
-def _recent(df: DataFrame, delay) -> DataFrame:
-    secs = bucket_seconds(delay)
-    return df.where(F.col("event_time") >= F.col("observed_at") - F.make_dt_interval(secs=F.lit(secs)))
+RUN_KEY = ["workspace_id", "run_id", "event", "event_time"]
+TASK_KEY = ["workspace_id", "task_run_id", "event", "event_time"]
 
 
 def job_run_event_sinks(out_dir: str, delay="7 days"):
     """The run sink and the task-run sink, as foreachBatch functions."""
     days = max(1, bucket_seconds(delay) // 86400)
-    run_sink = EmitOnceSink(f"{out_dir}/job_run_events", ["workspace_id", "run_id", "event", "event_time"],
-                            "event_time", lambda b: runs.job_run_events(b), lookback_days=days)
-    task_sink = EmitOnceSink(f"{out_dir}/task_run_events",
-                             ["workspace_id", "task_run_id", "event", "event_time"], "event_time",
-                             lambda b: runs.task_run_events(b), lookback_days=days)
+    run_sink = SettlingSink(f"{out_dir}/job_run_events", RUN_KEY, "event_time", runs.job_run_events,
+                            lookback_days=days, order="observed_at")
+    task_sink = SettlingSink(f"{out_dir}/task_run_events", TASK_KEY, "event_time",
+                             partial(runs.task_run_events, with_observed_at=True), lookback_days=days, order="observed_at")
 
     def both(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -89,7 +85,7 @@ def spark_lifecycle_rows(polls: DataFrame) -> DataFrame:
 
 def spark_lifecycle_sink(out_dir: str, delay="7 days"):
     days = max(1, bucket_seconds(delay) // 86400)
-    return EmitOnceSink(f"{out_dir}/spark_lifecycle",
+    return SettlingSink(f"{out_dir}/spark_lifecycle",
                         ["app_id", "entity", "stage_id", "entity_id", "attempt_id", "event"],
                         "event_time", spark_lifecycle_rows, lookback_days=days)
 

@@ -25,7 +25,7 @@ def usage(rid, start, end, qty="1", job="j1", run="r1", sku="PREMIUM_JOBS_COMPUT
 def price(start, end, value, currency="USD"):
     return {"account_id": "a", "sku_name": "PREMIUM_JOBS_COMPUTE", "cloud": "AWS", "currency_code": currency,
             "usage_unit": "DBU", "price_start_time": start, "price_end_time": end,
-            "pricing": {"default": Decimal(value)}}
+            "pricing": {"default": Decimal(value) if value else None}}
 
 
 def prices(spark):
@@ -114,12 +114,14 @@ def nulls_first_order(r):
         r.usage_end_time, r.period_end_time, r.period_start_time, r.result_state, r.record_id))
 
 
-def test_attempt_cost_carries_open_cost_across_chunks(spark):
+@pytest.mark.parametrize("first_price", ["1", None])
+def test_attempt_cost_carries_open_cost_across_chunks(spark, first_price):
     u = frame(spark, "billing_usage", [
         usage("a", t(1), t(2), "2"), usage("b", t(2), t(3), "3"), usage("c", t(3), t(4), "4"),
         usage("d", t(4), t(5), "5"), usage("e", t(5), t(6), "6"), usage("f", t(6), t(7), "7"),
         usage("g", t(7), t(8), "8")])
-    one_price = frame(spark, "list_prices", [price(t(0), None, "1")])
+    # Without a first price, nothing up to the first terminal row costs anything.
+    one_price = frame(spark, "list_prices", [price(t(0), t(3), first_price), price(t(3), None, "1")])
     tl = timeline(spark, [("j1", "r1", t(1), t(1, 30), "FAILED"), ("j1", "r1", t(2), t(4, 30), None),
                           ("j1", "r1", t(5), t(5, 30), "FAILED"), ("j1", "r1", t(6), t(6, 30), "FAILED"),
                           ("j1", "r1", t(6, 40), t(6, 50), "SUCCEEDED")])
@@ -127,7 +129,7 @@ def test_attempt_cost_carries_open_cost_across_chunks(spark):
     assert sum(1 for r in matched if r.result_state) >= 4
     want, open_cost = [], 0
     for r in sorted(matched, key=nulls_first_order):
-        open_cost += r.list_cost
+        open_cost += r.list_cost or 0
         if r.result_state is not None:
             want.append((r.record_id, r.period_end_time, float(open_cost)))
             open_cost = 0

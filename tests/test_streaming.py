@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from runscope.operators import pipelines as pl
 from runscope.operators import runs
 from runscope.operators import sql_history as qh
-from runscope.streaming import lifecycle, pipelines, sql_history
+from runscope.streaming import lifecycle, logs, pipelines, sql_history
+from runscope.streaming.common import settled
 from tests.conftest import data_root
 
 
@@ -36,28 +37,30 @@ def out():
     return tempfile.mkdtemp(prefix="run-stream-")
 
 
-def test_run_events_survive_restarts(spark, out):
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_run_events_survive_restarts(spark, out, order):
     folder, schema, src, land = land_in_parts(spark, "job_runs", "observed_at")
     source = folder
-    for i in range(2):
+    for i in order:
         land(i)
         lifecycle.stream_job_run_events(spark, source, schema, out, f"{out}/cp")
     lifecycle.stream_job_run_events(spark, source, schema, out, f"{out}/cp")
-    got = spark.read.parquet(f"{out}/job_run_events").select(*lifecycle.RUN_STREAM_COLUMNS)
+    got = settled(spark.read.parquet(f"{out}/job_run_events"), lifecycle.RUN_KEY, "observed_at").select(*lifecycle.RUN_STREAM_COLUMNS)
     same(got, runs.job_run_events(src).select(*lifecycle.RUN_STREAM_COLUMNS))
-    tasks = spark.read.parquet(f"{out}/task_run_events").drop("batch", "event_date")
+    tasks = settled(spark.read.parquet(f"{out}/task_run_events"), lifecycle.TASK_KEY, "observed_at").drop("observed_at")
     same(tasks, runs.task_run_events(src).select(*tasks.columns))
 
 
-def test_query_events_survive_restarts(spark, out):
-    folder, schema, src, land = land_in_parts(spark, "query_history", "query_start_time_ms")
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_query_events_survive_restarts(spark, out, order):
+    folder, schema, src, land = land_in_parts(spark, "query_history", "query_end_time_ms")
     res = spark.read.parquet(str(data_root() / "sf0.001" / "resources.parquet"))
     ws = spark.read.parquet(str(data_root() / "sf0.001" / "workspaces.parquet"))
-    for i in range(2):
+    for i in order:
         land(i)
         sql_history.stream_query_events(spark, folder, schema, res, ws, out, f"{out}/cp")
     cols = ["workspace_id", "id", "status", "end_time", "duration", "query"]
-    got = spark.read.parquet(f"{out}/query_events").select(*cols)
+    got = settled(spark.read.parquet(f"{out}/query_events"), sql_history.QUERY_KEY, "end_time", latest=True).select(*cols)
     same(got, qh.query_events(src, res, ws).select(*cols))
 
 
@@ -118,3 +121,15 @@ def test_summary_sink_rerun_batch_counts_once(spark, out):
     assert rows[1].running_pipeline_count == 1 and rows[1].running_update_count == 0
     assert rows[1].running_flow_count == 1 and rows[1].queued_flow_count == 0
     assert rows[2].running_flow_count == 0
+
+
+def test_an_old_pipeline_event_that_lands_last_is_stored_once(spark, out):
+    folder, schema, src, land = land_in_parts(spark, "pipeline_events", F.col("timestamp").desc(), parts=3)
+    lines = spark.read.parquet(str(data_root() / "sf0.001" / "log_lines.parquet")).limit(0)
+    tables = [spark.read.parquet(str(data_root() / "sf0.001" / f"{n}.parquet")) for n in ("host_samples", "resources")]
+    no_lines = tempfile.mkdtemp(prefix="run-landing-")
+    for i in (0, 1, 2, 2):
+        land(i)
+        logs.stream_logs(spark, no_lines, lines.schema, folder, schema, *tables, out, f"{out}/cp")
+    got = settled(spark.read.parquet(f"{out}/pipeline_logs"), ["event_id"])
+    same(got.select("event_id"), logs.pipeline_log_records(src).select("event_id"))
