@@ -33,7 +33,7 @@ def spark_time(c) -> Column:
     c = _col(c)
     return F.when(
         c.rlike(SPARK_TIME_FORM),
-        F.try_to_timestamp(F.substring(c, 1, 23), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS")),
+        F.try_to_timestamp(F.concat(F.substring(c, 1, 23), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")),
     )
 
 
@@ -94,4 +94,9 @@ def millis_between(start, end) -> Column:
 def day_start(day) -> Column:
     """Midnight UTC of a DATE (column or 'YYYY-MM-DD' text) as a timestamp."""
     d = F.to_date(F.lit(day)) if isinstance(day, str) else _col(day)
-    return d.cast("timestamp")
+    return F.timestamp_seconds(F.unix_date(d).cast("long") * 86400)
+
+
+def utc_date(c) -> Column:
+    """The UTC date of a time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / F.lit(86400)).cast("int"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from runscope.functions.maps import overlay_tags
 from runscope.functions.text import https, url_host
-from runscope.functions.times import day_start, epoch_ms, whole_seconds_between
+from runscope.functions.times import bucket_start, day_start, epoch_ms, whole_seconds_between
 from runscope.operators.joins import bounded_broadcast
 
 JOB_SKU_MARK = "JOBS"
@@ -185,9 +185,9 @@ def _timeline_match(u: DataFrame, timeline: DataFrame) -> DataFrame:
     cond = (
         (F.col("workspace_id") == F.col("_t_ws")) & (F.col("job_id") == F.col("_t_job"))
         & (F.col("run_id") == F.col("_t_run"))
-        & (F.date_trunc("hour", F.col("period_start_time")) <= F.col("usage_start_time"))
+        & (bucket_start("period_start_time", "1 hour") <= F.col("usage_start_time"))
         & (F.col("usage_start_time")
-           < F.date_trunc("hour", F.col("period_end_time")) + F.expr("INTERVAL 1 HOUR"))
+           < bucket_start("period_end_time", "1 hour") + F.expr("INTERVAL 1 HOUR"))
     )
     return u.join(t, cond, "inner").drop("_t_ws", "_t_job", "_t_run")
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runscope.functions.times import day_start, whole_seconds_between
+from runscope.functions.times import day_start, utc_date, whole_seconds_between
 from runscope.operators.cost import (
     ATTEMPT_CHUNK_SECONDS, FAILED_STATES, _earliest, _timeline_match, is_job_sku, job_names, price_usage, terminal_attempt_costs,
     prices_for_join, resource_names, usage_in_period, workspace_names,
@@ -188,7 +188,7 @@ def failure_cost_daily(usage: DataFrame, prices: DataFrame, timeline: DataFrame,
         F.col("result_state").isNotNull()
         & (F.col("period_end_time") >= day_start(F.lit(lo)))
         & (F.col("period_end_time") < day_start(F.lit(hi))))
-    counts = terminal.groupBy(F.to_date("period_end_time").alias("day"), "workspace_id", "job_id").agg(
+    counts = terminal.groupBy(utc_date("period_end_time").alias("day"), "workspace_id", "job_id").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("result_state").isin(*FAILED_STATES)).alias("failures"),
         F.max("period_end_time").alias("last_seen_date"))
@@ -347,7 +347,7 @@ def weekly_workspace_spend(usage: DataFrame, prices: DataFrame, workspaces: Data
     current = _in(d, cur_lo, cur_hi)
     series = F.when(current, F.lit("current")).otherwise(F.lit("previous"))
     moved = F.when(current, d).otherwise(F.date_add(d, 182))
-    per_ws = v.groupBy(series.alias("series"), F.date_trunc("week", moved).cast("date").alias("week_start"),
+    per_ws = v.groupBy(series.alias("series"), F.trunc(moved, "week").alias("week_start"),
                        "workspace_id").agg(F.sum("list_cost").alias("cost"))
     named = per_ws.join(workspace_names(workspaces), ["workspace_id"], "left")
     g = named.groupBy("series", "week_start", "workspace_name").agg(F.sum("cost").alias("cost"))

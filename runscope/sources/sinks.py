@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runscope.functions.maps import RESERVED_TAG_KEYS
+from runscope.functions.times import utc_date
 
 EVENT_STORE_SCHEMA = "timestamp BIGINT, attributes STRING, type STRING, date DATE"
 
@@ -35,7 +36,7 @@ def as_events(df: DataFrame, event_type: str, time_col: str = "event_time",
     t = F.col(time_col)
     return df.select(
         F.lit(event_type).alias("type"), F.unix_millis(t).alias("timestamp"),
-        F.to_date(t).alias("date"),
+        utc_date(t).alias("date"),
         F.to_json(F.struct(*attrs), {"ignoreNullFields": "true"}).alias("attributes"))
 
 
