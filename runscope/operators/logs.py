@@ -24,6 +24,12 @@ SPARK_EVENTLOG = r"/driver/eventlogs/[^/]+/eventlog$"
 EXECUTOR_LOG = r"/spark/work/(app-[^/]+)/([^/]+)/(stdout|stderr)$"
 INIT_SCRIPT_LOG = r"/init_scripts/([^/]+)\.(stdout|stderr)\.log$"
 
+# The path of each type that the path alone decides.
+TYPE_PATHS = {
+    "driver-stdout": DRIVER_STDOUT, "driver-stderr": DRIVER_STDERR, "driver-log4j": DRIVER_LOG4J,
+    "spark-eventlog": SPARK_EVENTLOG, "executor-stdout": EXECUTOR_LOG, "executor-stderr": EXECUTOR_LOG,
+}
+
 # Line formats.
 STDOUT_LINE = r"(?s)^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{4}):\s+(.*)$"
 STDERR_LINE = r"(?s)^[A-Za-z]{3} +([A-Za-z]{3}) +(\d{1,2}) +(\d{2}:\d{2}:\d{2}) +(\d{4})\s+(.*)$"
@@ -69,9 +75,20 @@ def latest_host_attributes(host_samples: DataFrame) -> DataFrame:
         F.col("hostname").alias("_host"), "_h.*")
 
 
+def of_type(classified: DataFrame, log_type: str) -> DataFrame:
+    """Classified lines of one type.
+
+    The type of some files depends on their host, so the path is tested too: that
+    test reaches the scan, and other files' text is never joined with the hosts.
+    """
+    rows = classified.where(F.col("log_type") == log_type)
+    path = TYPE_PATHS.get(log_type, INIT_SCRIPT_LOG if "-init-script-" in log_type else None)
+    return rows.where(F.col("file_path").rlike(path)) if path else rows
+
+
 def classify_logs(lines: DataFrame, host_samples: DataFrame, resources: DataFrame) -> DataFrame:
     """Each line with one of ten log types and its cluster, node and path context."""
-    hosts = latest_host_attributes(host_samples)
+    hosts = bounded_broadcast(latest_host_attributes(host_samples))
     clusters = bounded_broadcast(resources.where(F.col("resource_type") == "cluster").select(
         F.col("resource_id").alias("_cid"), F.col("name").alias("cluster_name"),
         F.col("workspace_id").alias("workspace_id")))
@@ -101,10 +118,10 @@ def _parsed_parts(line: Column, log_type: Column) -> tuple[Column, Column, Colum
     """(log_time, level, message) of a line by its log type; NULL parts when unmatched."""
     so_t = F.try_to_timestamp(F.regexp_extract(line, STDOUT_LINE, 1), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSZ"))
     so_ok = line.rlike(STDOUT_LINE) & so_t.isNotNull()
-    se_text = F.concat_ws(" ", *[F.regexp_extract(line, STDERR_LINE, i) for i in (1, 2, 3, 4)])
-    se_t = F.try_to_timestamp(se_text, F.lit("MMM d HH:mm:ss yyyy"))
+    se_text = F.concat_ws(" ", *[F.regexp_extract(line, STDERR_LINE, i) for i in (1, 2, 3, 4)], F.lit("Z"))
+    se_t = F.try_to_timestamp(se_text, F.lit("MMM d HH:mm:ss yyyy X"))
     se_ok = line.rlike(STDERR_LINE) & se_t.isNotNull()
-    l4_t = F.try_to_timestamp(F.regexp_extract(line, LOG4J_LINE, 1), F.lit("yy/MM/dd HH:mm:ss"))
+    l4_t = F.try_to_timestamp(F.concat(F.regexp_extract(line, LOG4J_LINE, 1), F.lit(" Z")), F.lit("yy/MM/dd HH:mm:ss X"))
     l4_ok = line.rlike(LOG4J_LINE) & l4_t.isNotNull()
     is_so = log_type.isin("driver-stdout", "executor-stdout") & so_ok
     is_se = (log_type == "driver-stderr") & se_ok
@@ -137,7 +154,7 @@ def multiline_records(classified: DataFrame, chunk_lines: int = RECORD_CHUNK_LIN
     than one chunk, so one very large file is spread over many tasks.
     """
     file_key = ["hostname", "file_path"]
-    lines = classified.where(F.col("log_type") == "driver-log4j").select(*file_key, "line_no", "line") \
+    lines = of_type(classified, "driver-log4j").select(*file_key, "line_no", "line") \
         .distinct().withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
     key = F.struct("line_no", "line")
     lines = lines.withColumn("_start", F.col("line").rlike(LOG4J_RECORD_START))
@@ -182,7 +199,7 @@ def spark_eventlog_fields(classified: DataFrame) -> DataFrame:
     A value of another JSON type than expected is NULL, as is every field of a
     line that is not a JSON object.
     """
-    e = classified.where(F.col("log_type") == "spark-eventlog")
+    e = of_type(classified, "spark-eventlog")
     v = F.try_parse_json("line")
     obj = F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
     e = e.withColumn("_v", obj)
@@ -195,7 +212,7 @@ def spark_eventlog_fields(classified: DataFrame) -> DataFrame:
 
 
 def log_listing(parsed: DataFrame, log_type: str = "driver-log4j", k: int = 1000) -> DataFrame:
-    rows = parsed.where(F.col("log_type") == log_type)
+    rows = of_type(parsed, log_type)
     return rows.orderBy(F.col("log_time").desc_nulls_last(), "hostname", "file_path", "line_no",
                         "message").limit(k).select(
         "log_time", "workspace_id", "cluster_id", "cluster_name", "hostname", "app_id", "file_path",

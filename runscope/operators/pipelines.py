@@ -361,14 +361,16 @@ def in_flight_updates(upd_events: DataFrame) -> DataFrame:
         *UPDATE_KEY[:2], "pipeline_name", "update_id", "creation_time")
 
 
-def recent_update_activity(upd_events: DataFrame, workspaces: DataFrame, k: int = 100) -> DataFrame:
+def recent_update_activity(events: DataFrame, workspaces: DataFrame, k: int = 100, by_flow: bool = False) -> DataFrame:
+    """The k updates completed last, with a link or, from flow events, the k flows completed last."""
     from runscope.operators.cost import workspace_names
-    done = upd_events.where(F.col("event") == "complete")
-    top = done.orderBy(F.col("completion_time").desc(), *UPDATE_KEY).limit(k)
+    flow = ["flow_name"] if by_flow else []
+    done = events.where(F.col("event") == "complete")
+    top = done.orderBy(F.col("completion_time").desc(), *UPDATE_KEY, *flow).limit(k)
     j = top.join(workspace_names(workspaces), ["workspace_id"], "left")
     link = F.concat(F.col("workspace_url"), F.lit("/pipelines/"), F.col("pipeline_id"),
                     F.lit("/updates/"), F.col("update_id"))
-    return j.select("workspace_id", "pipeline_id", "pipeline_name", "update_id",
+    return j.select("workspace_id", "pipeline_id", "pipeline_name", "update_id", *flow,
                     cut("update_id", 6).alias("short_update_id"), "status", "completion_time",
                     "duration", link.alias("link"))
 

@@ -447,13 +447,18 @@ def spark_status_counts(events: DataFrame, by_stage: bool = False) -> DataFrame:
         F.count(F.lit(1)).alias("completed"))
 
 
-def spark_child_counts(job_events: DataFrame) -> DataFrame:
-    counts = ["completed_stage_count", "skipped_stage_count", "failed_stage_count",
-              "completed_task_count", "skipped_task_count", "failed_task_count", "killed_task_count"]
-    done = job_events.where(F.col("event") == "complete")
-    return done.groupBy("app_name", "submission_time", "job_id").agg(
+def spark_child_counts(events: DataFrame, by_stage: bool = False) -> DataFrame:
+    """Stages and tasks of each completed job or, from stage events, tasks of each stage attempt."""
+    if by_stage:
+        keys, counts = ["stage_id", "attempt_id"], ["task_count", "completed_task_count", "failed_task_count", "killed_task_count"]
+    else:
+        keys = ["job_id"]
+        counts = ["completed_stage_count", "skipped_stage_count", "failed_stage_count",
+                  "completed_task_count", "skipped_task_count", "failed_task_count", "killed_task_count"]
+    done = events.where(F.col("event") == "complete")
+    return done.groupBy("app_name", "submission_time", *keys).agg(
         F.max_by(F.struct(*counts), F.struct("event_time", "app_id")).alias("_v")).select(
-        "app_name", "submission_time", "job_id", *[f"_v.{c}" for c in counts])
+        "app_name", "submission_time", *keys, *[f"_v.{c}" for c in counts])
 
 
 def spark_job_duration_stats(job_events: DataFrame, bucket="1 hour") -> DataFrame:

@@ -78,8 +78,9 @@ def spark_status_counts(spark: SparkSession, tables_dir: str, kind: str = "job")
     raise ValueError(f"kind must be 'job', 'stage' or 'task', not {kind!r}")
 
 
-def spark_child_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sa.spark_child_counts(spark_job_events(spark, tables_dir))
+def spark_child_counts(spark: SparkSession, tables_dir: str, by_stage: bool = False) -> DataFrame:
+    events = spark_stage_events if by_stage else spark_job_events
+    return sa.spark_child_counts(events(spark, tables_dir), by_stage)
 
 
 def spark_job_duration_stats(spark: SparkSession, tables_dir: str, bucket="1 hour") -> DataFrame:
