@@ -9,13 +9,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.llm.groups import join_group
+from runscope.llm.groups import join_group, stored
 from runscope.session import fresh_output_dir
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of the unchanged text in UTF-8; null counts as the empty text."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256))
+
+
 class DigestIndex:
     """Digests seen so far, stored as Parquet files in ``path`` on a shared file system.
 
@@ -45,7 +50,7 @@ class DigestIndex:
         out = fresh_output_dir(self.spark, "digests")
         docs.select(
             F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
-            F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)).alias("digest"),
+            text_digest(F.col(text_col)).alias("digest"),
         ).write.parquet(f"{out}/rows")
         rows = self.spark.read.parquet(f"{out}/rows")
         last = F.max(F.struct("id", "row"))
@@ -74,9 +79,15 @@ def deduplicated(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay within one batch, with all their columns.
 
-    ``docs`` must be a stored table: it is read again to fetch the rows that stay.
+    One row stays for each text, also where a whole row is repeated. ``docs`` must be a
+    stored table: it is read again to fetch the rows that stay.
     """
     index = DigestIndex(spark, fresh_output_dir(spark, "digest-index"), id_type=dict(docs.dtypes)[id_col])
-    kept = index.add(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept_id"))
-    # One row for each kept text; a repeated id can only come with repeated or changed rows.
-    return docs.join(kept.distinct(), docs[id_col].eqNullSafe(F.col("_kept_id")), "left_semi")
+    kept = stored(spark, index.add(docs, id_col, text_col).where(F.col(id_col).eqNullSafe(F.col("keep_id")))
+                  .groupBy("digest").agg(F.first("keep_id").alias("_kept_id"), F.count("*").alias("_rows"))
+                  .withColumnRenamed("digest", "_kept_digest"), "kept-texts")
+    marked = docs.withColumn("_digest", text_digest(F.col(text_col)))
+    same = marked[id_col].eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest"))
+    single = marked.join(kept.where("_rows = 1"), same, "left_semi")
+    repeated = marked.join(kept.where("_rows > 1"), same, "left_semi").dropDuplicates(["_digest"])
+    return single.unionByName(repeated).drop("_digest")

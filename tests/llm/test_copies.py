@@ -50,6 +50,14 @@ def test_a_later_batch_keeps_only_texts_the_index_has_not_seen(spark):
     assert again.add(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_one_row_of_each_text_stays_with_its_columns(spark):
+    rows = [(1, "a", "x"), (2, "a", "y"), (2, "a", "y"), (3, "b", "z"), (3, "c", "z"), (None, None, "n"), (None, "", "n"), (4, "c", "w")]
+    docs = groups.stored(spark, spark.createDataFrame(rows, "doc_id long, text string, digest string"), "documents")
+    got = digest_index.deduplicated(spark, docs)
+    assert got.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "", r.digest) for r in got.collect()) == [(0, "", "n"), (2, "a", "y"), (3, "b", "z"), (4, "c", "w")]
+
+
 def test_components_name_the_smallest_node(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (41, 40), (7, 7), (60, 61), (60, 61)]
     got = dict(groups.components(spark, spark.createDataFrame(edges, "a long, b long")).collect())
