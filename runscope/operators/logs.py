@@ -71,7 +71,7 @@ def read_log_files(spark, paths, hostname: str | None = None) -> DataFrame:
 def latest_host_attributes(host_samples: DataFrame) -> DataFrame:
     """Per host: cluster and node attributes of its latest sample."""
     return host_samples.groupBy("hostname").agg(F.max_by(
-        F.struct("cluster_id", "is_driver_node", "is_job_cluster"), "observed_at").alias("_h")).select(
+        F.struct("cluster_id", "is_driver_node", "is_job_cluster"), F.struct("observed_at", "cluster_id")).alias("_h")).select(
         F.col("hostname").alias("_host"), "_h.*")
 
 
@@ -140,6 +140,23 @@ def parse_log_lines(classified: DataFrame) -> DataFrame:
     return classified.withColumn("log_time", t).withColumn("level", level).withColumn("message", msg)
 
 
+def log_error_groups(parsed: DataFrame) -> DataFrame:
+    """Warnings and errors by cluster, log type, level and message pattern (digits as '#').
+
+    Lines that were shipped twice count once. Only the log4j form has levels, so other files
+    are left out by path before their text is joined with the hosts.
+    """
+    level = F.upper("level")
+    rows = parsed.where((F.col("file_path").rlike(DRIVER_LOG4J) | F.col("file_path").rlike(EXECUTOR_LOG))
+                        & level.isin("WARN", "ERROR", "FATAL"))
+    records = rows.select("hostname", "file_path", "line_no", "log_type", "log_time", "level", "message", "cluster_id").distinct()
+    group = ["cluster_id", "log_type", "level", "pattern"]
+    by_host = records.withColumn("level", level).withColumn("pattern", F.regexp_replace("message", "[0-9]+", "#")).groupBy(*group, "hostname").agg(
+        F.count("*").alias("n"), F.min("log_time").alias("first_seen"), F.max("log_time").alias("last_seen"))
+    return by_host.groupBy(*group).agg(F.sum("n").alias("occurrences"), F.count("hostname").alias("hosts"),
+                                       F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
 RECORD_CHUNK_LINES = 10_000
 
 

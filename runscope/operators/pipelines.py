@@ -60,13 +60,13 @@ def rejected_progress_events(events: DataFrame, hi=None) -> DataFrame:
     return classify_progress_events(events, hi).where(F.col("reject_reason").isNotNull())
 
 
-def progress_events(events: DataFrame, hi=None) -> DataFrame:
-    """Valid progress events in the fold's layout, copies not yet removed."""
+def progress_events(events: DataFrame, hi=None, *origin: str) -> DataFrame:
+    """Valid progress events in the fold's layout, copies not yet removed, with further ``origin`` fields."""
     v = classify_progress_events(events, hi).where(F.col("reject_reason").isNull())
     return v.select(
         "id", "workspace_id", F.lower("event_type").alias("event_type"), "event_time", "sequence",
         *[F.col(f"origin.{c}").alias(c) for c in ("pipeline_id", "pipeline_name", "update_id",
-                                                  "flow_id", "flow_name")],
+                                                  "flow_id", "flow_name", *origin)],
         F.col("details.update_progress.state").alias("update_state"),
         F.upper("details.flow_progress.status").alias("flow_status"),
         F.col("details.flow_progress.metrics").alias("_metrics"),
@@ -165,11 +165,12 @@ def fold_flows(v: DataFrame) -> DataFrame:
         aggs.append(F.min(F.when(c.isNotNull(), F.struct(_pos().alias("p"), c.alias("v")))).alias(f"_{name}"))
     aggs.append(F.min_by(F.col("_dq.expectations"), F.when(F.col("_dq").isNotNull(), _pos())).alias("_exp"))
     aggs.append(F.min(F.when(F.col("_dq").isNotNull(), _pos())).alias("_exp_pos"))
-    g = f.groupBy(*FLOW_KEY).agg(*aggs)
+    extra = ["cluster_id"] if "cluster_id" in v.columns else []
+    g = f.groupBy(*FLOW_KEY).agg(*aggs, *[F.max_by(c, _pos()).alias(c) for c in extra])
     upto = F.col("_last_terminal")
     cols = [F.when(F.col(f"_{n}.p") <= upto, F.col(f"_{n}.v")).alias(n) for n in metrics]
     return g.select(*FLOW_KEY, "queue_start_time", "plan_start_time", "start_time", "completion_time",
-                    "status", "flow_id", "pipeline_name", *cols,
+                    "status", "flow_id", "pipeline_name", *extra, *cols,
                     F.when(F.col("_exp_pos") <= upto, F.col("_exp")).alias("expectations"))
 
 
@@ -375,6 +376,20 @@ def recent_update_activity(events: DataFrame, workspaces: DataFrame, k: int = 10
                     "duration", link.alias("link"))
 
 
+def recent_flow_activity(events: DataFrame, workspaces: DataFrame, resources: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` flows completed last, with their cluster's name and a link to their update."""
+    from runscope.operators.cost import resource_names, workspace_names
+    folded = fold_flows(progress_events(events, None, "cluster_id"))
+    done = folded.where(F.col("queue_start_time").isNotNull() & F.col("completion_time").isNotNull())
+    top = done.orderBy(F.col("completion_time").desc(), *FLOW_KEY).limit(k)
+    link = F.concat(F.col("workspace_url"), F.lit("/pipelines/"), F.col("pipeline_id"), F.lit("/updates/"), F.col("update_id"))
+    return (top.join(workspace_names(workspaces), "workspace_id", "left")
+            .join(resource_names(resources, "cluster", "cluster"), F.col("cluster_id") == F.col("_cluster_id"), "left")
+            .select("workspace_id", "cluster_name", "pipeline_id", "pipeline_name", "update_id", cut("update_id", 6).alias("short_update_id"),
+                    "flow_name", "queue_start_time", "completion_time", "status",
+                    millis_between("start_time", "completion_time").alias("duration"), link.alias("link")))
+
+
 def flow_stats(flow_rows: DataFrame) -> DataFrame:
     """Mean queue time, output rows and backlog per workspace, pipeline and flow name."""
     done = flow_rows.where(F.col("event") == "complete")

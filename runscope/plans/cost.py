@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runscope.operators import cost, cost_reports
+from runscope.operators import chargeback, cost, cost_reports, sql_history
 from runscope.sources.tables import Tables
 
 DEFAULT_DAY = dt.date(2026, 10, 15)
@@ -141,3 +141,14 @@ def approx_cost_deviation(spark: SparkSession, tables_dir: str, as_of=None, k=10
 def weekly_cost_growth(spark: SparkSession, tables_dir: str, as_of=None, k=100) -> DataFrame:
     t = Tables(spark, tables_dir)
     return cost_reports.weekly_cost_growth(t.billing_usage, t.list_prices, t.job_versions, as_of, k)
+
+
+def tag_chargeback(spark: SparkSession, tables_dir: str, tag: str = "team") -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return chargeback.tag_chargeback(t.billing_usage, t.list_prices, t.job_versions, tag)
+
+
+def warehouse_query_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    queries = sql_history.query_facts(t.query_history, "warehouse_id", "start_time", "end_time", "status")
+    return chargeback.warehouse_query_cost(t.billing_usage, t.list_prices, queries)

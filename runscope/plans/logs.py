@@ -36,5 +36,9 @@ def log_listing(spark: SparkSession, tables_dir: str, log_type: str = "driver-lo
     return lg.log_listing(lg.parse_log_lines(classify_logs(spark, tables_dir)), log_type, k)
 
 
+def log_error_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lg.log_error_groups(lg.parse_log_lines(classify_logs(spark, tables_dir)))
+
+
 def node_cpu(spark: SparkSession, tables_dir: str, role: str = "driver", bucket="1 minute") -> DataFrame:
     return lg.node_cpu(Tables(spark, tables_dir).host_samples, role, bucket)

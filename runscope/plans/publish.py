@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.operators import cost, runs
+from runscope.operators import chargeback, cost, cost_reports, runs
 from runscope.plans.cost import DEFAULT_DAY
 from runscope.session import fresh_output_dir
 from runscope.sources import sinks
@@ -96,6 +96,25 @@ def daily_cost_refresh(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY,
         *[F.col(n).cast(t).alias(n) for n, t in cost.JOB_COST_COLUMNS]).select(*names)
 
 
+def late_usage_restatement(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           include_identity: bool = True) -> DataFrame:
+    """Store the job costs of every day with late billing records anew, and return how far they moved.
+
+    Only the (day, query) partitions of those days in ``job_cost`` are replaced.
+    """
+    t = Tables(spark, tables_dir)
+    out = out_dir or fresh_output_dir(spark, "late_usage_restatement")
+    chargeback.late_usage_restatement(t.billing_usage, t.list_prices).write.mode("overwrite").parquet(f"{out}/restatement")
+    moved = spark.read.parquet(f"{out}/restatement")
+    days = F.broadcast(moved.select("usage_date").distinct())
+    costs = cost_reports.cost_per_job_daily(t.billing_usage.join(days, "usage_date", "left_semi"), t.list_prices,
+                                            t.job_versions, "0001-01-01", "9999-12-31")
+    query_id = "jobs_cost_list_cost_per_job"
+    sinks.overwrite_partitions(cost.tag_cost_result(cost.redact_identity(costs, include_identity), query_id, F.col("day")),
+                               f"{out}/job_cost", "day", "query_id")
+    return moved
+
+
 def export_events(spark: SparkSession, tables_dir: str, event_type: str = "WorkflowJobRunEvent",
                   out_dir: str | None = None, static_tags: dict[str, str] | None = None) -> DataFrame:
     """Append run events to an event store by type and date and return the store."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runscope.operators import runs, spark_profile
 from runscope.operators import sparkapp as sa
 from runscope.sources.tables import Tables
 
@@ -83,6 +84,23 @@ def spark_child_counts(spark: SparkSession, tables_dir: str, by_stage: bool = Fa
     return sa.spark_child_counts(events(spark, tables_dir), by_stage)
 
 
+def stage_task_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed, failed and killed tasks of each completed stage attempt."""
+    return spark_child_counts(spark, tables_dir, by_stage=True).select(
+        "app_name", "stage_id", "attempt_id", "submission_time", "completed_task_count", "failed_task_count", "killed_task_count")
+
+
+def stage_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark_profile.stage_skew(spark_task_events(spark, tables_dir))
+
+
+def task_run_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    polls = _polls(spark, tables_dir)
+    return spark_profile.task_run_profile(
+        runs.task_run_events(Tables(spark, tables_dir).job_runs), sa.spark_job_events(polls), sa.job_group_ids(polls),
+        sa.spark_stage_events(polls), sa.attribute_stages(polls))
+
+
 def spark_job_duration_stats(spark: SparkSession, tables_dir: str, bucket="1 hour") -> DataFrame:
     return sa.spark_job_duration_stats(spark_job_events(spark, tables_dir), bucket)
 
