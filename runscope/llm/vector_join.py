@@ -26,6 +26,9 @@ FIT_ROWS = 20_000
 LIST_ROWS = 500
 BLOCK_ROWS = 4000
 ROUNDING = 1e-6
+# Distances looked up, and pairs compared exactly, at a time.
+LOOKUPS = 1 << 20
+PAIRS = 1 << 16
 
 
 def centres(points: np.ndarray, k: int, turns: int = 8) -> np.ndarray:
@@ -70,10 +73,10 @@ class ProductQuantiser:
         apart = 2 * np.sqrt(((self.coarse - self.coarse[own]) ** 2).sum(axis=1))
         return np.flatnonzero(far - far[own] <= (radius + ROUNDING) * apart + ROUNDING)
 
-    def tables(self, query: np.ndarray, own: int) -> list[np.ndarray]:
-        """Squared distances from the query's residual to every code of each subspace."""
-        rest = query - self.coarse[own]
-        return [((b - rest[p]) ** 2).sum(axis=1) for p, b in zip(self.parts, self.books)]
+    def lookup(self, queries: np.ndarray, own: int, codes: np.ndarray) -> np.ndarray:
+        """Squared distance from every query to every coded vector of one list, added up from tables."""
+        rest = queries - self.coarse[own]
+        return sum(_squared(rest[:, p], b)[:, codes[:, j]] for j, (p, b) in enumerate(zip(self.parts, self.books)))
 
 
 def _units(vectors: pa.Array, size: int) -> np.ndarray:
@@ -176,31 +179,30 @@ def _links(spark: SparkSession, classes: DataFrame, length: int, count: int, cos
         table = table.combine_chunks()
         quantiser, nodes, size = index.value, table["node"].to_pylist(), table["size"].to_numpy()
         unit, asks = _units(table["vector"].combine_chunks(), length), table["asks"].to_numpy(zero_copy_only=False)
-        held = np.flatnonzero(~asks)
-        out, seen = [], {}
-
-        def root(i):
-            while seen.setdefault(i, i) != i:
-                seen[i] = i = seen[seen[i]]
-            return i
-
+        held, asking, out = np.flatnonzero(~asks), np.flatnonzero(asks), []
+        numbers = {}
+        number = np.array([numbers.setdefault(n, len(numbers)) for n in nodes])
+        group = np.arange(len(numbers))
         if len(held):
             own = int(table["own"][int(held[0])].as_py())
             coded, error = quantiser.encode(unit[held], np.full(len(held), own))
-            ids = [nodes[i] for i in held]
-            for q in np.flatnonzero(asks):
-                near = sum(t[coded[:, j]] for j, t in enumerate(quantiser.tables(unit[q], own)))
-                rest = np.flatnonzero(np.sqrt(near) <= radius + error + ROUNDING)
-                linked = rest[unit[held[rest]] @ unit[q] >= cosine]
-                total = 0
-                for i in linked:
-                    if ids[i] != nodes[q]:
-                        total += int(size[held[i]])
-                        if (a := root(nodes[q])) != (b := root(ids[i])):
-                            seen[a] = b
-                            out.append({"a": nodes[q], "b": ids[i], "n": 0})
-                if total:
-                    out.append({"a": nodes[q], "b": None, "n": total})
+            step = max(1, LOOKUPS // len(held))
+            for block in (asking[i:i + step] for i in range(0, len(asking), step)):
+                near = np.sqrt(quantiser.lookup(unit[block], own, coded)) <= radius + error + ROUNDING
+                q, h = np.nonzero(near & (number[block][:, None] != number[held]))
+                q, h = block[q], held[h]
+                exact = [np.einsum("ij,ij->i", unit[q[i:i + PAIRS]], unit[h[i:i + PAIRS]]) >= cosine for i in range(0, len(q), PAIRS)]
+                linked = np.concatenate(exact) if exact else np.zeros(0, bool)
+                q, h = q[linked], h[linked]
+                first = np.flatnonzero(np.append(True, q[1:] != q[:-1])) if len(q) else q
+                for i, partners in zip(q[first], np.split(h, first[1:])):
+                    out.append({"a": nodes[i], "b": None, "n": int(size[partners].sum())})
+                    # One link to each group of partners that isn't joined yet keeps them all connected.
+                    others, at = np.unique(group[number[partners]], return_index=True)
+                    for other, k in zip(others, at):
+                        if other != (mine := group[number[i]]):
+                            group[group == other] = mine
+                            out.append({"a": nodes[i], "b": nodes[partners[k]], "n": 0})
         node = table.schema.field("node").type
         return pa.Table.from_batches([pa.RecordBatch.from_struct_array(
             pa.array(out, pa.struct([("a", node), ("b", node), ("n", pa.int64())])))])
