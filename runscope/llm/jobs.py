@@ -92,7 +92,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every secret found in the documents, by document and place, as a digest and its length."""
     found = secret_findings.secrets(spark, documents(spark, tables_dir))
-    return found.select("doc_id", "word", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score")
+    return found.select("doc_id", "word", "run", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score")
 
 
 def _joined(spans: Column) -> Column:

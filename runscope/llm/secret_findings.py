@@ -1,7 +1,7 @@
 """Secrets in texts: wide candidate search, then a random forest that drops false positives.
 
-Everything runs as column expressions. A candidate is a word that ends in a long run of
-letters, digits and base-64 signs with at least one digit in it. The forest looks at its
+Everything runs as column expressions. A candidate is a long run of letters, digits and
+base-64 signs with at least one digit in it, anywhere in a word. The forest looks at its
 length, how often its characters change kind, how much of it dictionary words cover, the
 path it was found under and the words beside it.
 """
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from runscope.llm.groups import stored
 
 SHORTEST = 12
+# Characters on each side of a candidate in which words about it count.
+BESIDE = 100
 # Words that announce a credential, and words that announce a stand-in for one.
 CREDENTIAL_WORDS = r"(?i)(pass|pwd|secret|token|key|auth|credential|bearer)"
 PLACEHOLDER_WORDS = r"(?i)(example|sample|dummy|placeholder|test|fixture|mock|changeme)"
@@ -28,16 +30,28 @@ FEATURES = ["length", "changes", "digits", "capitals", "hexadecimal", "covered",
 
 
 def candidates(texts: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
-    """One row for each suspicious word: id, its place among the words of the text, value and surroundings."""
+    """One row for each suspicious run of characters: id, place, value and the text beside it.
+
+    ``word`` is the place of its word in the text, ``run`` its place among the long runs of that word.
+    """
     words = F.split(F.coalesce(F.col(text_col), F.lit("")), r"\s+")
     at = F.filter(F.transform("words", lambda w, i: F.when((F.length(w) >= SHORTEST) & w.rlike(r"\d"), i)), lambda i: i.isNotNull())
-    near = lambda k: F.coalesce(F.get("words", F.col("word") + k), F.lit(""))
-    found = (texts.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), words.alias("words"))
-             .withColumn("at", at).where(F.size("at") > 0)
-             .select("id", "path", "words", F.explode("at").alias("word"))
-             .select("id", "path", "word", near(0).alias("whole"), F.concat_ws(" ", near(-2), near(-1)).alias("before"), near(1).alias("after"))
-             .withColumn("value", F.regexp_extract("whole", r"([A-Za-z0-9+/_\-]{%d,}=*)[^A-Za-z0-9]*$" % SHORTEST, 1)))
-    return found.where(F.col("value").rlike(r"\d"))
+    near = lambda i: F.coalesce(F.get("words", i), F.lit(""))
+    place = lambda i: F.struct(i.alias("word"), near(i).alias("whole"), F.right(F.concat_ws(" ", near(i - 2), near(i - 1)), F.lit(BESIDE)).alias("before"),
+                               F.left(near(i + 1), F.lit(BESIDE)).alias("after"))
+    # Only so much text beside a run is kept that a long word with many runs doesn't grow with their square.
+    run, beside = r"[A-Za-z0-9+/_\-]{%d,}" % SHORTEST, r"(?s)(?=(.{0,%d}))" % BESIDE
+    every = lambda text, pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+    # Text before a run is what follows it when the word is read backwards.
+    ahead = F.reverse(F.transform(every(F.reverse("whole"), run + beside), F.reverse))
+    runs = F.arrays_zip(every(F.col("whole"), f"({run}=*)").alias("value"), ahead.alias("ahead"), every(F.col("whole"), f"{run}=*{beside}").alias("behind"))
+    return (texts.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), words.alias("words"))
+            .withColumn("at", at).where(F.size("at") > 0)
+            .select("id", "path", F.inline(F.transform("at", place)))
+            .select("id", "path", "word", "before", "after", F.posexplode(runs).alias("run", "found"))
+            .select("id", "path", "word", "run", "found.value", F.concat_ws(" ", "before", "found.ahead").alias("before"),
+                    F.concat_ws(" ", "found.behind", "after").alias("after"))
+            .where(F.col("value").rlike(r"\d")))
 
 
 def dictionary(texts: DataFrame, text_col: str, id_col: str) -> DataFrame:
@@ -54,7 +68,7 @@ def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]+", "á"), "[A-Z]+", "Á"), "[0-9]+", "9")
     pieces = (found.select("value").distinct().select("value", F.explode(F.split(F.lower("value"), "[^a-z]+")).alias("piece"))
               .join(F.broadcast(words), "piece").groupBy("value").agg(F.sum(F.length("piece")).alias("known")))
-    beside = F.concat_ws(" ", "before", F.expr("substring(whole, 1, length(whole) - length(value))"), "after")
+    beside = F.concat_ws(" ", "before", "after")
     return found.join(pieces, "value", "left").select(
         "*", F.length(value).cast("double").alias("length"), (F.length(kinds) / F.length(value)).alias("changes"),
         share("[0-9]+").alias("digits"), share("[A-Z]+").alias("capitals"), share("[0-9a-f]+|[0-9A-F]+").alias("hexadecimal"),
@@ -90,7 +104,7 @@ def secrets(spark: SparkSession, texts: DataFrame, id_col: str = "doc_id", text_
     """Find secrets in whole texts.
 
     Returns one row for each finding: ``id_col``, ``word`` (its place among the white-space separated
-    words, from 0), ``value``, ``found_in`` (the path) and ``score``. ``label`` marks reviewed findings from
+    words, from 0), ``run`` (its place among the long runs of that word), ``value``, ``found_in`` (the path) and ``score``. ``label`` marks reviewed findings from
     the candidates' columns; by default sure formats do. Null and empty texts have no findings, repeated
     rows each have theirs, and without candidates the result is empty.
     """
@@ -105,4 +119,4 @@ def secrets(spark: SparkSession, texts: DataFrame, id_col: str = "doc_id", text_
     else:
         scored = model.transform(seen.withColumn("features", array_to_vector(F.array(*FEATURES)))).withColumn(
             "score", F.get(vector_to_array("probability"), F.lit(1)))
-    return scored.where(F.col("score") >= threshold).select(F.col("id").alias(id_col), "word", "value", "found_in", "score")
+    return scored.where(F.col("score") >= threshold).select(F.col("id").alias(id_col), "word", "run", "value", "found_in", "score")

@@ -112,3 +112,23 @@ def test_secrets_are_found_and_card_numbers_left(spark):
     assert sorted(r.doc_id for r in found) == [i for i in range(200) if i % 4 < 2]
     assert {r.word for r in found if r.doc_id % 4 == 0} == {3}
     assert secret_findings.secrets(spark, spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_every_secret_of_a_word_is_found(spark):
+    # Made-up credentials.
+    pick = random.Random(5)
+    code = lambda: "".join(pick.choices("0123456789abcdef", k=40))
+    forms = ['{{"token":"{0}","user":"bob"}}', "https://h/x?token={0}&page=2", "token:{0}@host", "token={0}&secret={1};", "the build {0} is done"]
+    keys = [(code(), code()) for _ in range(200)]
+    rows = [(i, forms[i % 5].format(*k), "notes") for i, k in enumerate(keys)]
+    found = secret_findings.secrets(spark, spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    want = [(i, n, k[n]) for i, k in enumerate(keys) for n in range([1, 1, 1, 2, 0][i % 5])]
+    assert sorted((r.doc_id, r.run, r.value) for r in found) == want
+
+
+def test_text_beside_a_run_is_kept(spark):
+    # Made-up credentials.
+    rows = [(1, "a b c äö=abcdefghijkl1==;key:ABCDEFGHIJKL2! d e", None)]
+    found = secret_findings.candidates(spark.createDataFrame(rows, "doc_id long, text string, source string"), "doc_id", "text", "source").collect()
+    assert [(r.word, r.run, r.value, r.before, r.after) for r in found] == [
+        (3, 0, "abcdefghijkl1==", "b c äö=", ";key:ABCDEFGHIJKL2! d"), (3, 1, "ABCDEFGHIJKL2", "b c äö=abcdefghijkl1==;key:", "! d")]
