@@ -55,9 +55,12 @@ def candidates(texts: DataFrame, id_col: str, text_col: str, path_col: str) -> D
 
 
 def dictionary(texts: DataFrame, text_col: str, id_col: str) -> DataFrame:
-    """The most frequent plain words of ``DICTIONARY_TEXTS`` texts picked by a hash of their id."""
+    """The most frequent plain words of ``DICTIONARY_TEXTS`` texts picked by a hash of their id.
+
+    Letters next to digits are no word, so that pieces of keys don't count as known.
+    """
     some = texts.orderBy(F.xxhash64(id_col)).limit(DICTIONARY_TEXTS)
-    return (some.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}]+")).alias("piece")).where(F.length("piece") >= 3)
+    return (some.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}\d]+")).alias("piece")).where(F.col("piece").rlike(r"^\p{L}{3,}$"))
             .groupBy("piece").count().orderBy(F.desc("count"), "piece").limit(DICTIONARY_WORDS).select("piece"))
 
 
@@ -78,19 +81,36 @@ def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def labelled_by_format() -> Column:
-    """1 for a published key format or an announced hexadecimal string that isn't a stand-in, else 0.
+    """1 for a sure secret, 0 for a sure false positive, null for the others.
 
-    For corpora without reviewed findings: sure cases teach the forest, which then judges the others.
+    Sure secrets are published key formats and announced hexadecimal strings. Stand-ins, words, dates and
+    numbers are none, nor are hexadecimal ids that nothing announces. Other random strings can be either.
     """
+    mixed = r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{%d}" % SHORTEST
+    random = F.col("value").rlike(mixed) & (F.col("covered") < 0.5)
+    open_case = random & ((F.col("announced") == 1) | ~F.col("value").rlike("^[0-9A-Fa-f-]+$"))
     sure = F.col("value").rlike(KNOWN_FORMATS) | ((F.col("announced") == 1) & (F.col("hexadecimal") == 1) & (F.col("digits") < 1))
-    return (sure & (F.col("placeholder") == 0)).cast("double")
+    return F.when(F.col("placeholder") == 1, 0.0).when(sure, 1.0).when(~open_case, 0.0)
+
+
+def with_other_forms(labelled: DataFrame, words: DataFrame) -> DataFrame:
+    """Add made-up keys in upper and lower case where a credential is announced, as sure secrets.
+
+    Published formats and hexadecimal strings alone would teach the forest that keys have no other form.
+    """
+    chance = F.xxhash64("value", "id", "word", "run")
+    key = F.left(F.base64(F.unhex(F.sha2(chance.cast("string").cast("binary"), 256))), (F.pmod(chance, F.lit(25)) + 20).cast("int"))
+    made = labelled.where("announced = 1 AND placeholder = 0").select(
+        "id", F.col("found_in").alias("path"), "word", "run", F.when(chance % 2 == 0, key).otherwise(F.lower(key)).alias("value"), "before", "after")
+    return labelled.unionByName(with_features(made, words).withColumn("label", F.lit(1.0)))
 
 
 def fit(spark: SparkSession, findings: DataFrame) -> RandomForestClassificationModel | None:
     """Train on findings with features and a ``label`` (1 secret, 0 false positive), about ``FIT_FINDINGS`` at most.
 
-    Returns None when there are none to learn from.
+    Findings without a label are left out. Returns None when there are none to learn from.
     """
+    findings = findings.where(F.col("label").isNotNull())
     count = findings.count()
     if not count:
         return None
@@ -105,13 +125,14 @@ def secrets(spark: SparkSession, texts: DataFrame, id_col: str = "doc_id", text_
 
     Returns one row for each finding: ``id_col``, ``word`` (its place among the white-space separated
     words, from 0), ``run`` (its place among the long runs of that word), ``value``, ``found_in`` (the path) and ``score``. ``label`` marks reviewed findings from
-    the candidates' columns; by default sure formats do. Null and empty texts have no findings, repeated
+    the candidates' columns, null where open; by default sure cases teach the forest. Null and empty texts have no findings, repeated
     rows each have theirs, and without candidates the result is empty.
     """
     words = stored(spark, dictionary(texts, text_col, id_col), "dictionary")
     found = stored(spark, candidates(texts, id_col, text_col, path_col), "candidates")
     seen = stored(spark, with_features(found, words), "candidate-features")
-    model = fit(spark, seen.withColumn("label", labelled_by_format() if label is None else label))
+    labelled = seen.withColumn("label", labelled_by_format() if label is None else label)
+    model = fit(spark, with_other_forms(labelled, words) if label is None else labelled)
     if model is None:
         scored = seen.withColumn("score", F.lit(0.0))
     elif model.numClasses < 2:

@@ -132,3 +132,15 @@ def test_text_beside_a_run_is_kept(spark):
     found = secret_findings.candidates(spark.createDataFrame(rows, "doc_id long, text string, source string"), "doc_id", "text", "source").collect()
     assert [(r.word, r.run, r.value, r.before, r.after) for r in found] == [
         (3, 0, "abcdefghijkl1==", "b c äö=", ";key:ABCDEFGHIJKL2! d"), (3, 1, "ABCDEFGHIJKL2", "b c äö=abcdefghijkl1==;key:", "! d")]
+
+
+def test_announced_keys_of_any_form_are_found(spark):
+    # Made-up credentials.
+    pick = random.Random(3)
+    code = lambda letters, k: "".join(pick.choices(letters, k=k)) + "7"
+    hexadecimal, mixed = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    forms = [lambda: f"the token = {code(hexadecimal, 39)} here", lambda: f"my password = {code(mixed, 31)} here", lambda: f"see commit {code(hexadecimal, 39)} there",
+             lambda: f"secret plans of /{pick.randint(1990, 2030)}/long-road-home there", lambda: f"paid with 4{code('0123456789', 14)} then"]
+    rows = [(i, forms[i % 5](), "notes") for i in range(300)]
+    found = secret_findings.secrets(spark, spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(r.doc_id for r in found) == [i for i in range(300) if i % 5 < 2]
