@@ -203,6 +203,36 @@ def failure_cost_daily(usage: DataFrame, prices: DataFrame, timeline: DataFrame,
                     F.col("list_cost").cast("double").alias("list_cost"), "last_seen_date"))
 
 
+def _repaired_runs(timeline: DataFrame) -> DataFrame:
+    """Runs with more than one terminal row in all history."""
+    terminal = timeline.where(F.col("result_state").isNotNull())
+    return terminal.groupBy("workspace_id", "job_id", "run_id").agg(
+        F.count(F.lit(1)).alias("_terminal_rows"), F.min("period_end_time").alias("_first_end"),
+        F.max(F.when(F.col("result_state") == "SUCCEEDED", F.col("period_end_time"))).alias("_success"),
+    ).where(F.col("_terminal_rows") > 1)
+
+
+def _unsuccessful_cost_daily(usage: DataFrame, prices: DataFrame, timeline: DataFrame, lo, hi) -> DataFrame:
+    unsuccessful = attempt_costs_daily(usage, prices, timeline, lo, hi).where(
+        F.col("result_state") != "SUCCEEDED")
+    return unsuccessful.groupBy("day", "workspace_id", "job_id", "run_id").agg(
+        F.sum("attempt_cost").alias("list_cost"),
+        _earliest("run_as", "usage_end_time", "record_id").alias("run_as"))
+
+
+def repair_cost_daily(usage: DataFrame, prices: DataFrame, timeline: DataFrame,
+                      job_versions: DataFrame, days: list[dt.date]) -> DataFrame:
+    """repair_cost for each of ``days``, stacked, with a ``day`` column; every day lists all repaired runs."""
+    runs = _repaired_runs(timeline).withColumn("day", F.explode(F.array(*map(F.lit, days))))
+    cost = _unsuccessful_cost_daily(usage, prices, timeline, min(days), max(days) + dt.timedelta(days=1))
+    return (runs.join(cost, ["day", "workspace_id", "job_id", "run_id"], "left")
+            .join(job_names(job_versions), ["workspace_id", "job_id"], "left")
+            .select("day", "workspace_id", "job_id", "run_id", "job_name", "run_as",
+                    (F.col("_terminal_rows") - 1).alias("repairs"),
+                    F.col("list_cost").cast("double").alias("list_cost"),
+                    whole_seconds_between("_first_end", "_success").alias("repair_time_seconds")))
+
+
 def most_expensive(usage: DataFrame, prices: DataFrame, job_versions: DataFrame, as_of=None,
                    grain: str = "job", k: int = 100) -> DataFrame:
     """Dearest jobs or runs over 31 days with the latest run count and last seen time."""
@@ -248,16 +278,8 @@ def repair_leaders(usage: DataFrame, prices: DataFrame, timeline: DataFrame,
     """
     lo, hi = period(as_of, 31, 0)
     last_day = hi - dt.timedelta(days=1)
-    terminal = timeline.where(F.col("result_state").isNotNull())
-    runs = terminal.groupBy("workspace_id", "job_id", "run_id").agg(
-        F.count(F.lit(1)).alias("_terminal_rows"), F.min("period_end_time").alias("_first_end"),
-        F.max(F.when(F.col("result_state") == "SUCCEEDED", F.col("period_end_time"))).alias("_success"),
-    ).where(F.col("_terminal_rows") > 1)
-    unsuccessful = attempt_costs_daily(usage, prices, timeline, lo, hi).where(
-        F.col("result_state") != "SUCCEEDED")
-    per_day = unsuccessful.groupBy("day", "workspace_id", "job_id", "run_id").agg(
-        F.sum("attempt_cost").alias("list_cost"),
-        _earliest("run_as", "usage_end_time", "record_id").alias("run_as"))
+    runs = _repaired_runs(timeline)
+    per_day = _unsuccessful_cost_daily(usage, prices, timeline, lo, hi)
     cost = per_day.groupBy("workspace_id", "job_id", "run_id").agg(
         F.sum("list_cost").alias("list_cost"),
         F.max(F.when(F.col("day") == F.lit(last_day), F.col("run_as"))).alias("run_as"))

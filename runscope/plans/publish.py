@@ -6,6 +6,7 @@ shared folder) and returns what it stored, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,7 +99,7 @@ def daily_cost_refresh(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY,
 
 def late_usage_restatement(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            include_identity: bool = True) -> DataFrame:
-    """Store the job costs of every day with late billing records anew, and return how far they moved.
+    """Store all cost results of every day with late billing records anew, and return how far job costs moved.
 
     Only the (day, query) partitions of those days in ``job_cost`` are replaced.
     """
@@ -106,12 +107,27 @@ def late_usage_restatement(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or fresh_output_dir(spark, "late_usage_restatement")
     chargeback.late_usage_restatement(t.billing_usage, t.list_prices).write.mode("overwrite").parquet(f"{out}/restatement")
     moved = spark.read.parquet(f"{out}/restatement")
-    days = F.broadcast(moved.select("usage_date").distinct())
-    costs = cost_reports.cost_per_job_daily(t.billing_usage.join(days, "usage_date", "left_semi"), t.list_prices,
-                                            t.job_versions, "0001-01-01", "9999-12-31")
-    query_id = "jobs_cost_list_cost_per_job"
-    sinks.overwrite_partitions(cost.tag_cost_result(cost.redact_identity(costs, include_identity), query_id, F.col("day")),
-                               f"{out}/job_cost", "day", "query_id")
+    days = sorted(r["usage_date"] for r in moved.select("usage_date").distinct().collect())
+    if not days:
+        return moved
+    lo, hi = days[0], days[-1] + dt.timedelta(days=1)
+    usage = t.billing_usage.where(F.col("usage_date").isin(days))
+    results = {
+        "jobs_cost_list_cost_per_job_run": cost_reports.cost_per_job_run_daily(usage, t.list_prices, t.job_versions, lo, hi),
+        "jobs_cost_list_cost_per_job": cost_reports.cost_per_job_daily(usage, t.list_prices, t.job_versions, lo, hi),
+        "jobs_cost_frequent_failures": cost_reports.failure_cost_daily(
+            usage, t.list_prices, t.job_run_timeline, t.job_versions, lo, hi).where(F.col("day").isin(days)),
+        "jobs_cost_most_retries": cost_reports.repair_cost_daily(usage, t.list_prices, t.job_run_timeline, t.job_versions, days),
+    }
+    for query_id, result in results.items():
+        rows = cost.tag_cost_result(cost.redact_identity(result, include_identity), query_id, F.col("day"))
+        path = fresh_output_dir(spark, "restated") + "/rows"
+        rows.write.parquet(path)
+        restated = spark.read.parquet(path)
+        sinks.overwrite_partitions(restated, f"{out}/job_cost", "day", "query_id")
+        # A day without rows has no partition to overwrite the stored one with.
+        for day in set(days) - {r["day"] for r in restated.select("day").distinct().collect()}:
+            sinks.replace_partition(restated.limit(0), f"{out}/job_cost", day=day, query_id=query_id)
     return moved
 
 
