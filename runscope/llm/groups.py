@@ -19,6 +19,13 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def sampled(rows: DataFrame, count: int, most: int, *keys: str) -> DataFrame:
+    """About ``most`` of ``count`` rows, picked by the full 64-bit hash of ``keys``; all where there are no more."""
+    if count <= most:
+        return rows
+    return rows.where(F.xxhash64(*keys) < F.lit(int(most / count * 2 ** 64) - 2 ** 63))
+
+
 def bucketed(spark: SparkSession, df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
     """Like ``stored``, but laid out by ``key``, so that later joins on it need not move these rows."""
     table = f"{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"

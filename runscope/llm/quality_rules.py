@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.llm.groups import stored
+from runscope.llm.groups import sampled, stored
 from runscope.llm.trees import Condition, paths
 
 FIT_ROWS = 20_000
@@ -74,14 +74,15 @@ def fit(spark: SparkSession, labelled: DataFrame, text_col: str = "text", label_
     class, or no rows at all, the score is that class's share for every text (0.5 without rows).
     """
     rows = labelled.where(F.col(label_col).isNotNull())
-    share = FIT_ROWS / max(rows.count(), 1)
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64(id_col), F.lit(10_000)) < int(share * 10_000))
+    count = rows.count()
+    rows = sampled(rows, count, FIT_ROWS, id_col)
     stats = statistics(F.col(text_col))
     names = list(stats)
     data = stored(spark, rows.select(F.col(label_col).cast("double").alias("label"), F.struct(
         *[c.cast("double").alias(n) for n, c in stats.items()]).alias("stats")), "quality-fit").coalesce(4)
     classes = {r["label"]: r["count"] for r in data.groupBy("label").count().collect()}
+    if count and not classes:
+        raise ValueError(f"none of {count} labelled rows was drawn to learn from: is {id_col} the same in all?")
     if len(classes) < 2:
         return QualityRules(names, {1.0: 30.0, 0.0: -30.0}.get(next(iter(classes), None), 0.0), [])
 

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.llm.groups import stored
+from runscope.llm.groups import sampled, stored
 
 SHORTEST = 12
 # Characters on each side of a candidate in which words about it count.
@@ -114,9 +114,11 @@ def fit(spark: SparkSession, findings: DataFrame) -> RandomForestClassificationM
     count = findings.count()
     if not count:
         return None
-    part = findings.where(F.pmod(F.xxhash64("value"), F.lit(10_000)) < int(min(1.0, FIT_FINDINGS / count) * 10_000))
+    part = sampled(findings, count, FIT_FINDINGS, "id", "word", "run", "value")
     data = stored(spark, part.select("label", array_to_vector(F.array(*FEATURES)).alias("features")), "findings").coalesce(4)
-    return RandomForestClassifier(numTrees=40, maxDepth=6, seed=7).fit(data) if data.head(1) else None
+    if not data.head(1):
+        raise ValueError(f"none of {count} labelled findings was drawn to learn from")
+    return RandomForestClassifier(numTrees=40, maxDepth=6, seed=7).fit(data)
 
 
 def secrets(spark: SparkSession, texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source",

@@ -144,3 +144,11 @@ def test_announced_keys_of_any_form_are_found(spark):
     rows = [(i, forms[i % 5](), "notes") for i in range(300)]
     found = secret_findings.secrets(spark, spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert sorted(r.doc_id for r in found) == [i for i in range(300) if i % 5 < 2]
+
+
+def test_a_small_share_of_many_labelled_rows_still_teaches(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "FIT_ROWS", 9)
+    rows = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit(0).alias("quality"))
+    assert quality_rules.fit(spark, rows).intercept == -30
+    with pytest.raises(ValueError, match="none of 100000"):
+        quality_rules.fit(spark, rows.withColumn("doc_id", F.lit(1)))
