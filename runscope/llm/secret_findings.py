@@ -24,7 +24,6 @@ PLACEHOLDER_WORDS = r"(?i)(example|sample|dummy|placeholder|test|fixture|mock|ch
 # Published shapes of access keys: cloud key ids, forge tokens, chat tokens, payment keys.
 KNOWN_FORMATS = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,})$"
 FIT_FINDINGS = 20_000
-DICTIONARY_TEXTS = 2_000
 DICTIONARY_WORDS = 5_000
 FEATURES = ["length", "changes", "digits", "capitals", "hexadecimal", "covered", "announced", "placeholder", "path"]
 
@@ -54,13 +53,12 @@ def candidates(texts: DataFrame, id_col: str, text_col: str, path_col: str) -> D
             .where(F.col("value").rlike(r"\d")))
 
 
-def dictionary(texts: DataFrame, text_col: str, id_col: str) -> DataFrame:
-    """The most frequent plain words of ``DICTIONARY_TEXTS`` texts picked by a hash of their id.
+def dictionary(texts: DataFrame, text_col: str) -> DataFrame:
+    """The ``DICTIONARY_WORDS`` most frequent plain words of all texts.
 
     Letters next to digits are no word, so that pieces of keys don't count as known.
     """
-    some = texts.orderBy(F.xxhash64(id_col)).limit(DICTIONARY_TEXTS)
-    return (some.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}\d]+")).alias("piece")).where(F.col("piece").rlike(r"^\p{L}{3,}$"))
+    return (texts.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}\d]+")).alias("piece")).where(F.col("piece").rlike(r"^\p{L}{3,}$"))
             .groupBy("piece").count().orderBy(F.desc("count"), "piece").limit(DICTIONARY_WORDS).select("piece"))
 
 
@@ -130,7 +128,7 @@ def secrets(spark: SparkSession, texts: DataFrame, id_col: str = "doc_id", text_
     the candidates' columns, null where open; by default sure cases teach the forest. Null and empty texts have no findings, repeated
     rows each have theirs, and without candidates the result is empty.
     """
-    words = stored(spark, dictionary(texts, text_col, id_col), "dictionary")
+    words = stored(spark, dictionary(texts, text_col), "dictionary")
     found = stored(spark, candidates(texts, id_col, text_col, path_col), "candidates")
     seen = stored(spark, with_features(found, words), "candidate-features")
     labelled = seen.withColumn("label", labelled_by_format() if label is None else label)

@@ -152,3 +152,10 @@ def test_a_small_share_of_many_labelled_rows_still_teaches(spark, monkeypatch):
     assert quality_rules.fit(spark, rows).intercept == -30
     with pytest.raises(ValueError, match="none of 100000"):
         quality_rules.fit(spark, rows.withColumn("doc_id", F.lit(1)))
+
+
+def test_the_dictionary_counts_words_of_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(secret_findings, "DICTIONARY_WORDS", 1)
+    texts = spark.range(6000).select(F.when(F.col("id") < 2500, "lone " * 2).otherwise("often").alias("text"))
+    rare = texts.unionByName(spark.range(1).select(F.lit("seldom " * 9000).alias("text")))
+    assert [r.piece for r in secret_findings.dictionary(rare, "text").collect()] == ["seldom"]
