@@ -29,8 +29,11 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
-    kept = ngram_join.near_duplicates(spark, docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept_id")), "left_semi")
+    # Versions of a text can share an id, so a row is known by its id and its text.
+    keyed = docs.withColumn("_row", F.struct("doc_id", digest_index.text_digest(F.col("text")).alias("digest")))
+    kept = ngram_join.near_duplicates(spark, keyed, "_row").where("kept").select(F.col("_row").alias("_kept"))
+    same = keyed["_row.doc_id"].eqNullSafe(F.col("_kept.doc_id")) & keyed["_row.digest"].eqNullSafe(F.col("_kept.digest"))
+    return keyed.join(kept, same, "left_semi").drop("_row")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+import corpus_pipeline
 from runscope.llm import digest_index, groups, ngram_join, vector_join
 from runscope.session import fresh_output_dir
 from tests.llm.rows import COLUMNS, documents, near_copies
@@ -112,3 +113,12 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, block):
     got = vector_join.near_vectors(spark, spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")).collect()
     assert linked and {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {
         i: (sum(i in pair for pair in linked), want[i], want[i] == i) for i, _, _ in rows}
+
+
+def test_near_copies_with_the_same_id_leave_one(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join([*words, last])) for i in (7, None) for last in ("one", "two")]
+    rows += [(7, "something else entirely is written here")]
+    docs = groups.stored(spark, spark.createDataFrame(rows, "doc_id long, text string"), "documents")
+    kept = corpus_pipeline.distinct_contents(spark, docs, "").collect()
+    assert len(kept) == 2 and (7, rows[-1][1]) in map(tuple, kept)
