@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.llm import backoff_model, byte_bpe, digest_index, ngram_join, packing, personal_data, quality_rules, secret_findings, token_counts, vector_join
+from runscope.llm import (backoff_model, byte_bpe, digest_index, filter_audit, middle_filling, ngram_join, packing, personal_data, quality_rules,
+                          secret_findings, token_counts, vector_join)
 from runscope.session import fresh_output_dir
 
 
@@ -109,3 +110,18 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter(standard, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS),
                         F.sha2(_joined(standard).cast("binary"), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"))
+
+
+def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, step by step in every order."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return filter_audit.filter_interactions(spark, documents(spark, tables_dir), labels)
+
+
+def document_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with digests of the result and of the text rebuilt from it."""
+    moved = documents(spark, tables_dir).select("doc_id", middle_filling.middle_last(F.col("text"), F.col("doc_id")).alias("moved"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return moved.select("doc_id", "moved.n", "moved.form", "moved.prefix_chars", "moved.middle_chars",
+                        digest(F.col("moved.output")).alias("output_sha256"),
+                        digest(middle_filling.original(F.col("moved.output"), F.col("moved.form"))).alias("restored_sha256"))
