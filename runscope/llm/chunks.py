@@ -37,6 +37,14 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
+def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text ends in the bytes of all (one offset more than texts, from 0), and those bytes, uncopied."""
+    _, offsets, data = texts.buffers()
+    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    ends = np.frombuffer(offsets, kind)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    return ends - ends[0], np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]]
+
+
 def distinct_chunks(texts: pa.Array, whole: tuple[str, ...] = ()) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """(first chunk of each text, chunk number of each position, distinct chunks).
 

@@ -16,14 +16,20 @@ from fractions import Fraction
 from itertools import permutations
 from math import comb, factorial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from runscope.llm.chunks import slices, string_bytes
 from runscope.llm.digest_index import text_digest
+from runscope.llm.groups import stored
+from runscope.session import ship_package
 
-# White space of ASCII; everything between it is a word.
-SPACE = r"[ \t-\r]+"
-MARKS = r"[#$%&*|]"
+MARKS = "[#$%&*|]"
+SLICE_BYTES = 256 << 10
 
 
 def _solved(rows: list[list[Fraction]]) -> list[list[Fraction]]:
@@ -115,14 +121,28 @@ def step_report(spark: SparkSession, combinations: DataFrame, names: str, part:
         (F.col("until.toxic") - F.col("earlier.toxic")).alias("toxic_lost"), "shapley")
 
 
-def text_failures(text: Column) -> Column:
-    """The text filters that a text fails, as bits: short, repetitive, shouting, marks."""
-    text = F.coalesce(text, F.lit(""))
-    words = F.filter(F.split(text, SPACE), lambda w: w != "")
-    capitals = F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[A-Z]+", ""))
-    rules = [F.size(words) < 100, 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
-             100 * capitals.cast("long") > 10 * F.length(text).cast("long"), text.rlike(MARKS)]
-    return sum((F.when(rule, 1 << i).otherwise(0) for i, rule in enumerate(rules[1:], 1)), F.when(rules[0], 1).otherwise(0))
+def _failed_bits(texts: pa.Array) -> np.ndarray:
+    """The text filters that each text fails: 1 short, 2 repetitive, 4 shouting, 8 marks."""
+    words = pc.ascii_split_whitespace(texts)
+    flat, of_text = words.flatten(), pc.list_parent_indices(words)
+    real = pc.not_equal(flat, "")
+    numbers = flat.filter(real).dictionary_encode().indices.cast(pa.int64()).to_numpy()
+    of_text = of_text.filter(real).to_numpy().astype(np.int64)
+    different = pc.unique(pa.array(of_text << 32 | numbers)).to_numpy() >> 32
+    n_words, n_different = (np.bincount(x, minlength=len(texts)) for x in (of_text, different))
+
+    ends, raw = string_bytes(texts)
+    capitals = np.searchsorted(np.flatnonzero(raw - np.uint8(ord("A")) < 26), ends)
+    length = pc.utf8_length(texts).to_numpy().astype(np.int64)
+    marked = pc.match_substring_regex(texts, MARKS).to_numpy(zero_copy_only=False)
+    rules = [n_words < 100, 100 * n_different < 80 * n_words, 100 * np.diff(capitals) > 10 * length, marked]
+    return sum(rule.astype(np.int32) << i for i, rule in enumerate(rules))
+
+
+@F.arrow_udf(T.IntegerType())
+def text_failures(texts: pa.Array) -> pa.Array:
+    """The text filters that a text fails, as bits; null counts as empty."""
+    return pa.array(np.concatenate([np.zeros(0, np.int32), *map(_failed_bits, slices(texts, SLICE_BYTES))]))
 
 
 def failed_combinations(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -133,8 +153,9 @@ def failed_combinations(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     the same text filters, so they are first counted together: only one row for each text, part and
     label is compared with the smallest id of its text, however often the text occurs.
     """
+    ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"),
-                       text_failures(F.col(text_col)).alias("failed"), text_digest(F.col(text_col)).alias("digest"))
+                       text_failures(text_col).alias("failed"), text_digest(F.col(text_col)).alias("digest"))
     marked = lambda c: F.coalesce(F.max(F.col(c) == 1), F.lit(False)).alias(c)
     known = labels.select(F.col(id_col).alias("id"), "quality", "toxic").groupBy("id").agg(marked("quality"), marked("toxic"))
     kinds = ["digest", "part", "failed", "quality", "toxic"]
@@ -173,4 +194,5 @@ def filter_interactions(spark: SparkSession, docs: DataFrame, labels: DataFrame,
     has no copies. A document is good or toxic if any of its labels says so. An empty table gives
     no rows. Other columns are ignored.
     """
-    return step_report(spark, failed_combinations(docs, labels, id_col, text_col, part_col), "ABCDE")
+    counted = stored(spark, failed_combinations(docs, labels, id_col, text_col, part_col), "failed-combinations")
+    return step_report(spark, counted, "ABCDE")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from runscope.session import fresh_output_dir
 
@@ -47,6 +50,31 @@ def join_group(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataF
     return rows.join(large, key).unionByName(small.join(groups.where(~hot), key))
 
 
+def with_next(spark: SparkSession, rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Add ``next_*``: the ``columns`` of the following row by the number ``key``, then by ``columns``.
+
+    After the last row comes the first, and nulls come before it. No task sorts all rows: they are cut
+    into ranges of ``key``, four for each shuffle partition, and the first row of each range is
+    also sent to the range before it.
+    """
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    number = rows.select(key, F.col(key).cast("double").alias("_number"))
+    cuts = number.select("_number").na.drop().approxQuantile("_number", [i / ranges for i in range(1, ranges)], 0.2 / ranges)
+    cutter = Bucketizer(splits=[-math.inf, *sorted(set(cuts) or {0.0}), math.inf], inputCol="_number", outputCol="_range")
+    ranged = lambda df: (cutter.transform(df.withColumn("_number", F.col(key).cast("double")))
+                         .withColumn("_range", F.coalesce(F.col("_range").cast("int"), F.lit(-1))).drop("_number"))
+    # One row for each range that has any.
+    firsts = sorted(ranged(rows.select(key)).groupBy("_range").agg(F.min(key)).collect())
+    before = [(first, firsts[i - 1][0]) for i, (_, first) in enumerate(firsts)]
+    before = spark.createDataFrame(before, T.StructType([T.StructField("_first", rows.schema[key].dataType), T.StructField("_before", T.IntegerType())]))
+    placed = ranged(rows).join(F.broadcast(before), F.col(key).eqNullSafe(F.col("_first")), "left")
+    own, sent = F.struct("_range", F.lit(False).alias("sent")), F.struct(F.col("_before").alias("_range"), F.lit(True).alias("sent"))
+    placed = placed.withColumn("_at", F.explode(F.when(F.col("_before").isNull(), F.array(own)).otherwise(F.array(own, sent))))
+    order = Window.partitionBy("_at._range").orderBy("_at.sent", key, *columns)
+    following = placed.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
+    return following.where("not _at.sent").drop("_range", "_first", "_before", "_at")
+
+
 def _to_smallest(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     """For pairs (u, v): attach m, the smallest of u and all its partners."""
     low = stored(spark, pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count("*").alias("n")), "smallest")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.llm import (backoff_model, byte_bpe, digest_index, filter_audit, middle_filling, ngram_join, packing, personal_data, quality_rules,
+from runscope.llm import (backoff_model, byte_bpe, digest_index, filter_audit, fingerprints, middle_filling, ngram_join, packing, personal_data, quality_rules,
                           secret_findings, token_counts, vector_join)
 from runscope.session import fresh_output_dir
 
@@ -125,3 +125,11 @@ def document_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return moved.select("doc_id", "moved.n", "moved.form", "moved.prefix_chars", "moved.middle_chars",
                         digest(F.col("moved.output")).alias("output_sha256"),
                         digest(middle_filling.original(F.col("moved.output"), F.col("moved.form"))).alias("restored_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's similarity digest, beside that of the text with half of it replaced."""
+    known = fingerprints.edit_resistance(spark, documents(spark, tables_dir))
+    return known.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                        F.base64("digest").alias("fingerprint"), F.base64("edited_digest").alias("edited_fingerprint"),
+                        "near_edited", "near_next")

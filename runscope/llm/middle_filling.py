@@ -10,11 +10,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runscope.llm.chunks import slices
+from runscope.llm.chunks import slices, string_bytes
+from runscope.session import ship_package
 
 PREFIX, SUFFIX, MIDDLE = MARKS = "<P>", "<S>", "<M>"
 SLICE_BYTES = 2 << 20
@@ -24,26 +25,16 @@ MOVED = T.StructType([T.StructField("n", T.LongType()), T.StructField("form", T.
                       T.StructField("output", T.StringType())])
 
 
-def _packed(texts: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
-    """Offsets from 0 and the bytes of a string array, whatever part of a larger one it is."""
-    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, kind)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    data = data.slice(int(offsets[0]), int(offsets[-1] - offsets[0])) if data else pa.py_buffer(b"")
-    return offsets - offsets[0], data
-
-
 def units(texts: pa.Array) -> pa.ListArray:
     """Each text as a list of its units, which share the bytes of ``texts``."""
-    ends, data = _packed(texts)
-    raw = np.frombuffer(data, np.uint8)
+    ends, raw = string_bytes(texts)
     letter = (raw | 0x20) - np.uint8(ord("a")) < 26
     begins = (raw & 0xC0) != 0x80
     begins[1:] &= ~(letter[1:] & letter[:-1])
     begins[ends[:-1][ends[:-1] < len(raw)]] = True
     starts = np.flatnonzero(begins)
     offsets = np.append(starts, len(raw)).astype(np.int32)
-    flat = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), data)
+    flat = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(raw))
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, ends).astype(np.int32)), flat)
 
 
@@ -101,6 +92,7 @@ def middle_last(text: Column, key: Column, plain_percent: int = 10, suffix_first
             done += len(part)
         return pa.concat_arrays(out) if out else pa.array([], move.returnType)
 
+    ship_package(SparkSession.active())
     return move(text, draws(key, seed))
 
 
