@@ -127,12 +127,19 @@ def _latest_nonempty(value: str) -> Column:
     return F.max_by(F.col(value), F.when(ok, _pos()))
 
 
-def fold_updates(v: DataFrame) -> DataFrame:
-    """One row per update: phase times, latest status and name."""
-    u = v.where(F.col("event_type").isin("create_update", "update_progress"))
+def update_steps(v: DataFrame) -> DataFrame:
+    return v.where(F.col("event_type").isin("create_update", "update_progress"))
+
+
+def flow_steps(v: DataFrame) -> DataFrame:
+    return v.where(F.col("event_type") == "flow_progress")
+
+
+def fold_updates(u: DataFrame, *within: Column) -> DataFrame:
+    """One row per update from its steps: phase times, latest status and name. A stream also groups by a window, ``within``."""
     state = F.col("update_state")
     t = F.col("event_time")
-    return u.groupBy(*UPDATE_KEY).agg(
+    return u.groupBy(*UPDATE_KEY, *within).agg(
         F.min(F.when(F.col("event_type") == "create_update", t)).alias("creation_time"),
         F.min(F.when(state == "WAITING_FOR_RESOURCES", t)).alias("wait_start_time"),
         F.min(F.when(state == "INITIALIZING", t)).alias("start_time"),
@@ -141,10 +148,9 @@ def fold_updates(v: DataFrame) -> DataFrame:
         F.max_by("pipeline_name", _pos()).alias("pipeline_name"))
 
 
-def fold_flows(v: DataFrame) -> DataFrame:
-    """One row per flow: phase times, latest status, flow id and name, and its
+def fold_flows(f: DataFrame, *within: Column) -> DataFrame:
+    """One row per flow from its steps: phase times, latest status, flow id and name, and its
     metrics and expectations from events up to its newest terminal event."""
-    f = v.where(F.col("event_type") == "flow_progress")
     status = F.col("flow_status")
     t = F.col("event_time")
     aggs = [
@@ -165,8 +171,8 @@ def fold_flows(v: DataFrame) -> DataFrame:
         aggs.append(F.min(F.when(c.isNotNull(), F.struct(_pos().alias("p"), c.alias("v")))).alias(f"_{name}"))
     aggs.append(F.min_by(F.col("_dq.expectations"), F.when(F.col("_dq").isNotNull(), _pos())).alias("_exp"))
     aggs.append(F.min(F.when(F.col("_dq").isNotNull(), _pos())).alias("_exp_pos"))
-    extra = ["cluster_id"] if "cluster_id" in v.columns else []
-    g = f.groupBy(*FLOW_KEY).agg(*aggs, *[F.max_by(c, _pos()).alias(c) for c in extra])
+    extra = ["cluster_id"] if "cluster_id" in f.columns else []
+    g = f.groupBy(*FLOW_KEY, *within).agg(*aggs, *[F.max_by(c, _pos()).alias(c) for c in extra])
     upto = F.col("_last_terminal")
     cols = [F.when(F.col(f"_{n}.p") <= upto, F.col(f"_{n}.v")).alias(n) for n in metrics]
     return g.select(*FLOW_KEY, "queue_start_time", "plan_start_time", "start_time", "completion_time",
@@ -182,8 +188,13 @@ def _emit(df: DataFrame, start_time: str, lo, hi) -> tuple[Column, Column]:
 def update_events(events: DataFrame, lo=None, hi=None) -> DataFrame:
     """Update start and complete events with status and total, wait and run durations."""
     v, cut_u, _ = _cut_before(progress_events(events, hi), lo)
-    u = fold_updates(v).where(F.col("creation_time").isNotNull())
+    u = fold_updates(update_steps(v)).where(F.col("creation_time").isNotNull())
     u = u.join(cut_u, UPDATE_KEY, "left_anti") if lo is not None else u
+    return update_events_from(u, lo, hi)
+
+
+def update_events_from(u: DataFrame, lo=None, hi=None) -> DataFrame:
+    """The start and complete rows of folded updates."""
     start_ok, done_ok = _emit(u, "creation_time", lo, hi)
     arr = F.filter(F.array(F.when(start_ok, F.lit("start")), F.when(done_ok, F.lit("complete"))),
                    lambda e: e.isNotNull())
@@ -205,7 +216,7 @@ def update_events(events: DataFrame, lo=None, hi=None) -> DataFrame:
 def flows(events: DataFrame, lo=None, hi=None) -> DataFrame:
     """Folded flows that may be emitted: with a QUEUED event and no cut-off of their own."""
     v, _, cut_f = _cut_before(progress_events(events, hi), lo)
-    f = fold_flows(v).where(F.col("queue_start_time").isNotNull())
+    f = fold_flows(flow_steps(v)).where(F.col("queue_start_time").isNotNull())
     if lo is not None:
         r = cut_f.select(*[F.col(k).alias(f"_r_{k}") for k in FLOW_KEY])
         f = _null_safe_join(f, r, FLOW_KEY, "left_anti")
@@ -247,14 +258,22 @@ def flow_events(events: DataFrame, lo=None, hi=None) -> DataFrame:
 
 def flow_metrics(events: DataFrame, lo=None, hi=None) -> DataFrame:
     """Backlog, output rows and dropped records of each flow completed in the window."""
-    x = flow_events_from(flows(events, lo, hi), lo, hi).where(F.col("event") == "complete")
+    return flow_metrics_from(flows(events, lo, hi), lo, hi)
+
+
+def flow_metrics_from(f: DataFrame, lo=None, hi=None) -> DataFrame:
+    x = flow_events_from(f, lo, hi).where(F.col("event") == "complete")
     return x.select(*FLOW_KEY, "backlog_bytes", "backlog_file_count", "output_row_count",
                     "dropped_record_count")
 
 
 def flow_expectations(events: DataFrame, lo=None, hi=None) -> DataFrame:
     """Passed and failed records per expectation of each flow completed in the window."""
-    x = flow_events_from(flows(events, lo, hi), lo, hi).where(F.col("event") == "complete")
+    return flow_expectations_from(flows(events, lo, hi), lo, hi)
+
+
+def flow_expectations_from(f: DataFrame, lo=None, hi=None) -> DataFrame:
+    x = flow_events_from(f, lo, hi).where(F.col("event") == "complete")
     e = x.select(*FLOW_KEY, F.explode("expectations").alias("e"))
     return e.select(*FLOW_KEY, F.col("e.name").alias("name"), F.col("e.dataset").alias("dataset"),
                     F.coalesce(F.col("e.passed_records"), F.lit(0.0)).alias("passed_record_count"),
@@ -379,7 +398,7 @@ def recent_update_activity(events: DataFrame, workspaces: DataFrame, k: int = 10
 def recent_flow_activity(events: DataFrame, workspaces: DataFrame, resources: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` flows completed last, with their cluster's name and a link to their update."""
     from runscope.operators.cost import resource_names, workspace_names
-    folded = fold_flows(progress_events(events, None, "cluster_id"))
+    folded = fold_flows(flow_steps(progress_events(events, None, "cluster_id")))
     done = folded.where(F.col("queue_start_time").isNotNull() & F.col("completion_time").isNotNull())
     top = done.orderBy(F.col("completion_time").desc(), *FLOW_KEY).limit(k)
     link = F.concat(F.col("workspace_url"), F.lit("/pipelines/"), F.col("pipeline_id"), F.lit("/updates/"), F.col("update_id"))

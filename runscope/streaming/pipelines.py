@@ -1,12 +1,8 @@
-"""Stateful streaming fold of the pipeline event log.
-
-Updates and flows are folded incrementally with ``applyInPandasWithState``:
-the state of an update (or flow) holds its earliest phase times and its latest
-status and name, ordered by ``pos = (event_time, sequence, id)``. The start
-row is emitted once the creating event is seen; the complete row at the first
-terminal event, never again. State is kept until ``delay`` after the terminal
-event, to absorb late copies, or dropped ``ttl`` after the last event of an
-update or flow that never completes.
+"""The pipeline event log as a stream: updates and flows as they close, and counts of their states.
+
+Updates and flows are folded by the same aggregates as in a batch, within a
+session window: the window of an update ends ``ttl`` after its last event, and
+its row is emitted once, when the watermark has passed that end.
 """
 
 from __future__ import annotations
@@ -19,277 +15,58 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from runscope.functions.times import bucket_seconds
 from runscope.operators import pipelines as pl
 from runscope.session import ship_package
-from runscope.streaming.common import BatchFolderSink, read_sink, read_stream, run_until_caught_up
-
-_POS = ("event_time", "sequence", "id")
-
-
-def _micros(series: pd.Series) -> pd.Series:
-    return pd.to_datetime(series).astype("int64") // 1000
-
-
-def _ts(us):
-    return None if us is None else pd.Timestamp(int(us) * 1000)
-
-
-def _ms(a, b):
-    return None if a is None or b is None else int((b - a) // 1000)
-
-
-def _min(cur, values: pd.Series):
-    v = values.dropna()
-    if v.empty:
-        return cur
-    m = int(v.min())
-    return m if cur is None else min(cur, m)
-
-
-def _latest(cur_pos, cur_val, rows: pd.DataFrame, col: str, nonempty: bool):
-    r = rows
-    if nonempty:
-        r = r[r[col].notna() & (r[col] != "")]
-    if r.empty:
-        return cur_pos, cur_val
-    last = r.iloc[-1]
-    pos = (int(last["_t"]), int(last["sequence"]), str(last["id"]))
-    if cur_pos is None or pos > cur_pos:
-        v = last[col]
-        return pos, (None if pd.isna(v) else v)
-    return cur_pos, cur_val
+from runscope.streaming.common import BatchFolderSink, close_replay, read_sink, read_stream, run_until_caught_up, with_heartbeats
 
 
-def _pos_or_none(t, s, i):
-    return None if t is None else (int(t), int(s), str(i))
+def closed_updates(steps: DataFrame, ttl=86_400) -> DataFrame:
+    """Each update, folded once nothing more of it can arrive: ``ttl`` after its last event, plus the delay."""
+    return pl.fold_updates(steps, F.session_window("event_time", f"{bucket_seconds(ttl)} seconds"))
 
 
-UPDATE_STATE = ("creation", "wait", "start", "completion", "status", "status_t", "status_s", "status_i",
-                "name", "name_t", "name_s", "name_i", "start_emitted", "complete_emitted", "last_event")
-UPDATE_STATE_SCHEMA = ("creation long, wait long, start long, completion long, status string, "
-                       "status_t long, status_s long, status_i string, name string, name_t long, "
-                       "name_s long, name_i string, start_emitted boolean, complete_emitted boolean, "
-                       "last_event long")
-UPDATE_OUT_SCHEMA = ("workspace_id bigint, pipeline_id string, pipeline_name string, update_id string, "
-                     "event string, creation_time timestamp, status string, completion_time timestamp, "
-                     "duration bigint, wait_start_time timestamp, wait_duration bigint, "
-                     "start_time timestamp, run_duration bigint")
-
-
-def _set_timeout(state, st: dict, delay_ms: int, ttl_ms: int) -> None:
-    if st["complete_emitted"] and st["completion"] is not None:
-        at = st["completion"] // 1000 + delay_ms
-    else:
-        at = st["last_event"] // 1000 + ttl_ms
-    state.setTimeoutTimestamp(max(at, state.getCurrentWatermarkMs() + 1))
-
-
-def update_fold(delay_ms: int, ttl_ms: int):
-    def fold(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf["_t"] = _micros(pdf["event_time"])
-        pdf = pdf.sort_values(["_t", "sequence", "id"], kind="mergesort")
-        st = dict(zip(UPDATE_STATE, state.get)) if state.exists else dict.fromkeys(UPDATE_STATE)
-        st["start_emitted"] = bool(st["start_emitted"])
-        st["complete_emitted"] = bool(st["complete_emitted"])
-        state_col = pdf["update_state"]
-        st["creation"] = _min(st["creation"], pdf.loc[pdf["event_type"] == "create_update", "_t"])
-        st["wait"] = _min(st["wait"], pdf.loc[state_col == "WAITING_FOR_RESOURCES", "_t"])
-        st["start"] = _min(st["start"], pdf.loc[state_col == "INITIALIZING", "_t"])
-        st["completion"] = _min(st["completion"], pdf.loc[state_col.isin(pl.UPDATE_TERMINAL), "_t"])
-        pos, st["status"] = _latest(_pos_or_none(st["status_t"], st["status_s"], st["status_i"]),
-                                    st["status"], pdf, "update_state", nonempty=True)
-        if pos:
-            st["status_t"], st["status_s"], st["status_i"] = pos
-        pos, st["name"] = _latest(_pos_or_none(st["name_t"], st["name_s"], st["name_i"]),
-                                  st["name"], pdf, "pipeline_name", nonempty=False)
-        if pos:
-            st["name_t"], st["name_s"], st["name_i"] = pos
-        st["last_event"] = max(int(pdf["_t"].max()), st["last_event"] or 0)
-        ws, pipeline_id, update_id = key
-        rows = []
-        base = {"workspace_id": ws, "pipeline_id": pipeline_id, "pipeline_name": st["name"],
-                "update_id": update_id, "creation_time": _ts(st["creation"])}
-        empty = dict.fromkeys(("status", "completion_time", "duration", "wait_start_time", "wait_duration",
-                               "start_time", "run_duration"))
-        if st["creation"] is not None and not st["start_emitted"]:
-            rows.append({**base, "event": "start", **empty})
-            st["start_emitted"] = True
-        if st["creation"] is not None and st["completion"] is not None and not st["complete_emitted"]:
-            c = st["completion"]
-            rows.append({**base, "event": "complete", "status": st["status"], "completion_time": _ts(c),
-                         "duration": _ms(st["creation"], c), "wait_start_time": _ts(st["wait"]),
-                         "wait_duration": _ms(st["wait"], st["start"] if st["start"] is not None else c),
-                         "start_time": _ts(st["start"]), "run_duration": _ms(st["start"], c)})
-            st["complete_emitted"] = True
-        state.update(tuple(st[k] for k in UPDATE_STATE))
-        _set_timeout(state, st, delay_ms, ttl_ms)
-        if rows:
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in UPDATE_OUT_SCHEMA.split(", ")])
-    return fold
-
-
-METRICS = (("backlog_bytes", "_backlog_bytes"), ("backlog_file_count", "_backlog_files"),
-           ("output_row_count", "_num_output_rows"), ("dropped_record_count", "_dropped_records"))
-FLOW_STATE = ("queue", "plan", "start", "completion", "status", "status_t", "status_s", "status_i",
-              "name", "flow_id", "name_t", "name_s", "name_i", "last_terminal_t", "last_terminal_s",
-              "last_terminal_i", *[f"{m}{x}" for m, _ in METRICS for x in ("", "_t", "_s", "_i")],
-              "expectations", "exp_t", "exp_s", "exp_i", "start_emitted", "complete_emitted", "last_event")
-FLOW_STATE_SCHEMA = ", ".join(
-    f"{n} {'string' if n.endswith('_i') or n in ('status', 'name', 'flow_id', 'expectations') else 'boolean' if n.endswith('emitted') else 'double' if n in [m for m, _ in METRICS] else 'long'}"
-    for n in FLOW_STATE)
-FLOW_OUT_SCHEMA = ("workspace_id bigint, pipeline_id string, pipeline_name string, update_id string, "
-                   "flow_id string, flow_name string, event string, queue_start_time timestamp, "
-                   "status string, completion_time timestamp, queue_duration bigint, "
-                   "plan_start_time timestamp, plan_duration bigint, start_time timestamp, duration bigint, "
-                   "backlog_bytes double, backlog_file_count double, output_row_count double, "
-                   "dropped_record_count double, expectations string")
-
-
-def flow_fold(delay_ms: int, ttl_ms: int):
-    def fold(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf["_t"] = _micros(pdf["event_time"])
-        pdf = pdf.sort_values(["_t", "sequence", "id"], kind="mergesort")
-        st = dict(zip(FLOW_STATE, state.get)) if state.exists else dict.fromkeys(FLOW_STATE)
-        st["start_emitted"] = bool(st["start_emitted"])
-        st["complete_emitted"] = bool(st["complete_emitted"])
-        s = pdf["flow_status"]
-        st["queue"] = _min(st["queue"], pdf.loc[s == "QUEUED", "_t"])
-        st["plan"] = _min(st["plan"], pdf.loc[s == "PLANNING", "_t"])
-        st["start"] = _min(st["start"], pdf.loc[s == "STARTING", "_t"])
-        terminal = s.isin(pl.FLOW_TERMINAL)
-        st["completion"] = _min(st["completion"], pdf.loc[terminal, "_t"])
-        pos, st["status"] = _latest(_pos_or_none(st["status_t"], st["status_s"], st["status_i"]),
-                                    st["status"], pdf, "flow_status", nonempty=True)
-        if pos:
-            st["status_t"], st["status_s"], st["status_i"] = pos
-        name_pos = _pos_or_none(st["name_t"], st["name_s"], st["name_i"])
-        pos, st["name"] = _latest(name_pos, st["name"], pdf, "pipeline_name", nonempty=False)
-        _, st["flow_id"] = _latest(name_pos, st["flow_id"], pdf, "flow_id", nonempty=False)
-        if pos:
-            st["name_t"], st["name_s"], st["name_i"] = pos
-        tp, _ = _latest(_pos_or_none(st["last_terminal_t"], st["last_terminal_s"], st["last_terminal_i"]),
-                        None, pdf[terminal], "flow_status", nonempty=False)
-        if tp:
-            st["last_terminal_t"], st["last_terminal_s"], st["last_terminal_i"] = tp
-        for m, src in METRICS:
-            rows_m = pdf[pdf[src].notna()]
-            if not rows_m.empty:
-                first = rows_m.iloc[0]
-                p = (int(first["_t"]), int(first["sequence"]), str(first["id"]))
-                cur = _pos_or_none(st[f"{m}_t"], st[f"{m}_s"], st[f"{m}_i"])
-                if cur is None or p < cur:
-                    st[m] = float(first[src])
-                    st[f"{m}_t"], st[f"{m}_s"], st[f"{m}_i"] = p
-        dq = pdf[pdf["_has_dq"]]
-        if not dq.empty:
-            first = dq.iloc[0]
-            p = (int(first["_t"]), int(first["sequence"]), str(first["id"]))
-            cur = _pos_or_none(st["exp_t"], st["exp_s"], st["exp_i"])
-            if cur is None or p < cur:
-                st["expectations"] = first["_expectations"] if isinstance(first["_expectations"], str) else "[]"
-                st["exp_t"], st["exp_s"], st["exp_i"] = p
-        st["last_event"] = max(int(pdf["_t"].max()), st["last_event"] or 0)
-        ws, pipeline_id, update_id, flow_name = key
-        base = {"workspace_id": ws, "pipeline_id": pipeline_id, "pipeline_name": st["name"],
-                "update_id": update_id, "flow_id": st["flow_id"], "flow_name": flow_name,
-                "queue_start_time": _ts(st["queue"])}
-        empty = dict.fromkeys(("status", "completion_time", "queue_duration", "plan_start_time",
-                               "plan_duration", "start_time", "duration", "backlog_bytes",
-                               "backlog_file_count", "output_row_count", "dropped_record_count",
-                               "expectations"))
-        rows = []
-        if st["queue"] is not None and not st["start_emitted"]:
-            rows.append({**base, "event": "start", **empty})
-            st["start_emitted"] = True
-        if st["queue"] is not None and st["completion"] is not None and not st["complete_emitted"]:
-            c = st["completion"]
-            upto = _pos_or_none(st["last_terminal_t"], st["last_terminal_s"], st["last_terminal_i"])
-
-            def picked(m):
-                p = _pos_or_none(st[f"{m}_t"], st[f"{m}_s"], st[f"{m}_i"])
-                return st[m] if p is not None and upto is not None and p <= upto else None
-
-            ep = _pos_or_none(st["exp_t"], st["exp_s"], st["exp_i"])
-            nxt = next(v for v in (st["plan"], st["start"], c) if v is not None)
-            rows.append({**base, "event": "complete", "status": st["status"], "completion_time": _ts(c),
-                         "queue_duration": _ms(st["queue"], nxt), "plan_start_time": _ts(st["plan"]),
-                         "plan_duration": _ms(st["plan"], st["start"] if st["start"] is not None else c),
-                         "start_time": _ts(st["start"]), "duration": _ms(st["start"], c),
-                         **{m: picked(m) for m, _ in METRICS},
-                         "expectations": st["expectations"] if ep is not None and ep <= upto else None})
-            st["complete_emitted"] = True
-        state.update(tuple(st[k] for k in FLOW_STATE))
-        _set_timeout(state, st, delay_ms, ttl_ms)
-        if rows:
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in FLOW_OUT_SCHEMA.split(", ")])
-    return fold
-
-
-EXPECTATIONS_TYPE = "array<struct<name:string,dataset:string,passed_records:double,failed_records:double>>"
-
-
-def _stream_events(spark: SparkSession, source: str, schema, delay) -> DataFrame:
-    ev = pl.progress_events(read_stream(spark, source, schema))
-    return ev.withWatermark("event_time", f"{bucket_seconds(delay)} seconds")
-
-
-def update_stream(events: DataFrame, delay="7 days", ttl=86_400) -> DataFrame:
-    u = events.where(F.col("event_type").isin("create_update", "update_progress")).select(
-        "workspace_id", "pipeline_id", "update_id", "id", "event_type", "event_time", "sequence",
-        "pipeline_name", "update_state")
-    ship_package(events.sparkSession)
-    return u.groupBy(*pl.UPDATE_KEY).applyInPandasWithState(
-        update_fold(bucket_seconds(delay) * 1000, bucket_seconds(ttl) * 1000), UPDATE_OUT_SCHEMA,
-        UPDATE_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def flow_stream(events: DataFrame, delay="7 days", ttl=86_400) -> DataFrame:
-    f = events.where(F.col("event_type") == "flow_progress").select(
-        *pl.FLOW_KEY, "id", "event_time", "sequence", "pipeline_name", "flow_id", "flow_status",
-        F.col("_metrics.backlog_bytes").alias("_backlog_bytes"),
-        F.col("_metrics.backlog_files").alias("_backlog_files"),
-        F.col("_metrics.num_output_rows").alias("_num_output_rows"),
-        F.col("_dq.dropped_records").alias("_dropped_records"),
-        F.col("_dq").isNotNull().alias("_has_dq"),
-        F.to_json(F.col("_dq.expectations")).alias("_expectations"))
-    ship_package(events.sparkSession)
-    return f.groupBy(*pl.FLOW_KEY).applyInPandasWithState(
-        flow_fold(bucket_seconds(delay) * 1000, bucket_seconds(ttl) * 1000), FLOW_OUT_SCHEMA,
-        FLOW_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+def closed_flows(steps: DataFrame, ttl=86_400) -> DataFrame:
+    """Each flow, folded once nothing more of it can arrive."""
+    return pl.fold_flows(steps, F.session_window("event_time", f"{bucket_seconds(ttl)} seconds"))
 
 
 def flow_outputs(out_dir: str):
     """foreachBatch sink writing flow events, flow metrics and expectations."""
+    sinks = [BatchFolderSink(f"{out_dir}/flow_events", lambda f: pl.flow_events_from(f).select(*pl.FLOW_EVENT_COLUMNS)),
+             BatchFolderSink(f"{out_dir}/flow_metrics", pl.flow_metrics_from),
+             BatchFolderSink(f"{out_dir}/flow_expectations", pl.flow_expectations_from)]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        BatchFolderSink(f"{out_dir}/flow_events", lambda b: b.select(*pl.FLOW_EVENT_COLUMNS))(batch, batch_id)
-        done = batch.where(F.col("event") == "complete")
-        BatchFolderSink(f"{out_dir}/flow_metrics", lambda b: b.select(
-            *pl.FLOW_KEY, "backlog_bytes", "backlog_file_count", "output_row_count",
-            "dropped_record_count"))(done, batch_id)
-        BatchFolderSink(f"{out_dir}/flow_expectations", lambda b: b.select(
-            *pl.FLOW_KEY, F.explode(F.from_json("expectations", EXPECTATIONS_TYPE)).alias("e")).select(
-            *pl.FLOW_KEY, F.col("e.name").alias("name"), F.col("e.dataset").alias("dataset"),
-            F.coalesce("e.passed_records", F.lit(0.0)).alias("passed_record_count"),
-            F.coalesce("e.failed_records", F.lit(0.0)).alias("failed_record_count")))(done, batch_id)
+        batch = batch.where(F.col("queue_start_time").isNotNull()).persist()
+        for sink in sinks:
+            sink(batch, batch_id)
         batch.unpersist()
     return write
 
 
 def stream_update_flow_events(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
-                              delay="7 days", ttl=86_400):
-    """Run the update and flow folds over events landing at ``source``."""
-    ev = _stream_events(spark, source, schema, delay)
-    run_until_caught_up(update_stream(ev, delay, ttl), f"{checkpoint}/updates",
-                        path=f"{out_dir}/update_events")
-    ev = _stream_events(spark, source, schema, delay)
-    run_until_caught_up(flow_stream(ev, delay, ttl), f"{checkpoint}/flows", sink=flow_outputs(out_dir))
+                              delay="7 days", ttl=86_400, close: bool = False):
+    """Write the events, metrics and expectations of updates and flows as they close.
+
+    An update or flow is held until the watermark, ``delay`` behind the newest event, is ``ttl`` past
+    its last event. It is then emitted whole, once, so the order in which its events landed doesn't
+    matter. ``close`` ends a replay: it also emits what is still held after the last landed event.
+    """
+    beats = f"{out_dir}/heartbeats"
+
+    def steps(kind) -> DataFrame:
+        return with_heartbeats(kind(pl.progress_events(read_stream(spark, source, schema))), "event_time", delay, beats)
+
+    def catch_up():
+        updates = closed_updates(steps(pl.update_steps), ttl)
+        run_until_caught_up(updates, f"{checkpoint}/updates", sink=BatchFolderSink(
+            f"{out_dir}/update_events", lambda u: pl.update_events_from(u.where(F.col("creation_time").isNotNull()))))
+        flows = closed_flows(steps(pl.flow_steps), ttl)
+        run_until_caught_up(flows, f"{checkpoint}/flows", sink=flow_outputs(out_dir))
+
+    catch_up()
+    if close:
+        landed = pl.progress_events(spark.read.schema(schema).parquet(source))
+        close_replay(spark, beats, landed.agg(F.max("event_time")).first()[0], delay, ttl)
+        catch_up()
 
 
 # The pipeline state summary as a stream. A fold keyed by update or flow (and

@@ -14,10 +14,10 @@ from runscope.streaming.common import settled
 from tests.conftest import data_root
 
 
-def land_in_parts(spark, name: str, order_col, parts: int = 2):
+def land_in_parts(spark, name: str, order_col, parts: int = 2, table: str = "sf0.001"):
     """Copy a landed table into a landing folder in ``parts`` files by time, and
     return the folder, the schema and the function that lands part ``i``."""
-    src = spark.read.parquet(str(data_root() / "sf0.001" / f"{name}.parquet"))
+    src = spark.read.parquet(str(data_root() / table / f"{name}.parquet"))
     folder = tempfile.mkdtemp(prefix="run-landing-")
     ranked = src.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
 
@@ -51,29 +51,61 @@ def test_run_events_survive_restarts(spark, out, order):
     same(tasks, runs.task_run_events(src).select(*tasks.columns))
 
 
-@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
-def test_query_events_survive_restarts(spark, out, order):
-    folder, schema, src, land = land_in_parts(spark, "query_history", "query_end_time_ms")
-    res = spark.read.parquet(str(data_root() / "sf0.001" / "resources.parquet"))
-    ws = spark.read.parquet(str(data_root() / "sf0.001" / "workspaces.parquet"))
-    for i in order:
+@pytest.mark.parametrize("table", ["sf0.001", "odd"])
+def test_query_events_and_rates_equal_the_batch_however_rows_land(spark, out, table):
+    folder, schema, src, land = land_in_parts(spark, "query_history", F.xxhash64("query_id", "is_final", "duration"), table=table)
+    res, ws = (spark.read.parquet(str(data_root() / table / f"{name}.parquet")) for name in ("resources", "workspaces"))
+    late = {"delay": "3650 days", "spread": "3650 days"}
+    for i in range(2):
+        land(i)
+        sql_history.stream_query_events(spark, folder, schema, res, ws, out, f"{out}/cp", **late, close=i == 1)
+        sql_history.stream_query_rates(spark, folder, schema, f"{out}/r", f"{out}/r/cp", **late, close=i == 1)
+    batch = qh.query_events(src, res, ws)
+    same(spark.read.schema(batch.schema).parquet(f"{out}/query_events").drop("batch"), batch)
+    rounded = lambda df: df.select("bucket_start", "queries", *[F.round(c, 6) for c in ("finished_per_second", "avg_seconds", "error_percent")])
+    want = (qh.query_latency(batch).join(qh.query_error_rate(batch), ["bucket_start", "queries"])
+            .join(qh.query_throughput(batch).drop("queries"), "bucket_start", "left").fillna(0.0, ["queries_per_second"])
+            .withColumnRenamed("queries_per_second", "finished_per_second"))
+    same(rounded(spark.read.parquet(f"{out}/r/rates")), rounded(want))
+
+
+def test_a_later_or_final_version_of_a_query_takes_the_place_of_another(spark, out):
+    # Made-up versions of two queries: the later end wins, then the final row.
+    rows = [(1, "a", "FINISHED", 60_000, False, 20), (1, "b", "FAILED", 59_999, True, 7), (1, "a", "FINISHED", 60_000, True, 10),
+            (1, "b", "FINISHED", 119_999, False, 9), (1, "c", "RUNNING", 60_000, False, 1)]
+    schema = "workspace_id long, query_id string, status string, query_end_time_ms long, is_final boolean, duration long"
+    folder = tempfile.mkdtemp(prefix="run-landing-")
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).write.mode("append").parquet(folder)
+        sql_history.stream_query_rates(spark, folder, spark.createDataFrame([], schema).schema, out, f"{out}/cp", close=i == 4)
+    [got] = spark.read.parquet(f"{out}/rates").collect()
+    assert (got.bucket_start.minute, got.queries, got.error_percent) == (1, 2, 0.0)
+    assert got.avg_seconds == pytest.approx(0.0095)
+
+
+@pytest.mark.parametrize("table", ["sf0.001", "odd"])
+def test_pipeline_fold_doesnt_depend_on_when_events_land(spark, out, table):
+    folder, schema, src, land = land_in_parts(spark, "pipeline_events", F.xxhash64("id"), parts=3, table=table)
+    for i in range(3):
         land(i)
-        sql_history.stream_query_events(spark, folder, schema, res, ws, out, f"{out}/cp")
-    cols = ["workspace_id", "id", "status", "end_time", "duration", "query"]
-    got = settled(spark.read.parquet(f"{out}/query_events"), sql_history.QUERY_KEY, "end_time", latest=True).select(*cols)
-    same(got, qh.query_events(src, res, ws).select(*cols))
+        pipelines.stream_update_flow_events(spark, folder, schema, out, f"{out}/cp", delay="3650 days", ttl="3650 days", close=i == 2)
+    pipelines.stream_update_flow_events(spark, folder, schema, out, f"{out}/cp", delay="3650 days", ttl="3650 days")
+    for name in ("update_events", "flow_events", "flow_metrics", "flow_expectations"):
+        batch = getattr(pl, name)(src)
+        same(spark.read.schema(batch.schema).parquet(f"{out}/{name}").drop("batch"), batch)
 
 
-def test_pipeline_fold_survives_restarts(spark, out):
-    folder, schema, src, land = land_in_parts(spark, "pipeline_events", "timestamp")
-    for i in range(2):
+def test_updates_are_emitted_once_they_can_no_longer_change(spark, out):
+    folder, schema, src, land = land_in_parts(spark, "pipeline_events", "timestamp", parts=4)
+    batch, seen = pl.update_events(src), 0
+    for i in range(4):
         land(i)
-        pipelines.stream_update_flow_events(spark, folder, schema, out, f"{out}/cp")
-    pipelines.stream_update_flow_events(spark, folder, schema, out, f"{out}/cp")
-    batch_updates = pl.update_events(src)
-    same(spark.read.parquet(f"{out}/update_events").select(*batch_updates.columns), batch_updates)
-    batch_flows = pl.flow_events(src)
-    same(spark.read.parquet(f"{out}/flow_events").select(*batch_flows.columns), batch_flows)
+        pipelines.stream_update_flow_events(spark, folder, schema, out, f"{out}/cp", delay="1 day", close=i == 3)
+        emitted = spark.read.schema(batch.schema).parquet(f"{out}/update_events").drop("batch")
+        assert emitted.exceptAll(batch).count() == 0
+        assert emitted.count() > seen or i == 0
+        seen = emitted.count()
+    same(emitted, batch)
 
 
 def test_pipeline_summary_stream_matches_batch_at_each_landing(spark, out):
