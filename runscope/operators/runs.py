@@ -50,7 +50,7 @@ def job_run_events(runs: DataFrame, lo=None, hi=None) -> DataFrame:
     single = done & ~F.col("_multi")
     return ev.select(
         "workspace_id", "job_id", "run_id", "event", "event_time", "run_name", "run_type", "trigger",
-        "attempt", "is_retry", "state", "start_time",
+        "attempt", "is_retry", F.when(done, F.col("state")).alias("state"), "start_time",
         F.when(done, F.col("_end")).alias("end_time"),
         F.when(done, F.col("_code")).alias("termination_code"),
         F.when(done, F.col("_type")).alias("termination_type"),

@@ -47,7 +47,7 @@ def job_snapshots(polls: DataFrame) -> DataFrame:
     return polls.select(*POLL_CONTEXT, F.explode("jobs").alias("j"))
 
 
-def spark_job_events(polls: DataFrame, lo=None, hi=None) -> DataFrame:
+def spark_job_events(polls: DataFrame, lo=None, hi=None, with_observed_at: bool = False) -> DataFrame:
     """Spark job start and complete events, each once, window (lo, hi]."""
     j = job_snapshots(polls).where(
         ~spark_time_invalid("j.submissionTime") & ~spark_time_invalid("j.completionTime"))
@@ -67,7 +67,7 @@ def spark_job_events(polls: DataFrame, lo=None, hi=None) -> DataFrame:
     return ev.select("workspace_id", "cluster_id", "app_id", "app_name", "job_id", "event",
                      "event_time", "submission_time", "completion_time", "job_name", "job_group",
                      "job_tags", "description", "status", duration.alias("duration"),
-                     *[out for out, _ in JOB_COUNTS])
+                     *[out for out, _ in JOB_COUNTS], *(["observed_at"] if with_observed_at else []))
 
 
 def _trimmed(c: Column) -> Column:
@@ -217,7 +217,7 @@ def reported_stages(polls: DataFrame, fields, lo=None) -> DataFrame:
     return s
 
 
-def spark_stage_events(polls: DataFrame, lo=None, hi=None) -> DataFrame:
+def spark_stage_events(polls: DataFrame, lo=None, hi=None, with_observed_at: bool = False) -> DataFrame:
     """Stage start (first task launch) and complete events, each once, window (lo, hi]."""
     s = reported_stages(polls, ["stageId", "attemptId", "name", "description", "details",
                                 "submissionTime", *[src for _, src in STAGE_METRICS]], lo)
@@ -238,7 +238,8 @@ def spark_stage_events(polls: DataFrame, lo=None, hi=None) -> DataFrame:
     return ev.select("workspace_id", "app_id", "app_name", "stage_id", "attempt_id", "event",
                      "event_time", "stage_name", "job_description", "details", "status",
                      "submission_time", "first_task_launched_time", "completion_time",
-                     duration.alias("duration"), *[out for out, _ in STAGE_METRICS])
+                     duration.alias("duration"), *[out for out, _ in STAGE_METRICS],
+                     *(["observed_at"] if with_observed_at else []))
 
 
 TASK_EVENT_COLUMNS = (
@@ -271,12 +272,12 @@ def spark_task_events_with_stage(polls: DataFrame, lo=None, hi=None) -> DataFram
                          ("complete", F.when(_win(end, lo, hi), end))], keep)
     ev = first_sighting(ev, ["app_id", "stage_id", "stage_attempt_id", "task_id", "event"])
     ev = ev.withColumn("duration", F.when(F.col("event") == "complete", F.col("_duration")))
-    return ev.select(*TASK_EVENT_COLUMNS, "job_description")
+    return ev.select(*TASK_EVENT_COLUMNS, "job_description", "observed_at")
 
 
-def spark_task_events(polls: DataFrame, lo=None, hi=None) -> DataFrame:
+def spark_task_events(polls: DataFrame, lo=None, hi=None, with_observed_at: bool = False) -> DataFrame:
     """Task start and complete events, each once, window (lo, hi]."""
-    return spark_task_events_with_stage(polls, lo, hi).select(*TASK_EVENT_COLUMNS)
+    return spark_task_events_with_stage(polls, lo, hi).select(*TASK_EVENT_COLUMNS, *(["observed_at"] if with_observed_at else []))
 
 
 def skipped_stages(polls: DataFrame, job_events: DataFrame) -> DataFrame:

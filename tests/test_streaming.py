@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from runscope.operators import pipelines as pl
-from runscope.operators import runs
+from runscope.operators import runs, sparkapp
 from runscope.operators import sql_history as qh
 from runscope.streaming import lifecycle, logs, pipelines, sql_history
 from runscope.streaming.common import settled
@@ -51,6 +51,27 @@ def test_run_events_survive_restarts(spark, out, order):
     same(tasks, runs.task_run_events(src).select(*tasks.columns))
 
 
+@pytest.mark.parametrize("table", ["sf0.001", "odd"])
+def test_spark_events_settle_on_the_batch_however_polls_land(spark, out, table):
+    folder, schema, src, land = land_in_parts(spark, "spark_app_polls", F.xxhash64("app_id", "observed_at"), table=table)
+    for i in range(2):
+        land(i)
+        lifecycle.stream_spark_lifecycle(spark, folder, schema, out, f"{out}/cp", with_samples=False)
+    got = lifecycle.settled_spark_lifecycle(spark, out)
+    jobs = sparkapp.spark_job_events(src)
+    groups = sparkapp.job_group_ids(src).select("app_id", "job_id", "workflow_job_id", "task_run_id")
+    owners = sparkapp.attribute_stages(src).select("app_id", "stage_id", "workflow_job_id", "task_run_id")
+    cols = ["event", "event_time", "status", "workflow_job_id", "task_run_id"]
+    same(got.where("entity = 'job'").select("app_id", "entity_id", *cols),
+         jobs.join(groups, ["app_id", "job_id"], "left").select("app_id", "job_id", *cols))
+    stage = ["app_id", "stage_id", "attempt_id", "event", "event_time", "status"]
+    stages = sparkapp.spark_stage_events(src).select(*stage).union(sparkapp.skipped_stages(src, jobs).select(*stage))
+    same(got.where("entity = 'stage'").select("app_id", "entity_id", "attempt_id", *cols),
+         stages.join(owners, ["app_id", "stage_id"], "left").select("app_id", "stage_id", F.col("attempt_id").cast("bigint"), *cols))
+    same(got.where("entity = 'task'").select("app_id", "entity_id", *cols),
+         sparkapp.spark_task_events(src).join(owners, ["app_id", "stage_id"], "left").select("app_id", "task_id", *cols))
+
+
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
 def test_query_events_and_rates_equal_the_batch_however_rows_land(spark, out, table):
     folder, schema, src, land = land_in_parts(spark, "query_history", F.xxhash64("query_id", "is_final", "duration"), table=table)
