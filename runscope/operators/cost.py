@@ -178,8 +178,19 @@ def cost_per_job(usage: DataFrame, prices: DataFrame, job_versions: DataFrame, d
     return redact_identity(out, include_identity)
 
 
+def timeline_around(timeline: DataFrame, usage: DataFrame) -> DataFrame:
+    """The run periods that any of the ``usage`` can fall in.
+
+    The earliest and latest usage are looked up first, so that the bounds are constants which
+    reach the timeline's scan: a day of usage doesn't read years of runs.
+    """
+    first, last = usage.agg(F.min("usage_start_time"), F.max("usage_start_time")).first()
+    hour = lambda t: bucket_start(F.lit(t).cast("timestamp"), "1 hour")
+    return timeline.where((F.col("period_end_time") >= hour(first)) & (F.col("period_start_time") < hour(last) + F.expr("INTERVAL 1 HOUR")))
+
+
 def _timeline_match(u: DataFrame, timeline: DataFrame) -> DataFrame:
-    t = timeline.select(
+    t = timeline_around(timeline, u).select(
         F.col("workspace_id").alias("_t_ws"), F.col("job_id").alias("_t_job"),
         F.col("run_id").alias("_t_run"), "period_start_time", "period_end_time", "result_state")
     cond = (
@@ -300,8 +311,11 @@ def attempt_cost(usage: DataFrame, prices: DataFrame, timeline: DataFrame, day,
 
 
 def failure_cost(usage: DataFrame, prices: DataFrame, timeline: DataFrame,
-                 job_versions: DataFrame, day, include_identity: bool = True) -> DataFrame:
-    """Per job for one day: terminal runs, failures and list cost of failed attempts."""
+                 job_versions: DataFrame, day, include_identity: bool = True, attempts: DataFrame | None = None) -> DataFrame:
+    """Per job for one day: terminal runs, failures and list cost of failed attempts.
+
+    ``attempts`` are the day's :func:`attempt_costs`, where they are already known.
+    """
     lo = day_start(_date(day))
     terminal = timeline.where(
         F.col("result_state").isNotNull() & (F.col("period_end_time") >= lo)
@@ -310,7 +324,7 @@ def failure_cost(usage: DataFrame, prices: DataFrame, timeline: DataFrame,
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("result_state").isin(*FAILED_STATES)).alias("failures"),
         F.max("period_end_time").alias("last_seen_date"))
-    failed = attempt_costs(usage, prices, timeline, day).where(
+    failed = (attempts or attempt_costs(usage, prices, timeline, day)).where(
         F.col("result_state").isin(*FAILED_STATES))
     cost = failed.groupBy("workspace_id", "job_id").agg(
         F.sum("attempt_cost").alias("list_cost"),
@@ -323,16 +337,16 @@ def failure_cost(usage: DataFrame, prices: DataFrame, timeline: DataFrame,
 
 
 def repair_cost(usage: DataFrame, prices: DataFrame, timeline: DataFrame,
-                job_versions: DataFrame, day, include_identity: bool = True) -> DataFrame:
+                job_versions: DataFrame, day, include_identity: bool = True, attempts: DataFrame | None = None) -> DataFrame:
     """Per repaired run: repairs over all history, repair time, and the day's cost
-    of its unsuccessful attempts."""
+    of its unsuccessful attempts (``attempts`` as in :func:`failure_cost`)."""
     terminal = timeline.where(F.col("result_state").isNotNull())
     runs = terminal.groupBy("workspace_id", "job_id", "run_id").agg(
         F.count(F.lit(1)).alias("_terminal_rows"),
         F.min("period_end_time").alias("_first_end"),
         F.max(F.when(F.col("result_state") == "SUCCEEDED", F.col("period_end_time"))).alias("_success"),
     ).where(F.col("_terminal_rows") > 1)
-    unsuccessful = attempt_costs(usage, prices, timeline, day).where(
+    unsuccessful = (attempts or attempt_costs(usage, prices, timeline, day)).where(
         F.col("result_state") != "SUCCEEDED")
     cost = unsuccessful.groupBy("workspace_id", "job_id", "run_id").agg(
         F.sum("attempt_cost").alias("list_cost"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ from runscope.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 
-
 def price_lookup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the price lookup table whole and return it."""
     out = out_dir or fresh_output_dir(spark, "price_lookup")
@@ -38,49 +38,62 @@ def usage_reject_reason():
             .when(F.col("sku_name").isNull() | F.col("cloud").isNull(), F.lit("sku or cloud is missing")))
 
 
+JOB_COST_QUERIES = ("jobs_cost_list_cost_per_job_run", "jobs_cost_list_cost_per_job",
+                    "jobs_cost_frequent_failures", "jobs_cost_most_retries")
+
+
 def run_daily_cost_refresh(spark: SparkSession, tables_dir: str, out_dir: str, day=DEFAULT_DAY,
                            include_identity: bool = False, enabled=None) -> dict[str, bool]:
     """Recompute one usage day: usage events, the price lookup and the enabled cost results.
 
-    Repeatable: the day's usage-event partition and each result's
-    (day, query_id) partition of ``job_cost`` are overwritten; other days stay.
-    A failing cost query is logged and does not stop the others. Returns
-    which queries succeeded.
+    All new results of the day are published at once; other days stay. A failing cost query is
+    logged, keeps its published result and does not stop the others. Returns which queries succeeded.
     """
     t = Tables(spark, tables_dir)
+    out = sinks.Publication(spark, out_dir)
     # The day's usage feeds every output below; it is read from the scan once.
     usage = cost.usage_for_day(t.billing_usage, day).persist()
     checked = usage.withColumn("reject_reason", usage_reject_reason())
-    rejects = checked.where(F.col("reject_reason").isNotNull())
+    of_day = lambda rows: rows.withColumn("day", F.lit(str(day)).cast("date"))
     good = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    sinks.replace_partition(rejects, f"{out_dir}/rejects/usage", usage_date=day)
-    sinks.replace_partition(
-        cost.usage_events(good, t.job_versions, t.workspaces, t.resources, None, include_identity),
-        f"{out_dir}/usage_events", usage_date=day)
+    out.write(of_day(checked.where(F.col("reject_reason").isNotNull())), "rejected_usage", [day])
+    out.write(of_day(cost.usage_events(good, t.job_versions, t.workspaces, t.resources, None, include_identity)), "usage_events", [day])
     sinks.replace_table(cost.price_lookup(t.list_prices), f"{out_dir}/price_lookup")
-    builders = {
-        "jobs_cost_list_cost_per_job_run": lambda: cost.cost_per_job_run(
-            good, t.list_prices, t.job_versions, day, include_identity),
-        "jobs_cost_list_cost_per_job": lambda: cost.cost_per_job(
-            good, t.list_prices, t.job_versions, day, include_identity),
-        "jobs_cost_frequent_failures": lambda: cost.failure_cost(
-            good, t.list_prices, t.job_run_timeline, t.job_versions, day, include_identity),
-        "jobs_cost_most_retries": lambda: cost.repair_cost(
-            good, t.list_prices, t.job_run_timeline, t.job_versions, day, include_identity),
-    }
+    costs = (good, t.list_prices, t.job_run_timeline)
+    attempts = None
+
+    def shared_attempts() -> DataFrame:
+        nonlocal attempts
+        attempts = attempts or cost.attempt_costs(*costs, day).persist()
+        return attempts
+
+    builders = dict(zip(JOB_COST_QUERIES, (
+        lambda: cost.cost_per_job_run(good, t.list_prices, t.job_versions, day, include_identity),
+        lambda: cost.cost_per_job(good, t.list_prices, t.job_versions, day, include_identity),
+        lambda: cost.failure_cost(*costs, t.job_versions, day, include_identity, shared_attempts()),
+        lambda: cost.repair_cost(*costs, t.job_versions, day, include_identity, shared_attempts()))))
     status = {}
-    for query_id in (enabled or list(builders)):
+    for query_id in (enabled or builders):
         try:
-            result = cost.tag_cost_result(builders[query_id](), query_id, day)
-            sinks.replace_partition(result, f"{out_dir}/job_cost", day=day, query_id=query_id)
+            out.write(cost.tag_cost_result(builders[query_id](), query_id, day), query_id, [day])
             status[query_id] = True
         except Exception:
             log.exception("cost query %s failed for %s", query_id, day)
             status[query_id] = False
-    usage.unpersist()
+    out.publish()
+    for rows in filter(None, (usage, attempts)):
+        rows.unpersist()
     return status
 
 
+def published_job_costs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The published results of all cost queries and days, stacked."""
+    columns = [F.col(n).cast(t).alias(n) for n, t in cost.JOB_COST_COLUMNS]
+    found = [sinks.read_published(spark, out_dir, query_id) for query_id in JOB_COST_QUERIES]
+    none = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in cost.JOB_COST_COLUMNS))
+    return reduce(DataFrame.unionByName, [rows.select(*columns) for rows in found if rows is not None], none)
+
+
 def daily_cost_refresh(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY,
                        out_dir: str | None = None, include_identity: bool = True) -> DataFrame:
     """Run the daily refresh and return the day's stored job-cost rows.
@@ -91,17 +104,14 @@ def daily_cost_refresh(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY,
     status = run_daily_cost_refresh(spark, tables_dir, out, day, include_identity)
     if failed := [query_id for query_id, done in status.items() if not done]:
         raise RuntimeError(f"cost queries failed for {day}: {', '.join(failed)}")
-    stored = spark.read.parquet(f"{out}/job_cost")
-    names = [n for n, _ in cost.JOB_COST_COLUMNS]
-    return stored.where(F.col("day") == F.lit(str(day)).cast("date")).select(
-        *[F.col(n).cast(t).alias(n) for n, t in cost.JOB_COST_COLUMNS]).select(*names)
+    return published_job_costs(spark, out).where(F.col("day") == F.lit(str(day)).cast("date"))
 
 
 def late_usage_restatement(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            include_identity: bool = True) -> DataFrame:
-    """Store all cost results of every day with late billing records anew, and return how far job costs moved.
+    """Publish all cost results of every day with late billing records anew, and return how far job costs moved.
 
-    Only the (day, query) partitions of those days in ``job_cost`` are replaced.
+    The results of other days stay.
     """
     t = Tables(spark, tables_dir)
     out = out_dir or fresh_output_dir(spark, "late_usage_restatement")
@@ -112,29 +122,22 @@ def late_usage_restatement(spark: SparkSession, tables_dir: str, out_dir: str |
         return moved
     lo, hi = days[0], days[-1] + dt.timedelta(days=1)
     usage = t.billing_usage.where(F.col("usage_date").isin(days))
-    results = {
-        "jobs_cost_list_cost_per_job_run": cost_reports.cost_per_job_run_daily(usage, t.list_prices, t.job_versions, lo, hi),
-        "jobs_cost_list_cost_per_job": cost_reports.cost_per_job_daily(usage, t.list_prices, t.job_versions, lo, hi),
-        "jobs_cost_frequent_failures": cost_reports.failure_cost_daily(
-            usage, t.list_prices, t.job_run_timeline, t.job_versions, lo, hi).where(F.col("day").isin(days)),
-        "jobs_cost_most_retries": cost_reports.repair_cost_daily(usage, t.list_prices, t.job_run_timeline, t.job_versions, days),
-    }
+    results = dict(zip(JOB_COST_QUERIES, (
+        cost_reports.cost_per_job_run_daily(usage, t.list_prices, t.job_versions, lo, hi),
+        cost_reports.cost_per_job_daily(usage, t.list_prices, t.job_versions, lo, hi),
+        cost_reports.failure_cost_daily(usage, t.list_prices, t.job_run_timeline, t.job_versions, lo, hi).where(F.col("day").isin(days)),
+        cost_reports.repair_cost_daily(usage, t.list_prices, t.job_run_timeline, t.job_versions, days))))
+    publication = sinks.Publication(spark, out)
     for query_id, result in results.items():
-        rows = cost.tag_cost_result(cost.redact_identity(result, include_identity), query_id, F.col("day"))
-        path = fresh_output_dir(spark, "restated") + "/rows"
-        rows.write.parquet(path)
-        restated = spark.read.parquet(path)
-        sinks.overwrite_partitions(restated, f"{out}/job_cost", "day", "query_id")
-        # A day without rows has no partition to overwrite the stored one with.
-        for day in set(days) - {r["day"] for r in restated.select("day").distinct().collect()}:
-            sinks.replace_partition(restated.limit(0), f"{out}/job_cost", day=day, query_id=query_id)
+        publication.write(cost.tag_cost_result(cost.redact_identity(result, include_identity), query_id, F.col("day")), query_id, days)
+    publication.publish()
     return moved
 
 
 def export_events(spark: SparkSession, tables_dir: str, event_type: str = "WorkflowJobRunEvent",
-                  out_dir: str | None = None, static_tags: dict[str, str] | None = None) -> DataFrame:
-    """Append run events to an event store by type and date and return the store."""
+                  out_dir: str | None = None, static_tags: dict[str, str] | None = None, export: str = "all") -> DataFrame:
+    """Append run events to an event store by type and date and return the store; a repeated ``export`` adds nothing."""
     out = out_dir or fresh_output_dir(spark, "events")
     sinks.write_events(runs.job_run_events(Tables(spark, tables_dir).job_runs), event_type,
-                       f"{out}/events", static_tags=static_tags)
+                       f"{out}/events", static_tags=static_tags, export=export)
     return sinks.read_events(spark, f"{out}/events")

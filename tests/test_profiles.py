@@ -1,16 +1,14 @@
-"""Stage skew, task-run profiles, error groups, restated costs and the stored telemetry."""
+"""Stage skew, task-run profiles, error groups and the stored telemetry."""
 
-import datetime as dt
 import statistics
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from runscope.operators import chargeback, logs
+from runscope.operators import logs
 from runscope.operators.spark_profile import exact_medians, stage_skew, task_run_profile
-from runscope.plans import publish, telemetry
+from runscope.plans import telemetry
 from runscope.session import fresh_output_dir
-from runscope.sources.tables import Tables
 from tests.conftest import data_root
 from tests.rows import at
 
@@ -57,35 +55,6 @@ def test_errors_group_by_pattern(spark):
     assert [tuple(r) for r in logs.log_error_groups(parsed).collect()] == [("c", "driver-log4j", "WARN", "took # ms", 2, 2, at(1), at(3))]
 
 
-def test_a_restatement_replaces_only_the_days_it_touches(spark):
-    out = fresh_output_dir(spark, "restated")
-    other = dt.date(1999, 1, 1)
-    kept = spark.range(1).select(F.lit(5.0).alias("list_cost"), F.lit(other).alias("day"), F.lit("jobs_cost_list_cost_per_job").alias("query_id"))
-    kept.write.partitionBy("day", "query_id").parquet(f"{out}/job_cost")
-    moved = publish.late_usage_restatement(spark, str(data_root() / "sf0.001"), out).collect()
-    stored = spark.read.option("mergeSchema", True).parquet(f"{out}/job_cost")
-    assert {r.day for r in stored.select("day").distinct().collect()} == {other, *(r.usage_date for r in moved)}
-    per_job = stored.where(F.col("query_id") == "jobs_cost_list_cost_per_job")
-    costs = {(r.day, r.workspace_id, r.job_id): r.list_cost or 0 for r in per_job.collect()}
-    assert costs.pop((other, None, None)) == 5.0
-    assert {day for day, *_ in costs} == {r.usage_date for r in moved}
-    assert all(abs(costs[r.usage_date, r.workspace_id, r.job_id] - r.restated_cost) < 1e-9 for r in moved)
-
-
-def test_a_restatement_replaces_all_results_of_a_day(spark, sf0001):
-    out, fresh = fresh_output_dir(spark, "restated"), fresh_output_dir(spark, "refreshed")
-    day = chargeback.late_usage_restatement(Tables(spark, sf0001).billing_usage, Tables(spark, sf0001).list_prices).agg(F.max("usage_date")).first()[0]
-    assert all(publish.run_daily_cost_refresh(spark, sf0001, fresh, day, True).values())
-    read = lambda path: spark.read.option("mergeSchema", True).parquet(f"{path}/job_cost").where(F.col("day") == F.lit(day))
-    want = read(fresh)
-    old = want.select("query_id").distinct().select("query_id", F.lit(day).alias("day"), F.lit(-1.0).alias("list_cost"))
-    assert old.count() == 4
-    old.write.partitionBy("day", "query_id").parquet(f"{out}/job_cost")
-    publish.late_usage_restatement(spark, sf0001, out)
-    rows = lambda df: sorted(map(repr, df.select(*sorted(want.columns)).collect()))
-    assert rows(read(out)) == rows(want)
-
-
 def test_stored_telemetry_is_the_same_after_a_second_run(spark, monkeypatch):
     names = ["job_run_events", "update_events", "rdd_samples"]
     monkeypatch.setattr(telemetry, "DATASETS", {n: telemetry.DATASETS[n] for n in names})

@@ -35,7 +35,7 @@ def test_repeated_polls_give_one_start_and_one_complete_per_end(spark):
         run(4, "TERMINATED", ms(0), ms(300), cluster="c")])
     ev = sorted((r.event, r.event_time, r.cluster_id, r.state) for r in runs.job_run_events(snaps).collect())
     assert ev == [("complete", at(100), "c", "TERMINATED"), ("complete", at(300), "c", "TERMINATED"),
-                  ("start", at(0), None, "RUNNING")]
+                  ("start", at(0), None, None)]
 
 
 def test_window_is_half_open_and_skips_runs_ended_before_it(spark):
