@@ -11,82 +11,125 @@ over them, and a running sum of lengths gives each quantum its window.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runscope.llm.chunks import BoundedCache, expand, slices, squeeze
+from runscope.llm.chunks import slices, string_bytes
 from runscope.session import fresh_output_dir, ship_package
 
 ROWS_PER_BUCKET = 50_000
 TOKENS_PER_BIN = 1 << 24
+CACHED_WORDS = 2_000_000
+# Letters, then ASCII punctuation without the apostrophe, which can open a part such as 's.
+# The one letter that isn't a letter alone in lower case is left out.
+STEM_AND_TAIL = r"^(?P<stem>[^\P{L}\x{130}]+)(?P<tail>[!-&(-/:-@\[-`{-~]*)$"
 
 
 class WordIds:
     """Token ids by a ``tokenizers`` vocabulary that drops white space.
 
-    Such a vocabulary never looks across white space, so each distinct word of a
-    batch is encoded once.
+    Such a vocabulary never looks across white space, so each distinct word is encoded once and
+    looked up from then on, for all words of a batch at once.
     """
 
     def __init__(self, vocabulary_json: str, end_id: int):
         self.vocabulary_json, self.end_id = vocabulary_json, end_id
-        self._prepare()
-
-    def _prepare(self):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(self.vocabulary_json)
-        self.known = BoundedCache(self._encode)
-
-    def __getstate__(self):
-        return self.vocabulary_json, self.end_id
-
-    def __setstate__(self, state):
-        self.__init__(*state)
-
-    def _encode(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text, closed by the end id."""
-        out = []
-        for part in slices(texts):
-            words = pc.ascii_split_whitespace(part)
-            sizes = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-            distinct = words.flatten().dictionary_encode()
-            ids = [self.known[w] for w in distinct.dictionary.to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<u4")))
-            lists = lists.take(distinct.indices)
-            flat, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()[np.append(0, np.cumsum(sizes))]
-            out += [np.append(flat[a:b], np.uint32(self.end_id)) for a, b in zip(offsets[:-1], offsets[1:])]
-        return out
-
-
-def tokenized(spark: SparkSession, docs: DataFrame, vocabulary_path: str, end_id: int,
+        self.tokenizer = Tokenizer.from_str(vocabulary_json)
+        self.kind = np.dtype("<u2" if max(end_id, *self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        self._forget()
+
+        # Each part of a word ends in a token that says so.
+        self.closing = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(max(self.tokenizer.get_vocab().values()) + 1)])
+        self._forget()
+
+    def _forget(self):
+        self.words = pa.array([], pa.string())
+        self.ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.kind)))
+
+    def __reduce__(self):
+        return WordIds, (self.vocabulary_json, self.end_id)
+
+    def _each(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word, one by one."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        ends = np.cumsum([0, *map(len, found)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.fromiter(chain.from_iterable(found), self.kind, ends[-1])))
+
+    def _stems(self, stems: pa.Array) -> pa.ListArray:
+        """The ids of words of letters, encoded as one text: each of them is a single part, so it ends where a part ends."""
+        ids = np.array(self.tokenizer.encode(" ".join(stems.to_pylist()), add_special_tokens=False).ids, self.kind)
+        ends = np.append(0, np.flatnonzero(self.closing[ids]) + 1)
+        if len(ends) != len(stems) + 1:
+            return self._each(stems)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+
+    def _encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Most are letters with some punctuation, which the vocabulary always separates."""
+        parts = pc.extract_regex(words, STEM_AND_TAIL)
+        plain = parts.is_valid()
+        stems = pc.ascii_lower(pc.struct_field(parts, "stem").filter(plain)).dictionary_encode()
+        tails = pc.struct_field(parts, "tail").filter(plain).dictionary_encode()
+        known = pa.concat_arrays([self._stems(stems.dictionary), self._each(tails.dictionary)])
+        both = np.stack([stems.indices.to_numpy(), tails.indices.to_numpy() + len(stems.dictionary)], axis=1).ravel()
+        joined = known.take(pa.array(both))
+        joined = pa.ListArray.from_arrays(joined.offsets.take(pa.array(np.arange(0, len(both) + 1, 2))), joined.values)
+        order = np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+        return pa.concat_arrays([joined, self._each(words.filter(pc.invert(plain)))]).take(pa.array(order))
+
+    def _places(self, words: pa.Array) -> pa.Array:
+        """Where each of some distinct words stands in ``self.words``, after learning the new ones."""
+        at = pc.index_in(words, self.words)
+        if at.null_count and len(self.words) + at.null_count > CACHED_WORDS:
+            self._forget()
+            at = pa.nulls(len(words), pa.int32())
+        new, before = at.is_null(), len(self.words)
+        if at.null_count:
+            missing = words.filter(new)
+            self.words, self.ids = pa.concat_arrays([self.words, missing]), pa.concat_arrays([self.ids, self._encode(missing)])
+            at = pc.replace_with_mask(at, new, pa.array(np.arange(before, len(self.words)), pa.int32()))
+        return at
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text closed by the end id, and how many each text has."""
+        lists = pc.ascii_split_whitespace(texts)
+        last_word = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False), dtype=np.int64)
+        words = lists.flatten().dictionary_encode()
+        places = self._places(words.dictionary)
+        found = self.ids.take(places.take(words.indices))
+        ends = np.append(0, np.cumsum(pc.list_value_length(found).to_numpy(zero_copy_only=False), dtype=np.int64))[last_word]
+        return np.insert(found.flatten().to_numpy(), ends, self.kind.type(self.end_id)), np.diff(ends, prepend=0) + 1
+
+
+def binary_pieces(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Consecutive pieces of ``ids`` of the given lengths, as bytes."""
+    ends = np.append(0, np.cumsum(lengths * ids.dtype.itemsize)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(ids))])
+
+
+def tokenized(spark: SparkSession, docs: DataFrame, words: Broadcast,
               id_col: str, text_col: str, source_col: str) -> DataFrame:
     """Store the ids of every document once, with a number for each row."""
-    ship_package(spark)
-    with open(vocabulary_path, encoding="utf-8") as f:
-        words = spark.sparkContext.broadcast(WordIds(f.read(), end_id))
     kind = T.StructType([T.StructField("n", T.LongType()), T.StructField("data", T.BinaryType())])
 
     @F.arrow_udf(kind)
     def encode(texts: pa.Array) -> pa.Array:
-        ids = words.value.encode_all(texts)
-        return pa.StructArray.from_arrays(
-            [pa.array(map(len, ids), pa.int64(), size=len(ids)), pa.array(map(squeeze, ids), pa.binary(), size=len(ids))],
-            ["n", "data"])
+        done = [pa.StructArray.from_arrays([pa.array(sizes), binary_pieces(ids, sizes)], ["n", "data"])
+                for ids, sizes in map(words.value.encode, slices(texts))]
+        return pa.concat_arrays(done) if done else pa.array([], pa.struct([("n", pa.int64()), ("data", pa.binary())]))
 
     out = fresh_output_dir(spark, "token-ids") + "/rows"
-    (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
-                 encode(F.col(text_col)).alias("ids"))
-     .select(F.monotonically_increasing_id().alias("row"), "id", "source", "ids.n", "ids.data").write.parquet(out))
+    (docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), encode(F.col(text_col)).alias("ids"))
+     .select(F.monotonically_increasing_id().alias("row"), "id", "source", "ids.n", "ids.data")
+     .write.option("compression", "zstd").parquet(out))
     return spark.read.parquet(out)
 
 
@@ -102,7 +145,7 @@ def _before(rows: DataFrame, group: list[Column | str], part: str, order: list[s
 
 
 def layout(spark: SparkSession, lengths: DataFrame, window: int, quantum: int,
-           proportions: dict[str, float] | None) -> DataFrame:
+           proportions: dict[str, float]) -> DataFrame:
     """Where each piece of each document goes, from (row, source, n) alone."""
     queues = lengths.groupBy("source").agg(F.sum("n").alias("queued"))
     share = F.col("queued").cast("double")
@@ -162,17 +205,21 @@ def packed(spark: SparkSession, docs: DataFrame, vocabulary_path: str, end_id: i
     are packed as often as they occur, and a null source is a source of its own.
     """
     ship_package(spark)
-    tokens = tokenized(spark, docs, vocabulary_path, end_id, id_col, text_col, source_col)
-    pieces = (layout(spark, tokens.select("row", "source", "n"), window, quantum, proportions)
+    with open(vocabulary_path, encoding="utf-8") as f:
+        words = spark.sparkContext.broadcast(WordIds(f.read(), end_id))
+    tokens = tokenized(spark, docs, words, id_col, text_col, source_col)
+    # A null source has a queue of its own, beside that of the empty name.
+    queue = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source")
+    named = {f"={source}": share for source, share in (proportions or {}).items()}
+    pieces = (layout(spark, tokens.select("row", queue, "n"), window, quantum, named)
               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "length", "sequence_id", "offset"))).alias("pieces")))
 
     @F.arrow_udf(T.ArrayType(T.BinaryType()))
     def cut(data: pa.Array, lengths: pa.Array) -> pa.Array:
-        out = []
-        for d, parts in zip(data, lengths.to_pylist()):
-            ids, ends = memoryview(expand(d.as_py(), "<u4").tobytes()), np.cumsum([0, *parts]) * 4
-            out.append([bytes(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])])
-        return pa.array(out, pa.list_(pa.binary()))
+        # The pieces of a document follow each other without a gap, and so do the documents.
+        ids = string_bytes(data)[1].view(words.value.kind).astype("<u4")
+        sizes = np.append(0, np.cumsum(pc.list_value_length(lengths).to_numpy(zero_copy_only=False)))
+        return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), binary_pieces(ids, lengths.flatten().to_numpy()))
 
     return (tokens.join(pieces, "row")
             .select("id", "source", "n", "pieces", cut("data", "pieces.length").alias("ids"))
