@@ -26,7 +26,8 @@ from runscope.session import fresh_output_dir, ship_package
 
 ROWS_PER_BUCKET = 50_000
 TOKENS_PER_BIN = 1 << 24
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 600_000
+SLICE_BYTES = 4 << 20
 # Letters, then ASCII punctuation without the apostrophe, which can open a part such as 's.
 # The one letter that isn't a letter alone in lower case is left out.
 STEM_AND_TAIL = r"^(?P<stem>[^\P{L}\x{130}]+)(?P<tail>[!-&(-/:-@\[-`{-~]*)$"
@@ -123,7 +124,7 @@ def tokenized(spark: SparkSession, docs: DataFrame, words: Broadcast,
     @F.arrow_udf(kind)
     def encode(texts: pa.Array) -> pa.Array:
         done = [pa.StructArray.from_arrays([pa.array(sizes), binary_pieces(ids, sizes)], ["n", "data"])
-                for ids, sizes in map(words.value.encode, slices(texts))]
+                for ids, sizes in map(words.value.encode, slices(texts, SLICE_BYTES))]
         return pa.concat_arrays(done) if done else pa.array([], pa.struct([("n", pa.int64()), ("data", pa.binary())]))
 
     out = fresh_output_dir(spark, "token-ids") + "/rows"
