@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ from runscope.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
 FIT_TEXTS = 2_000
+FIT_PASSAGES = 20_000
 PRECISION = 0.99
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -42,7 +44,10 @@ _WIDE = {
     "card": re.compile(r"(?<![\w.])(?=(?:[^0-9]{0,2}[0-9]){13,19}(?![\w.]))[0-9]{4}(?:[./_ -]{1,2}[0-9]{3,6}){2,4}(?![\w.])"),
     "phone": re.compile(r"(?<![\w.+])(?:00 ?[0-9]{1,3}[ ./-]?)?\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,4}){1,4}(?![\w])"),
 }
-_WORTH_A_LOOK = r"[0-9@]|(?i:[\[(] ?at ?[\])]|\bdot\b)"
+# What every match of the patterns above holds: a digit, an at sign, or one spelled out before a domain.
+_WORTH_A_LOOK = r"[0-9@]|(?i:[ \[(] ?at ?[ \])] ?[^ .\[(]+(?:\.[^\s.]| ?[\[(] ?dot ?[\])]| dot ))"
+# Texts that may hold a standard form of a kind.
+_HINTS = {"email": r"@[A-Za-z0-9-]+\.", "ip": r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){12}", "phone": r"\+[0-9][ ().0-9-]{7}"}
 _NEAR_WORDS = {
     "email": re.compile(r"(?i)mail|contact|write|reach|schreib|correo|courriel"),
     "ip": re.compile(r"(?i)\bip\b|host|address|server|login"),
@@ -159,6 +164,21 @@ def other_forms(kind: str, text: str, pick: random.Random) -> tuple[str, str]:
                          f"{pick.randint(10, 999)} {pick.randint(100, 999)}", f"{year}-{int(year) + 1}", f"{pick.randint(10, 99)}.{pick.randint(10, 99)}"]))
 
 
+def _examples_of(texts: DataFrame, id_col: str, text_col: str) -> list[str]:
+    """Passages with digits or at signs from about ``FIT_TEXTS`` texts, as many for a rare kind as for a frequent one.
+
+    The texts are picked by a hash where they are; only short passages travel, ``FIT_PASSAGES`` at most.
+    """
+    rows = texts.select(F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("place"),
+                        *[F.col(text_col).rlike(p).alias(kind) for kind, p in _HINTS.items()])
+    counts = rows.agg(*[F.count_if(F.col(kind)).alias(kind) for kind in KINDS]).first()
+    # The hash is spread evenly over 64 bits, so a bound on it picks a share of the texts.
+    bound = lambda n: min(int(FIT_TEXTS / len(KINDS) / max(1, n) * 2 ** 64), 2 ** 64 - 1) - 2 ** 63
+    picked = reduce(Column.__or__, [F.col(kind) & (F.col("place") <= F.lit(bound(counts[kind]))) for kind in KINDS])
+    passages = rows.where(picked).select(F.explode(F.expr("regexp_extract_all(text, '(?s).{0,40}[0-9@][^\\\\n]{0,60}', 0)")).alias("passage"))
+    return [r["passage"] for r in passages.orderBy(F.xxhash64("passage"), "passage").limit(FIT_PASSAGES).collect()]
+
+
 def fit(spark: SparkSession, texts: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> BoostedSpans:
     """Learn from strict finds of ``FIT_TEXTS`` texts, put into other written forms, and from lookalikes.
 
@@ -166,18 +186,15 @@ def fit(spark: SparkSession, texts: DataFrame, text_col: str = "text", id_col: s
     ``PRECISION`` of a kind's candidates are right, halfway to the next. A kind without examples adds nothing.
     """
     pick = random.Random(7)
-    rows = (texts.where(F.col(text_col).rlike(r"[0-9]{3}|@")).select(id_col, F.col(text_col).alias("text"))
-            .orderBy(F.xxhash64(id_col), "text").limit(FIT_TEXTS))
     examples = []
-    for row in rows.select(F.expr("regexp_extract_all(text, '(?s).{0,40}[0-9@][^\\\\n]{0,60}', 0)").alias("parts")).toLocalIterator():
-        for part in row["parts"]:
-            for kind, start, end, _ in strict_spans(part):
-                for form, label in zip(other_forms(kind, part[start:end], pick), (1.0, 0.0)):
-                    changed = part[:start] + form + part[end:]
-                    stop = start + len(form)
-                    # What another kind's generator makes of this form is wrong, whatever the form is.
-                    examples += [(label * (k == kind and m.start() <= start and m.end() >= stop), k, features(k, changed, *m.span()))
-                                 for k, wide in _WIDE.items() for m in wide.finditer(changed) if m.start() < stop and m.end() > start]
+    for part in _examples_of(texts, id_col, text_col):
+        for kind, start, end, _ in strict_spans(part):
+            for form, label in zip(other_forms(kind, part[start:end], pick), (1.0, 0.0)):
+                changed = part[:start] + form + part[end:]
+                stop = start + len(form)
+                # What another kind's generator makes of this form is wrong, whatever the form is.
+                examples += [(label * (k == kind and m.start() <= start and m.end() >= stop), k, features(k, changed, *m.span()))
+                             for k, wide in _WIDE.items() for m in wide.finditer(changed) if m.start() < stop and m.end() > start]
     never = dict.fromkeys(KINDS, 2.0)
     pick.shuffle(examples)
     kept, held = examples[len(examples) // 4:], examples[:len(examples) // 4]

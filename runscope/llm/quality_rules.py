@@ -102,6 +102,10 @@ def stored_vectors(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 
 def with_score(docs: DataFrame, rules: QualityRules, text_col: str = "text", name: str = "score") -> DataFrame:
-    """``docs`` with the probability of good quality of each whole text; null counts as empty."""
+    """``docs`` with the probability of good quality of each whole text; null counts as empty.
+
+    Spark repeats the work on a text for every use of the score, a filter included, so store it first.
+    """
     stats = F.struct(*[c.cast("double").alias(n) for n, c in statistics(F.col(text_col)).items()])
-    return docs.withColumn("_stats", stats).withColumn(name, rules.score(F.col("_stats"))).drop("_stats")
+    unused = "stats" + "_" * max(map(len, docs.columns))
+    return docs.withColumn(unused, stats).withColumn(name, rules.score(F.col(unused))).drop(unused)

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +102,25 @@ def test_other_written_forms_are_learned_and_lookalikes_left(spark):
     assert personal_data.fit(spark, data.selectExpr("1 AS doc_id", "text").limit(0)).spans("a@b.cd")[0].kind == "email"
 
 
+def test_no_text_is_skipped_and_rare_kinds_are_learned(spark):
+    # Made-up addresses and numbers: many e-mails, few phone numbers.
+    rows = [(i, f"please write an e-mail to user{i}@mail{i % 7}.example.com today") for i in range(4000)]
+    rows += [(i, f"call the phone +49 30 {i} {i * 7 % 9000 + 1000} now") for i in range(4000, 4120)]
+    model = personal_data.fit(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert model.thresholds["phone"] < 1 and model.thresholds["email"] < 1
+    pick = random.Random(11)
+    parts = ["jane", " at ", " (at) ", "[ AT ]", "example", ".", " dot ", "[dot]", "com", " ", "look", "\n", "é", "-", "at"]
+    texts = ["write to jane at example.com"] + ["".join(pick.choices(parts, k=pick.randint(1, 12))) for _ in range(3000)]
+    matching = [any(wide.search(t) for wide in personal_data._WIDE.values()) for t in texts]
+    assert matching[0] and sum(matching) > 50
+    looked_at = pc.match_substring_regex(pa.array(texts), personal_data._WORTH_A_LOOK).to_pylist()
+    assert [t for t, m, look in zip(texts, matching, looked_at) if m and not look] == []
+    # A digit at the end of a text is no part of any span, so it changes none.
+    pairs = spark.createDataFrame([(t, t + " \n 7") for t in texts], "text string, longer string")
+    found = pairs.select("text", *[personal_data.personal_spans(spark, F.col(c), model).alias(f"in_{c}") for c in ("text", "longer")]).collect()
+    assert [r.text for r in found if r.in_text != r.in_longer] == []
+
+
 def test_secrets_are_found_and_card_numbers_left(spark):
     # Made-up credentials.
     pick = random.Random(9)
