@@ -19,7 +19,10 @@ from runscope.llm.groups import stored
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules don't reject; the rules are learned from the labelled ones."""
     rules = jobs.fitted_quality_rules(spark, tables_dir)
-    return quality_rules.with_score(docs, rules, name="_quality").where(F.col("_quality") >= jobs.GOOD_QUALITY).drop("_quality")
+    # Stored with the score, so that the filter doesn't compute it again.
+    rows = docs.select(F.struct("*").alias("doc"), F.col("text"))
+    scored = stored(spark, quality_rules.with_score(rows, rules).drop("text"), "scored")
+    return scored.where(F.col("score") >= jobs.GOOD_QUALITY).select("doc.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,18 +33,19 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def distinct_contents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
     # Versions of a text can share an id, so a row is known by its id and its text.
-    keyed = docs.withColumn("_row", F.struct("doc_id", digest_index.text_digest(F.col("text")).alias("digest")))
-    kept = ngram_join.near_duplicates(spark, keyed, "_row").where("kept").select(F.col("_row").alias("_kept"))
-    same = keyed["_row.doc_id"].eqNullSafe(F.col("_kept.doc_id")) & keyed["_row.digest"].eqNullSafe(F.col("_kept.digest"))
-    return keyed.join(kept, same, "left_semi").drop("_row")
+    keyed = docs.select(F.struct("*").alias("doc"), "text", F.struct("doc_id", digest_index.text_digest(F.col("text")).alias("digest")).alias("row"))
+    kept = ngram_join.near_duplicates(spark, keyed, "row").where("kept").select(F.col("row").alias("kept"))
+    same = keyed["row.doc_id"].eqNullSafe(F.col("kept.doc_id")) & keyed["row.digest"].eqNullSafe(F.col("kept.digest"))
+    return keyed.join(kept, same, "left_semi").select("doc.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind in brackets."""
     model = personal_data.fit(spark, docs)
-    found = docs.withColumn("_spans", personal_data.personal_spans(spark, F.col("text"), model))
-    clean = found.withColumn("text", personal_data.redacted(F.col("text"), F.col("_spans"))).drop("_spans")
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), personal_data.personal_spans(spark, F.col("text"), model).alias("spans"))
+    clean = found.select("doc.*", personal_data.redacted(F.col("doc.text"), F.col("spans")).alias("clean_text"))
+    return clean.select(*[{"text": F.col("clean_text").alias("text"), "n_chars": F.length("clean_text").cast("long").alias("n_chars")}.get(c, F.col(f"`{c}`"))
+                          for c in docs.columns])
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
