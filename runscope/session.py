@@ -65,8 +65,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
-    Only the stateful stream folds run Python on executors. An installed
-    package (or one passed with ``--py-files``) is already there; a source
+    An installed package (or one passed with ``--py-files``) is already there; a source
     checkout is zipped into a new folder below the shared folder and added
     with ``addPyFile``. A remote shared folder is left to the deployment.
     """
