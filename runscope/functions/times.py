@@ -100,3 +100,12 @@ def day_start(day) -> Column:
 def utc_date(c) -> Column:
     """The UTC date of a time, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / F.lit(86400)).cast("int"))
+
+
+HOUR = 3_600_000_000
+
+
+def touched_hours(start, end) -> Column:
+    """The hours since 1970 that the period [start, end) touches; an empty period touches one."""
+    first = F.floor(F.unix_micros(_col(start)) / HOUR)
+    return F.sequence(first, F.greatest(first, F.floor((F.unix_micros(_col(end)) - 1) / HOUR)))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runscope.functions.maps import overlay_tags
+from runscope.functions.times import HOUR, touched_hours, utc_date
 from runscope.operators.cost import is_job_sku, latest_job_versions, price_usage
 
 PRICE_KEYS = ("workspace_id", "sku_name", "cloud", "usage_start_time", "usage_end_time", "usage_quantity")
-HOUR = 3_600_000_000
 
 
 def tag_chargeback(usage: DataFrame, prices: DataFrame, job_versions: DataFrame, tag: str = "team") -> DataFrame:
@@ -52,9 +52,7 @@ def late_usage_restatement(usage: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _hours(start: str, end: str):
-    """The hours since 1970 that a period touches."""
-    first = F.floor(F.unix_micros(start) / HOUR)
-    return F.explode(F.sequence(first, F.greatest(first, F.floor((F.unix_micros(end) - 1) / HOUR)))).alias("hour")
+    return F.explode(touched_hours(start, end)).alias("hour")
 
 
 def warehouse_query_cost(usage: DataFrame, prices: DataFrame, queries: DataFrame) -> DataFrame:
@@ -85,3 +83,49 @@ def warehouse_query_cost(usage: DataFrame, prices: DataFrame, queries: DataFrame
               .agg(F.sum(F.col("cost") * F.col("weight") / F.col("total")).alias("list_cost")))
     idle = rates.where("total IS NULL").groupBy(*house).agg(F.sum("cost").alias("list_cost"))
     return shares.unionByName(idle, allowMissingColumns=True).select(*house, "query_id", "status", "list_cost")
+
+
+def idle_cluster_cost(usage: DataFrame, prices: DataFrame, host_samples: DataFrame) -> DataFrame:
+    """List cost of each cluster, and the part of it that paid for idle processors.
+
+    A billed period's load is the mean CPU of all samples of the cluster's hosts in it. Periods without
+    a sample count as unmeasured. Periods and samples meet by hour, so a busy cluster is many small join keys.
+    """
+    period = ["workspace_id", "cluster_id", "usage_start_time", "usage_end_time"]
+    billed = usage.where(F.col("usage_metadata.cluster_id").isNotNull()).select(
+        *PRICE_KEYS, F.col("usage_metadata.cluster_id").alias("cluster_id"))
+    periods = price_usage(billed, prices).groupBy(*period).agg(F.coalesce(F.sum("list_cost"), F.lit(0)).alias("cost"))
+    samples = (host_samples.distinct().where("cpu_percent IS NOT NULL").groupBy("cluster_id", "observed_at")
+               .agg(F.sum("cpu_percent").alias("cpu"), F.count("*").alias("samples"))
+               .withColumn("sample_hour", F.floor(F.unix_micros("observed_at") / HOUR)).withColumnRenamed("cluster_id", "sampled_id"))
+    inside = ((F.col("cluster_id") == F.col("sampled_id")) & (F.col("hour") == F.col("sample_hour"))
+              & (F.col("usage_start_time") <= F.col("observed_at")) & (F.col("observed_at") < F.col("usage_end_time")))
+    loads = (periods.withColumn("hour", _hours("usage_start_time", "usage_end_time")).join(samples, inside, "left")
+             .groupBy(*period, "cost").agg((F.sum("cpu") / F.sum("samples")).alias("cpu")))
+    measured = F.col("cpu").isNotNull()
+    return loads.groupBy("workspace_id", "cluster_id").agg(
+        F.sum("cost").cast("double").alias("list_cost"),
+        F.coalesce(F.sum(F.when(measured, F.col("cost"))), F.lit(0)).cast("double").alias("measured_cost"),
+        F.sum(F.col("cost").cast("double") * (1 - F.col("cpu") / 100)).alias("idle_cost")).withColumn(
+        "idle_percent", F.when(F.col("measured_cost") != 0, 100 * F.col("idle_cost") / F.col("measured_cost")))
+
+
+def dataflow_unit_cost(usage: DataFrame, prices: DataFrame, update_events: DataFrame, flow_events: DataFrame) -> DataFrame:
+    """Monthly list cost of each data pipeline beside its updates and the rows it wrote.
+
+    ``flow_events`` carry output_row_count. A pipeline is listed in a month when any of the three is found there.
+    """
+    key = ["month", "workspace_id", "pipeline_id"]
+    month = lambda date: F.trunc(date, "month").alias("month")
+    billed = usage.select("usage_date", *PRICE_KEYS, F.col("usage_metadata.dlt_pipeline_id").alias("pipeline_id")).where("pipeline_id IS NOT NULL")
+    done = lambda events: events.where("event = 'complete' AND pipeline_id IS NOT NULL AND completion_time IS NOT NULL")
+    found = [price_usage(billed, prices).select(month("usage_date"), *key[1:], "list_cost"),
+             done(update_events).select(month(utc_date("completion_time")), *key[1:], F.lit(1).alias("update"),
+                                        (F.col("status") == "FAILED").cast("int").alias("failed")),
+             done(flow_events).select(month(utc_date("completion_time")), *key[1:], F.col("output_row_count").cast("double").alias("rows"))]
+    stacked = found[0].unionByName(found[1], allowMissingColumns=True).unionByName(found[2], allowMissingColumns=True)
+    total = lambda column, kind: F.coalesce(F.sum(column), F.lit(0)).cast(kind)
+    return stacked.groupBy(*key).agg(
+        total("list_cost", "double").alias("list_cost"), total("update", "long").alias("updates"),
+        total("failed", "long").alias("failed_updates"), total("rows", "double").alias("output_rows")).withColumn(
+        "cost_per_million_rows", F.when(F.col("output_rows") != 0, 1_000_000 * F.col("list_cost") / F.col("output_rows")))

@@ -70,6 +70,12 @@ def prices_for_join(prices: DataFrame) -> DataFrame:
     return bounded_broadcast(p)
 
 
+def in_price_period() -> Column:
+    """Whether usage joined to a price falls in the price's validity; an open end matches everything later."""
+    return ((F.col("usage_start_time") >= F.col("price_start_time"))
+            & (F.col("price_end_time").isNull() | (F.col("usage_end_time") <= F.col("price_end_time"))))
+
+
 def price_usage(usage: DataFrame, prices: DataFrame) -> DataFrame:
     """Inner equi + range join of usage to every price valid for it.
 
@@ -79,11 +85,7 @@ def price_usage(usage: DataFrame, prices: DataFrame) -> DataFrame:
     ``currency_code``, ``list_price`` and the exact ``list_cost``.
     """
     p = prices_for_join(prices)
-    cond = (
-        (F.col("cloud") == F.col("_p_cloud")) & (F.col("sku_name") == F.col("_p_sku"))
-        & (F.col("usage_start_time") >= F.col("price_start_time"))
-        & (F.col("price_end_time").isNull() | (F.col("usage_end_time") <= F.col("price_end_time")))
-    )
+    cond = (F.col("cloud") == F.col("_p_cloud")) & (F.col("sku_name") == F.col("_p_sku")) & in_price_period()
     return (usage.join(p, cond, "inner")
             .drop("_p_cloud", "_p_sku")
             .withColumn("list_cost", F.col("usage_quantity") * F.col("list_price")))

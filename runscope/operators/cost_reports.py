@@ -18,6 +18,7 @@ from runscope.operators.cost import (
     ATTEMPT_CHUNK_SECONDS, FAILED_STATES, _earliest, _timeline_match, is_job_sku, job_names, price_usage, terminal_attempt_costs,
     prices_for_join, resource_names, usage_in_period, workspace_names,
 )
+from runscope.operators.percentiles import exact_percentiles
 
 DEFAULT_AS_OF = dt.date(2026, 12, 2)
 
@@ -297,7 +298,8 @@ def cost_deviation(usage: DataFrame, prices: DataFrame, job_versions: DataFrame,
                    k: int = 100, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Per job over 31 days: run-day count, total, mean, max and 90th percentile of run cost.
 
-    The exact percentile interpolates between closest ranks. ``approximate``
+    The exact percentile interpolates between closest ranks and never gathers a
+    job's costs in one task. ``approximate``
     uses ``percentile_approx`` instead, whose rank error is at most
     ``runs / accuracy`` and whose memory per job is bounded. Totals and means
     are taken over exact decimals and cast to double last, so they do not
@@ -305,14 +307,18 @@ def cost_deviation(usage: DataFrame, prices: DataFrame, job_versions: DataFrame,
     """
     lo, hi = period(as_of, 31, 0)
     rows = cost_per_job_run_daily(usage, prices, job_versions, lo, hi, exact=True)
-    p90 = (F.percentile_approx("list_cost", 0.9, accuracy) if approximate
-           else F.percentile("list_cost", F.lit(0.9)))
     key = ["workspace_id", "job_id", "job_name"]
+    # The exact percentile is joined below.
+    p90 = F.percentile_approx("list_cost", 0.9, accuracy) if approximate else F.lit(None)
     g = rows.groupBy(*key).agg(
         F.count(F.lit(1)).alias("runs"), F.sum("list_cost").cast("double").alias("total_cost"),
         F.avg("list_cost").cast("double").alias("mean_cost"),
         F.max("list_cost").cast("double").alias("max_cost"),
         p90.cast("double").alias("p90_cost"))
+    if not approximate:
+        job = F.struct(*key).alias("job")
+        p90 = exact_percentiles(rows.select(job, "list_cost"), "job", "list_cost", 0.9)
+        g = g.withColumn("job", job).join(p90, "job", "left").withColumn("p90_cost", F.col("percentile")).drop("job", "percentile")
     g = g.withColumn("max_minus_p90", F.col("max_cost") - F.col("p90_cost"))
     return top_k(g, k, F.col("runs").desc(), *[F.col(c).asc_nulls_first() for c in key])
 

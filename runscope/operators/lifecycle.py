@@ -39,6 +39,11 @@ def transitions(df: DataFrame, events: list[tuple[str, Column]], keep) -> DataFr
     return exploded.select(*names, "_t.event", "_t.event_time")
 
 
+def event_columns(events: DataFrame, columns=None, with_observed_at: bool = False) -> list[str]:
+    """The wanted columns of an event layout; the poll time is left out unless asked for."""
+    return list(columns or [c for c in events.columns if with_observed_at or c != "observed_at"])
+
+
 def orderable(dt: T.DataType) -> bool:
     """Whether Spark can compare values of this type (maps and variants it cannot)."""
     if isinstance(dt, (T.MapType, T.VariantType)):
@@ -50,15 +55,18 @@ def orderable(dt: T.DataType) -> bool:
     return True
 
 
-def first_sighting(df: DataFrame, key: list[str], order: str = "observed_at") -> DataFrame:
+def first_sighting(df: DataFrame, key: list[str], order: str = "observed_at", columns=None) -> DataFrame:
     """One row per ``key``: the values of the row with the smallest ``order``.
 
+    Only the key, the order and the given ``columns`` (default: all) are read and shuffled.
+
     Rows of one poll that disagree (a repeated snapshot with other values) are
     ordered by their comparable values, so the row kept does not depend on
     the input's order or partitioning. A row without an order value is never
     chosen.
     """
-    values = [c for c in df.columns if c not in key]
+    shown = list(columns or df.columns)
+    values = list(dict.fromkeys(c for c in [*shown, order] if c not in key))
     ties = [c for c in values if c != order and orderable(df.schema[c].dataType)]
     rest = [c for c in values if c != order and c not in ties]
     ranking = F.when(F.col(order).isNotNull(), F.struct(F.col(order), *ties))
@@ -67,4 +75,4 @@ def first_sighting(df: DataFrame, key: list[str], order: str = "observed_at") ->
     else:
         # The ranking holds every value already, so the smallest one is the row.
         best = F.min(ranking)
-    return df.groupBy(*key).agg(best.alias("_v")).select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
\ No newline at end of file
+    return df.groupBy(*key).agg(best.alias("_v")).select(*[c if c in key else F.col(f"_v.{c}").alias(c) for c in shown])

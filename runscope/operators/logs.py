@@ -140,16 +140,20 @@ def parse_log_lines(classified: DataFrame) -> DataFrame:
     return classified.withColumn("log_time", t).withColumn("level", level).withColumn("message", msg)
 
 
-def log_error_groups(parsed: DataFrame) -> DataFrame:
-    """Warnings and errors by cluster, log type, level and message pattern (digits as '#').
+def problem_records(parsed: DataFrame, *levels: str) -> DataFrame:
+    """Log records of the given levels, in any case. Lines that were shipped twice count once.
 
-    Lines that were shipped twice count once. Only the log4j form has levels, so other files
-    are left out by path before their text is joined with the hosts.
+    Only the log4j form has levels, so other files are left out by path before their text is
+    joined with the hosts.
     """
+    rows = parsed.where((F.col("file_path").rlike(DRIVER_LOG4J) | F.col("file_path").rlike(EXECUTOR_LOG)) & F.upper("level").isin(*levels))
+    return rows.select("hostname", "file_path", "line_no", "log_type", "log_time", "level", "message", "cluster_id").distinct()
+
+
+def log_error_groups(parsed: DataFrame) -> DataFrame:
+    """Warnings and errors by cluster, log type, level and message pattern (digits as '#')."""
     level = F.upper("level")
-    rows = parsed.where((F.col("file_path").rlike(DRIVER_LOG4J) | F.col("file_path").rlike(EXECUTOR_LOG))
-                        & level.isin("WARN", "ERROR", "FATAL"))
-    records = rows.select("hostname", "file_path", "line_no", "log_type", "log_time", "level", "message", "cluster_id").distinct()
+    records = problem_records(parsed, "WARN", "ERROR", "FATAL")
     group = ["cluster_id", "log_type", "level", "pattern"]
     by_host = records.withColumn("level", level).withColumn("pattern", F.regexp_replace("message", "[0-9]+", "#")).groupBy(*group, "hostname").agg(
         F.count("*").alias("n"), F.min("log_time").alias("first_seen"), F.max("log_time").alias("last_seen"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runscope.functions.times import ms_time
-from runscope.operators.lifecycle import first_sighting, in_window, transitions
+from runscope.operators.lifecycle import event_columns, first_sighting, in_window, transitions
 from runscope.operators.joins import bounded_broadcast
 
 ACTIVE_STATES = ("BLOCKED", "WAITING", "PENDING", "QUEUED", "RUNNING", "TERMINATING")
@@ -28,8 +28,8 @@ def _terminated_before(state, end_ms, lo) -> F.Column:
     return F.coalesce((state == "TERMINATED") & (ms_time(end_ms) < F.lit(lo).cast("timestamp")), F.lit(False))
 
 
-def job_run_events(runs: DataFrame, lo=None, hi=None) -> DataFrame:
-    """Run start and complete events, each transition once, window [lo, hi)."""
+def job_run_events(runs: DataFrame, lo=None, hi=None, columns=None) -> DataFrame:
+    """Run start and complete events, each transition once, window [lo, hi); all columns, or those given."""
     state = F.col("status.state")
     r = runs.where(~_terminated_before(state, F.col("end_time"), lo))
     start_t = ms_time("start_time")
@@ -45,10 +45,9 @@ def job_run_events(runs: DataFrame, lo=None, hi=None) -> DataFrame:
             F.col("cluster_instance.cluster_id").alias("cluster_id"), "observed_at"]
     ev = transitions(r, [("start", F.when(in_window(start_t, lo, hi), start_t)),
                          ("complete", F.when(in_window(end_t, lo, hi), end_t))], keep)
-    ev = first_sighting(ev, ["workspace_id", "run_id", "event", "event_time"])
     done = F.col("event") == "complete"
     single = done & ~F.col("_multi")
-    return ev.select(
+    ev = ev.select(
         "workspace_id", "job_id", "run_id", "event", "event_time", "run_name", "run_type", "trigger",
         "attempt", "is_retry", F.when(done, F.col("state")).alias("state"), "start_time",
         F.when(done, F.col("_end")).alias("end_time"),
@@ -62,10 +61,11 @@ def job_run_events(runs: DataFrame, lo=None, hi=None) -> DataFrame:
             F.col("setup_duration") + F.col("execution_duration") + F.col("cleanup_duration")))
         .alias("duration"),
         "cluster_id", "observed_at")
+    return first_sighting(ev, ["workspace_id", "run_id", "event", "event_time"], columns=columns)
 
 
-def task_run_events(runs: DataFrame, lo=None, hi=None, with_observed_at: bool = False) -> DataFrame:
-    """Task-run start and complete events, each transition once, window [lo, hi)."""
+def task_run_events(runs: DataFrame, lo=None, hi=None, with_observed_at: bool = False, columns=None) -> DataFrame:
+    """Task-run start and complete events, each transition once, window [lo, hi); all columns, or those given."""
     r = runs.where(~_terminated_before(F.col("status.state"), F.col("end_time"), lo)).select(
         "workspace_id", "job_id", "run_id", "run_name", "observed_at",
         F.col("cluster_instance.cluster_id").alias("_run_cluster"), F.explode("tasks").alias("t"))
@@ -85,15 +85,16 @@ def task_run_events(runs: DataFrame, lo=None, hi=None, with_observed_at: bool =
             "observed_at"]
     ev = transitions(r, [("start", F.when(in_window(start_t, lo, hi), start_t)),
                          ("complete", F.when(in_window(end_t, lo, hi), end_t))], keep)
-    ev = first_sighting(ev, ["workspace_id", "task_run_id", "event", "event_time"])
     done = F.col("event") == "complete"
-    return ev.select(
+    ev = ev.select(
         "workspace_id", "job_id", "run_id", "task_run_id", "task_name", "event", "event_time",
         "run_name", "attempt", "is_retry", "state", "start_time",
         F.when(done, F.col("_end")).alias("end_time"),
         F.when(done, F.col("_code")).alias("termination_code"),
         F.when(done, F.col("_queue")).alias("queue_duration"),
-        F.when(done, F.col("_duration")).alias("duration"), "cluster_id", *(["observed_at"] if with_observed_at else []))
+        F.when(done, F.col("_duration")).alias("duration"), "cluster_id", "observed_at")
+    return first_sighting(ev, ["workspace_id", "task_run_id", "event", "event_time"],
+                          columns=event_columns(ev, columns, with_observed_at))
 
 
 def job_run_summary(runs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from runscope.functions.text import cut, https, url_host
 from runscope.functions.times import bucket_start, is_unset, millis_between, spark_time, spark_time_invalid
 from runscope.operators.joins import bounded_broadcast
-from runscope.operators.lifecycle import first_sighting, in_window, transitions
+from runscope.operators.lifecycle import event_columns, first_sighting, in_window, transitions
 
 POLL_CONTEXT = ("workspace_id", "cluster_id", "app_id", "app_name", "observed_at")
 DETAILS_LIMIT = 4096
@@ -47,8 +47,8 @@ def job_snapshots(polls: DataFrame) -> DataFrame:
     return polls.select(*POLL_CONTEXT, F.explode("jobs").alias("j"))
 
 
-def spark_job_events(polls: DataFrame, lo=None, hi=None, with_observed_at: bool = False) -> DataFrame:
-    """Spark job start and complete events, each once, window (lo, hi]."""
+def spark_job_events(polls: DataFrame, lo=None, hi=None, with_observed_at: bool = False, columns=None) -> DataFrame:
+    """Spark job start and complete events, each once, window (lo, hi]; all columns, or those given."""
     j = job_snapshots(polls).where(
         ~spark_time_invalid("j.submissionTime") & ~spark_time_invalid("j.completionTime"))
     sub = spark_time("j.submissionTime")
@@ -61,13 +61,13 @@ def spark_job_events(polls: DataFrame, lo=None, hi=None, with_observed_at: bool
             *[_zero(f"j.{src}").alias(out) for out, src in JOB_COUNTS]]
     ev = transitions(j, [("start", F.when(_win(sub, lo, hi), sub)),
                          ("complete", F.when(_win(comp, lo, hi), comp))], keep)
-    ev = first_sighting(ev, ["app_id", "job_id", "event"])
     duration = F.when(F.col("event") == "complete",
                       millis_between("submission_time", "completion_time"))
-    return ev.select("workspace_id", "cluster_id", "app_id", "app_name", "job_id", "event",
-                     "event_time", "submission_time", "completion_time", "job_name", "job_group",
-                     "job_tags", "description", "status", duration.alias("duration"),
-                     *[out for out, _ in JOB_COUNTS], *(["observed_at"] if with_observed_at else []))
+    ev = ev.select("workspace_id", "cluster_id", "app_id", "app_name", "job_id", "event",
+                   "event_time", "submission_time", "completion_time", "job_name", "job_group",
+                   "job_tags", "description", "status", duration.alias("duration"),
+                   *[out for out, _ in JOB_COUNTS], "observed_at")
+    return first_sighting(ev, ["app_id", "job_id", "event"], columns=event_columns(ev, columns, with_observed_at))
 
 
 def _trimmed(c: Column) -> Column:
@@ -217,8 +217,8 @@ def reported_stages(polls: DataFrame, fields, lo=None) -> DataFrame:
     return s
 
 
-def spark_stage_events(polls: DataFrame, lo=None, hi=None, with_observed_at: bool = False) -> DataFrame:
-    """Stage start (first task launch) and complete events, each once, window (lo, hi]."""
+def spark_stage_events(polls: DataFrame, lo=None, hi=None, with_observed_at: bool = False, columns=None) -> DataFrame:
+    """Stage start (first task launch) and complete events, each once, window (lo, hi]; all columns, or those given."""
     s = reported_stages(polls, ["stageId", "attemptId", "name", "description", "details",
                                 "submissionTime", *[src for _, src in STAGE_METRICS]], lo)
     launch = spark_time("s.firstTaskLaunchedTime")
@@ -232,14 +232,14 @@ def spark_stage_events(polls: DataFrame, lo=None, hi=None, with_observed_at: boo
             *[_zero(f"s.{src}").alias(out) for out, src in STAGE_METRICS]]
     ev = transitions(s, [("start", F.when(_win(launch, lo, hi), launch)),
                          ("complete", F.when(_win(comp, lo, hi), comp))], keep)
-    ev = first_sighting(ev, ["app_id", "stage_id", "attempt_id", "event"])
     duration = F.when(F.col("event") == "complete",
                       millis_between("first_task_launched_time", "completion_time"))
-    return ev.select("workspace_id", "app_id", "app_name", "stage_id", "attempt_id", "event",
-                     "event_time", "stage_name", "job_description", "details", "status",
-                     "submission_time", "first_task_launched_time", "completion_time",
-                     duration.alias("duration"), *[out for out, _ in STAGE_METRICS],
-                     *(["observed_at"] if with_observed_at else []))
+    ev = ev.select("workspace_id", "app_id", "app_name", "stage_id", "attempt_id", "event",
+                   "event_time", "stage_name", "job_description", "details", "status",
+                   "submission_time", "first_task_launched_time", "completion_time",
+                   duration.alias("duration"), *[out for out, _ in STAGE_METRICS], "observed_at")
+    return first_sighting(ev, ["app_id", "stage_id", "attempt_id", "event"],
+                          columns=event_columns(ev, columns, with_observed_at))
 
 
 TASK_EVENT_COLUMNS = (
@@ -249,7 +249,7 @@ TASK_EVENT_COLUMNS = (
 )
 
 
-def spark_task_events_with_stage(polls: DataFrame, lo=None, hi=None) -> DataFrame:
+def spark_task_events_with_stage(polls: DataFrame, lo=None, hi=None, columns=None) -> DataFrame:
     """Task events plus the stage's job description, for reports by description."""
     s = reported_stages(polls, ["stageId", "attemptId", "description", "tasks"], lo).select(
         "workspace_id", "app_id", "app_name", "observed_at",
@@ -270,14 +270,14 @@ def spark_task_events_with_stage(polls: DataFrame, lo=None, hi=None) -> DataFram
     t = s.where(launch.isNotNull())
     ev = transitions(t, [("start", F.when(_win(launch, lo, hi), launch)),
                          ("complete", F.when(_win(end, lo, hi), end))], keep)
-    ev = first_sighting(ev, ["app_id", "stage_id", "stage_attempt_id", "task_id", "event"])
     ev = ev.withColumn("duration", F.when(F.col("event") == "complete", F.col("_duration")))
-    return ev.select(*TASK_EVENT_COLUMNS, "job_description", "observed_at")
+    return first_sighting(ev, ["app_id", "stage_id", "stage_attempt_id", "task_id", "event"],
+                          columns=columns or [*TASK_EVENT_COLUMNS, "job_description", "observed_at"])
 
 
-def spark_task_events(polls: DataFrame, lo=None, hi=None, with_observed_at: bool = False) -> DataFrame:
-    """Task start and complete events, each once, window (lo, hi]."""
-    return spark_task_events_with_stage(polls, lo, hi).select(*TASK_EVENT_COLUMNS, *(["observed_at"] if with_observed_at else []))
+def spark_task_events(polls: DataFrame, lo=None, hi=None, with_observed_at: bool = False, columns=None) -> DataFrame:
+    """Task start and complete events, each once, window (lo, hi]; all columns, or those given."""
+    return spark_task_events_with_stage(polls, lo, hi, columns or [*TASK_EVENT_COLUMNS, *(["observed_at"] if with_observed_at else [])])
 
 
 def skipped_stages(polls: DataFrame, job_events: DataFrame) -> DataFrame:
@@ -352,22 +352,22 @@ def executor_counter_samples(polls: DataFrame) -> DataFrame:
 COUNTER_CHUNK_SECONDS = 3600
 
 
-def counter_steps(samples: DataFrame, chunk_seconds: int = COUNTER_CHUNK_SECONDS) -> DataFrame:
-    """Each executor sample with the executor's previous counters (``_prev_<counter>``).
+def counter_steps(samples: DataFrame, chunk_seconds: int = COUNTER_CHUNK_SECONDS, also=()) -> DataFrame:
+    """Each executor sample with the executor's previous counters and poll time (``_prev_<name>``).
 
     The previous sample is the one before by poll time, then counter values.
     So that one long-lived executor is not one window in one task, the
     samples are cut into chunks of ``chunk_seconds``: within a chunk the
     previous sample is a window lag, and the first sample of a chunk takes the
     last sample of the executor's previous non-empty chunk, found from a
-    one-row-per-chunk summary.
+    one-row-per-chunk summary. Columns named in ``also`` are kept.
     """
     key = ["app_id", "executor_id"]
     order = ["observed_at", *COUNTERS]
-    s = samples.select(*key, *order).withColumn(
+    s = samples.select(*key, *order, *also).withColumn(
         "_chunk", F.floor(F.unix_seconds("observed_at") / F.lit(chunk_seconds)))
     last = s.groupBy(*key, "_chunk").agg(
-        F.max_by(F.struct(*COUNTERS), F.struct(*order)).alias("_last"))
+        F.max(F.struct(*order)).alias("_last"))
     carry = last.select(
         *[F.col(k).alias(f"_{k}") for k in key], F.col("_chunk").alias("_c"),
         F.lag("_last").over(Window.partitionBy(*key).orderBy("_chunk")).alias("_carry"))
@@ -376,20 +376,21 @@ def counter_steps(samples: DataFrame, chunk_seconds: int = COUNTER_CHUNK_SECONDS
     w = Window.partitionBy(*key, "_chunk").orderBy(*order)
     first_in_chunk = F.row_number().over(w) == 1
     prev = [F.when(first_in_chunk, F.col(f"_carry.{c}")).otherwise(F.lag(c).over(w)).alias(f"_prev_{c}")
-            for c in COUNTERS]
-    return j.select(*key, "observed_at", *COUNTERS, *prev)
+            for c in order]
+    return j.select(*key, *order, *also, *prev)
+
+
+def increment(counter: str) -> Column:
+    """How much a cumulative counter grew since the previous sample; after a restart, its new value."""
+    prev = F.col(f"_prev_{counter}")
+    return F.when(prev.isNull() | (F.col(counter) < prev), F.col(counter)).otherwise(F.col(counter) - prev)
 
 
 def executor_counter_deltas(samples: DataFrame, chunk_seconds: int = COUNTER_CHUNK_SECONDS) -> DataFrame:
     """Per-poll increments of cumulative executor counters; a fall is a restart,
     and the increment after a restart is the new value itself."""
     steps = counter_steps(samples, chunk_seconds)
-    deltas = []
-    for c in COUNTERS:
-        prev = F.col(f"_prev_{c}")
-        deltas.append(F.when(prev.isNull() | (F.col(c) < prev), F.col(c))
-                      .otherwise(F.col(c) - prev).alias(f"{c}_delta"))
-    return steps.select("app_id", "executor_id", "observed_at", *deltas)
+    return steps.select("app_id", "executor_id", "observed_at", *[increment(c).alias(f"{c}_delta") for c in COUNTERS])
 
 
 def executor_restarts(samples: DataFrame, chunk_seconds: int = COUNTER_CHUNK_SECONDS) -> DataFrame:
@@ -448,14 +449,21 @@ def spark_status_counts(events: DataFrame, by_stage: bool = False) -> DataFrame:
         F.count(F.lit(1)).alias("completed"))
 
 
+CHILD_COUNTS = {
+    False: (["job_id"], ["completed_stage_count", "skipped_stage_count", "failed_stage_count",
+                         "completed_task_count", "skipped_task_count", "failed_task_count", "killed_task_count"]),
+    True: (["stage_id", "attempt_id"], ["task_count", "completed_task_count", "failed_task_count", "killed_task_count"]),
+}
+
+
+def child_count_columns(by_stage: bool = False) -> list[str]:
+    keys, counts = CHILD_COUNTS[by_stage]
+    return [*keys, *counts]
+
+
 def spark_child_counts(events: DataFrame, by_stage: bool = False) -> DataFrame:
     """Stages and tasks of each completed job or, from stage events, tasks of each stage attempt."""
-    if by_stage:
-        keys, counts = ["stage_id", "attempt_id"], ["task_count", "completed_task_count", "failed_task_count", "killed_task_count"]
-    else:
-        keys = ["job_id"]
-        counts = ["completed_stage_count", "skipped_stage_count", "failed_stage_count",
-                  "completed_task_count", "skipped_task_count", "failed_task_count", "killed_task_count"]
+    keys, counts = CHILD_COUNTS[by_stage]
     done = events.where(F.col("event") == "complete")
     return done.groupBy("app_name", "submission_time", *keys).agg(
         F.max_by(F.struct(*counts), F.struct("event_time", "app_id")).alias("_v")).select(

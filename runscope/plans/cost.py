@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runscope.operators import chargeback, cost, cost_reports, sql_history
+from runscope.operators import billing, chargeback, cost, cost_reports, pipelines, sql_history
 from runscope.sources.tables import Tables
 
 DEFAULT_DAY = dt.date(2026, 10, 15)
+FORECAST_FROM = dt.date(2026, 11, 18)
 
 
 def priced_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,3 +153,24 @@ def warehouse_query_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     queries = sql_history.query_facts(t.query_history, "warehouse_id", "start_time", "end_time", "status")
     return chargeback.warehouse_query_cost(t.billing_usage, t.list_prices, queries)
+
+
+def idle_cluster_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return chargeback.idle_cluster_cost(t.billing_usage, t.list_prices, t.host_samples)
+
+
+def dataflow_unit_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return chargeback.dataflow_unit_cost(t.billing_usage, t.list_prices, pipelines.update_events(t.pipeline_events),
+                                         pipelines.flow_events_from(pipelines.flows(t.pipeline_events)))
+
+
+def usage_price_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.usage_price_audit(t.billing_usage, t.list_prices)
+
+
+def spend_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = FORECAST_FROM) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return billing.spend_forecast(t.billing_usage, t.list_prices, as_of)

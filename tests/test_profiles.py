@@ -6,7 +6,8 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from runscope.operators import logs
-from runscope.operators.spark_profile import exact_medians, stage_skew, task_run_profile
+from runscope.operators.percentiles import exact_percentiles
+from runscope.operators.spark_profile import stage_skew, task_run_profile
 from runscope.plans import telemetry
 from runscope.session import fresh_output_dir
 from tests.conftest import data_root
@@ -16,7 +17,7 @@ from tests.rows import at
 def test_medians_equal_sorting(spark):
     values = {"a": [5], "b": [1, 2], "c": [7, 7, 7, 1, 10**12], "d": [-5, 0, 3, 4], "e": list(range(0, 3000, 7)), "f": [None]}
     rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v long")
-    assert dict(exact_medians(rows, "k", "v").collect()) == {k: statistics.median(v) for k, v in values.items() if k != "f"}
+    assert dict(exact_percentiles(rows, "k", "v").collect()) == {k: statistics.median(v) for k, v in values.items() if k != "f"}
 
 
 def test_a_slow_task_shows_as_skew(spark):
