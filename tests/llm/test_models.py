@@ -14,38 +14,48 @@ from runscope.llm import backoff_model, personal_data, quality_rules, secret_fin
 from tests.llm.rows import COLUMNS, documents
 
 
-def test_scores_equal_a_direct_evaluation_and_contexts_sum_to_one(spark, monkeypatch):
+@pytest.mark.parametrize("order", [2, 3])
+def test_scores_equal_a_direct_evaluation_and_contexts_sum_to_one(spark, monkeypatch, order):
     monkeypatch.setattr(backoff_model, "BLOCK_BYTES", 2000)
     rows = documents()
     held = {r[0]: r[0] % 7 == 0 for r in rows}
     tokens = {r[0]: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), r[1] or "")), 0] for r in rows}
+    # What each token follows: up to ``order - 1`` tokens, the first of them the beginning (1) of the text.
+    steps = lambda t: [(tuple([1, *t][max(0, i + 2 - order):i + 1]), w) for i, w in enumerate(t)]
     ones = Counter(w for i, t in tokens.items() if not held[i] for w in t)
-    twos = Counter(p for i, t in tokens.items() if not held[i] for p in zip([1, *t], t))
+    grams = {k: Counter((h[1 - k:], w) for i, t in tokens.items() if not held[i] for h, w in steps(t)) for k in range(2, order + 1)}
     total, words = sum(ones.values()), len(ones)
-    d1, d2 = (backoff_model.discounts([Counter(c.values())[r] for r in range(1, 7)]) for c in (ones, twos))
-    keep = lambda d, c: c * (d[c] if c <= backoff_model.MAX_DISCOUNTED else 1)
-    freed = total - sum(keep(d1, c) for c in ones.values())
-    single = lambda w: keep(d1, ones[w]) / total if w in ones else freed / total
+    cut = {k: backoff_model.discounts([Counter(c.values())[r] for r in range(1, 7)]) for k, c in {1: ones, **grams}.items()}
+    keep = lambda k, c: c * (cut[k][c] if c <= backoff_model.MAX_DISCOUNTED else 1)
+    freed = total - sum(keep(1, c) for c in ones.values())
     seen = {}
-    for (h, w), c in twos.items():
-        seen.setdefault(h, {})[w] = c
-
-    def p(h, w):
-        after = seen.get(h)
+    for k, counts in grams.items():
+        for (h, w), c in counts.items():
+            seen.setdefault((k, h), {})[w] = c
+    below = {}
+
+    def p(h, w, k=order):
+        if k == 1:
+            return keep(1, ones[w]) / total if w in ones else freed / total
+        after = seen.get((k, h[1 - k:]))
         if not after:
-            return single(w)
-        n, kept = sum(after.values()), sum(keep(d2, c) for c in after.values())
+            return p(h, w, k - 1)
+        n, kept = sum(after.values()), sum(keep(k, c) for c in after.values())
         n += kept >= n - 1e-9
-        return keep(d2, after[w]) / n if w in after else (1 - kept / n) * single(w) / (1 - sum(map(single, after)))
-    for h in list(seen)[:6]:
+        if w in after:
+            return keep(k, after[w]) / n
+        if (k, h[1 - k:]) not in below:
+            below[k, h[1 - k:]] = sum(p(h, v, k - 1) for v in after)
+        return (1 - kept / n) * p(h, w, k - 1) / (1 - below[k, h[1 - k:]])
+    for k, h in [x for x in seen if x[0] == order][:6]:
         assert sum(p(h, w) for w in [*ones, "no such word"]) == pytest.approx(1)
-    got = backoff_model.scored(spark, spark.createDataFrame(rows, COLUMNS).repartition(3), F.col("doc_id") % 7 == 0).collect()
+    got = backoff_model.scored(spark, spark.createDataFrame(rows, COLUMNS).repartition(3), F.col("doc_id") % 7 == 0, order).collect()
     assert len(got) == len(rows)
     for r in got:
         t = tokens[r.doc_id]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held[r.doc_id], len(t), sum(w in ones for w in t), total)
         assert r.base_score == pytest.approx(sum(math.log10((ones[w] + 1) / (total + words + 1)) for w in t))
-        assert r.score == pytest.approx(sum(math.log10(p(h, w)) for h, w in zip([1, *t], t)))
+        assert r.score == pytest.approx(sum(math.log10(p(h, w)) for h, w in steps(t)))
 
 
 def test_scores_without_rows_or_without_training_rows(spark):
