@@ -71,7 +71,7 @@ def _held_out(folds: int, fold: int) -> Column:
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a word model that has not seen a seventh of them."""
-    return backoff_model.scored(spark, documents(spark, tables_dir), _held_out(7, 2))
+    return backoff_model.scored(spark, documents(spark, tables_dir), _held_out(7, 2), order=3)
 
 
 GOOD_QUALITY = 0.3
