@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runscope.llm.groups import sampled, stored
@@ -56,10 +56,15 @@ def candidates(texts: DataFrame, id_col: str, text_col: str, path_col: str) -> D
 def dictionary(texts: DataFrame, text_col: str) -> DataFrame:
     """The ``DICTIONARY_WORDS`` most frequent plain words of all texts.
 
-    Letters next to digits are no word, so that pieces of keys don't count as known.
+    Letters next to digits are no word, so that pieces of keys don't count as known. Words are first
+    tallied by the size of their count (a few hundred sizes), so that only words which can be among the
+    most frequent are sorted, however many partitions there are.
     """
-    return (texts.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}\d]+")).alias("piece")).where(F.col("piece").rlike(r"^\p{L}{3,}$"))
-            .groupBy("piece").count().orderBy(F.desc("count"), "piece").limit(DICTIONARY_WORDS).select("piece"))
+    counts = (texts.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}\d]+")).alias("piece")).where(F.col("piece").rlike(r"^\p{L}{3,}$"))
+              .groupBy("piece").count().withColumn("size", F.floor(8 * F.log2("count"))))
+    larger = F.sum("words").over(Window.orderBy(F.desc("size"))) - F.col("words")
+    sizes = counts.groupBy("size").agg(F.count("*").alias("words")).withColumn("larger", larger).where(F.col("larger") < DICTIONARY_WORDS)
+    return (counts.join(F.broadcast(sizes.select("size")), "size").orderBy(F.desc("count"), "piece").limit(DICTIONARY_WORDS).select("piece"))
 
 
 def with_features(found: DataFrame, words: DataFrame) -> DataFrame:

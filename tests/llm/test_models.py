@@ -190,3 +190,15 @@ def test_the_dictionary_counts_words_of_all_texts(spark, monkeypatch):
     texts = spark.range(6000).select(F.when(F.col("id") < 2500, "lone " * 2).otherwise("often").alias("text"))
     rare = texts.unionByName(spark.range(1).select(F.lit("seldom " * 9000).alias("text")))
     assert [r.piece for r in secret_findings.dictionary(rare, "text").collect()] == ["seldom"]
+
+
+def test_the_dictionary_holds_the_most_frequent_words(spark, monkeypatch):
+    monkeypatch.setattr(secret_findings, "DICTIONARY_WORDS", 20)
+    pick = random.Random(8)
+    words = ["".join(pick.choices("abcdeé", k=4)) for _ in range(60)]
+    texts = [" ".join(pick.choices(words, range(60), k=40)).title() + " x9abc ab" for _ in range(50)] + ["", None]
+    counts = Counter(w for t in texts for w in re.findall(r"[^\W\d_]+", (t or "").lower()) if len(w) > 2 and w != "abc")
+    best = sorted(counts, key=lambda w: (-counts[w], w))[:20]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    assert sorted(r.piece for r in secret_findings.dictionary(rows, "text").collect()) == sorted(best)
+    assert secret_findings.dictionary(rows.limit(0), "text").count() == 0
