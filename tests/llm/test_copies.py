@@ -4,6 +4,7 @@ import hashlib
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -115,6 +116,17 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, block):
         i: (sum(i in pair for pair in linked), want[i], want[i] == i) for i, _, _ in rows}
 
 
+def test_a_vector_travels_once_for_each_block_it_probes():
+    held = np.array([5, 0, 70, 5, 20])
+    own = np.repeat(np.arange(5), held)
+    probes = np.ones((100, 5), bool)
+    probes[:5] = [True, False, False, False, False]
+    vector, block, other = vector_join.Shelves(held, 4).pairs(own, np.linspace(0, 0.99, 100), probes)
+    assert len(vector) == 5 + 95 * 4
+    assert set(other[vector < 5]) == {0} and set(other[vector == 50]) == {0, 1, 2, 3}
+    assert max(np.bincount(block[block == other])) <= 40
+
+
 def test_near_copies_with_the_same_id_leave_one(spark):
     words = [f"w{i}" for i in range(100)]
     rows = [(i, " ".join([*words, last])) for i in (7, None) for last in ("one", "two")]
