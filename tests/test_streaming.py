@@ -10,7 +10,7 @@ from runscope.operators import pipelines as pl
 from runscope.operators import runs, sparkapp
 from runscope.operators import sql_history as qh
 from runscope.streaming import lifecycle, logs, pipelines, sql_history
-from runscope.streaming.common import settled
+from runscope.streaming.common import SettlingSink, settled
 from tests.conftest import data_root
 
 
@@ -186,3 +186,10 @@ def test_an_old_pipeline_event_that_lands_last_is_stored_once(spark, out):
         logs.stream_logs(spark, no_lines, lines.schema, folder, schema, *tables, out, f"{out}/cp")
     got = settled(spark.read.parquet(f"{out}/pipeline_logs"), ["event_id"])
     same(got.select("event_id"), logs.pipeline_log_records(src).select("event_id"))
+
+
+def test_a_settling_sink_writes_one_file_for_each_small_date(spark, out):
+    rows = spark.range(0, 400, 1, 16).selectExpr("id", "timestamp_seconds(86400 * (id % 10)) AS event_time")
+    SettlingSink(f"{out}/rows", ["id"], "event_time")(rows, 0)
+    stored = spark.read.parquet(f"{out}/rows")
+    assert stored.count() == 400 and len(stored.inputFiles()) == 10
