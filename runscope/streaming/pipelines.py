@@ -7,6 +7,8 @@ its row is emitted once, when the watermark has passed that end.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +80,7 @@ def stream_update_flow_events(spark: SparkSession, source: str, schema, out_dir:
 LATEST_STATE_SCHEMA = "t long, s_flag int, s long, i_flag int, i string, state string"
 TRANSITION_SCHEMA = ("workspace_id bigint, kind string, old_state string, new_state string, "
                      "first boolean")
+POSITION = ("t", "s_flag", "s", "i_flag", "i")
 _MIN_LONG = -(2 ** 63)
 
 
@@ -113,10 +116,10 @@ def _lower(value):
 
 def latest_state_fold(key, pdfs, state):
     """Keep a key's latest (pos, state); emit its first appearance and state changes."""
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    last = pdf.sort_values(["t", "s_flag", "s", "i_flag", "i"], kind="mergesort").iloc[-1]
-    pos = (int(last["t"]), int(last["s_flag"]), int(last["s"]), int(last["i_flag"]), str(last["i"]))
-    new = None if pd.isna(last["state"]) else str(last["state"])
+    # Plain values: most keys have a few rows, for which sorting a frame costs more than all else.
+    rows = (row for pdf in pdfs for row in zip(*(pdf[c].tolist() for c in POSITION), pdf["state"].tolist()))
+    *pos, new = reduce(lambda last, row: row if row[:-1] >= last[:-1] else last, rows)
+    pos, new = tuple(pos), None if pd.isna(new) else str(new)
     if state.exists:
         t, s_flag, s, i_flag, i, old = state.get
         if pos <= (t, s_flag, s, i_flag, i):
@@ -126,9 +129,8 @@ def latest_state_fold(key, pdfs, state):
         old, first = None, True
     state.update((*pos, new))
     if first or _lower(old) != _lower(new):
-        yield pd.DataFrame([{"workspace_id": key[0], "kind": key[1], "old_state": _lower(old),
-                             "new_state": _lower(new), "first": first}],
-                           columns=[c.split()[0] for c in TRANSITION_SCHEMA.split(", ")])
+        yield pd.DataFrame({"workspace_id": [key[0]], "kind": [key[1]], "old_state": [_lower(old)],
+                            "new_state": [_lower(new)], "first": [first]})
 
 
 def state_transitions(events: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -193,3 +194,17 @@ def test_a_settling_sink_writes_one_file_for_each_small_date(spark, out):
     SettlingSink(f"{out}/rows", ["id"], "event_time")(rows, 0)
     stored = spark.read.parquet(f"{out}/rows")
     assert stored.count() == 400 and len(stored.inputFiles()) == 10
+
+
+def test_the_latest_state_of_a_key_is_found_without_sorting_frames(monkeypatch):
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.value = value
+    rows = pd.DataFrame({"t": [3, 9, 9], "s_flag": [1, 1, 0], "s": [1, 2, 3], "i_flag": 1, "i": ["a", "b", "c"], "state": ["QUEUED", "RUNNING", None]})
+    monkeypatch.setattr(pd.DataFrame, "sort_values", None)
+    state = State()
+    [change] = pipelines.latest_state_fold((1, "flow"), iter([rows[:1], rows[1:]]), state)
+    assert state.value == (9, 1, 2, 1, "b", "RUNNING")
+    assert change.to_dict("records") == [{"workspace_id": 1, "kind": "flow", "old_state": None, "new_state": "running", "first": True}]
